@@ -2,10 +2,10 @@
 
 Every operator here works on one or many days at once: rows carry
 ``snapshot_date`` and lookups join on ``(id, snapshot_date)``, so a customer
-meets the address, city and country of the same day. Lookup tables are
-reduced to distinct rows first (a landing loaded twice must not fan out a
-join). All joins are left joins: rows whose lookups miss survive with NULLs,
-and NULL ids match nothing.
+meets the address, city and country of the same day. All joins are left
+joins: rows whose lookups miss survive with NULLs, and NULL ids match nothing.
+Lookups are not deduplicated before joining (that would cost a shuffle per
+lookup); repeated copies only repeat joined rows, which are merged afterwards.
 """
 
 from __future__ import annotations
@@ -27,10 +27,15 @@ def _day_keys(df: DataFrame, key: str) -> list[str]:
 
 
 def lookup(base: DataFrame, table: DataFrame, key: str, columns: Sequence[str], renames: dict[str, str] | None = None) -> DataFrame:
-    """Left join ``base`` to the distinct ``(key, columns)`` rows of ``table`` of the same day."""
+    """Left join ``base`` to the ``(key, columns)`` rows of ``table`` of the same day.
+
+    Identical repeated lookup rows repeat the joined row; callers that need one
+    row per base row dedupe afterwards (the history diff merges such copies by
+    natural key, and flags lookups whose copies differ as conflicts).
+    """
     renames = renames or {}
     keys = [renames.get(c, c) for c in _day_keys(table, key)]
-    side = table.select(*[F.col(c).alias(renames.get(c, c)) for c in [*_day_keys(table, key), *columns]]).distinct()
+    side = table.select(*[F.col(c).alias(renames.get(c, c)) for c in [*_day_keys(table, key), *columns]])
     return base.join(side, keys, "left")
 
 

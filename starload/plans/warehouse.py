@@ -2,9 +2,9 @@
 
 Layout under the warehouse root (plain Parquet, nothing is ever updated in place):
 
-``<table>/changes/ds=<day>/run=<run>``   the change set of a day's load
-``<table>/versions/ds=<day>/run=<run>/part=closed``    versions that load closed (``valid_to = day - 1``)
-``<table>/versions/ds=<day>/run=<run>/part=current``   every open version after that load
+``<table>/ds=<day>/run=<run>/part=changes``   the change set of a day's load
+``<table>/ds=<day>/run=<run>/part=closed``    versions that load closed (``valid_to = day - 1``)
+``<table>/ds=<day>/run=<run>/part=current``   every open version after that load
 ``fact_rental/load_date=<day>/run=<run>/status=loaded|rejected``
 ``dim_date/run=<run>``, ``dim_time/run=<run>``
 ``_loads/<seq>_<event>_<day>_<run>``     the load log: empty marker files
@@ -16,8 +16,7 @@ attempt. ``rollback`` appends a marker that voids the commits of a day and all
 later days, which gives exactly the history of the rollback operator: the
 state after the day before, whose ``current`` folder still exists. History
 after day ``D`` is the ``closed`` folders of the committed days up to ``D``
-plus ``current`` of ``D``. Both parts of a day come from one write of the
-change set it produced, so a load reads only open rows and its cost does not
+plus ``current`` of ``D``. The three parts of a table's day are one write, so a load reads only open rows and its cost does not
 grow with closed history. Superseded attempts stay on storage for a retention
 job to remove.
 """
@@ -152,10 +151,11 @@ class Warehouse:
 
     # -- reading ------------------------------------------------------------
 
+    def _day_path(self, table: str, ds: dt.date, run: str) -> str:
+        return f"{self.root}/{table}/ds={ds.isoformat()}/run={run}"
+
     def _path(self, table: str, part: str, ds: dt.date, run: str) -> str:
-        if part in ("closed", "current"):
-            return f"{self.root}/{table}/versions/ds={ds.isoformat()}/run={run}/part={part}"
-        return f"{self.root}/{table}/{part}/ds={ds.isoformat()}/run={run}"
+        return f"{self._day_path(table, ds, run)}/part={part}"
 
     def _fact_path(self, ds: dt.date, run: str) -> str:
         return f"{self.root}/fact_rental/load_date={ds.isoformat()}/run={run}"
@@ -186,8 +186,7 @@ class Warehouse:
     def changes(self, spec: DimensionSpec, ds: dt.date) -> DataFrame:
         """The stored change set of loaded day ``ds``."""
         run = self.committed()[ds]
-        path = self._path(spec.table, "changes", ds, run)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self._path(spec.table, "changes", ds, run))
 
     def _fact_parts(self, status: str, as_of: dt.date | None) -> list[str]:
         state = self.committed()
@@ -241,14 +240,19 @@ class Warehouse:
     def _load_versions(
         self, spec: DimensionSpec, prepared: DataFrame, prev: DataFrame, ds: dt.date, run: str
     ) -> tuple[DataFrame, DataFrame]:
-        """Write the change set, then closed and open versions in one partitioned write."""
+        """Write the day's change set, closed versions and open versions of one table in one job.
+
+        The three parts derive from one diff; written together (partitioned by
+        ``part``) the diff's shuffles run once and are reused by all three.
+        """
         changes = diff_snapshot(prepared, prev, spec, ds, self.key_style if spec.key_column else "versioned")
-        written = self._write(changes, self._path(spec.table, "changes", ds, run))
-        versions = closed_from_changes(written, ds).withColumn("part", F.lit("closed")).unionByName(
-            current_from_changes(written, spec, ds).withColumn("part", F.lit("current"))
+        parts = (
+            changes.withColumn("part", F.lit("changes"))
+            .unionByName(closed_from_changes(changes, ds).withColumn("part", F.lit("closed")), allowMissingColumns=True)
+            .unionByName(current_from_changes(changes, spec, ds).withColumn("part", F.lit("current")), allowMissingColumns=True)
         )
-        base = self._path(spec.table, "changes", ds, run).replace("/changes/", "/versions/")
-        versions.write.mode("errorifexists").partitionBy("part").parquet(base)
+        parts.write.mode("errorifexists").partitionBy("part").parquet(self._day_path(spec.table, ds, run))
+        written = self._read([self._path(spec.table, "changes", ds, run)], changes.schema)
         current = self._read([self._path(spec.table, "current", ds, run)], history_schema(spec))
         return written, current
 
@@ -297,7 +301,7 @@ class Warehouse:
         def keys(table: str, id_col: str, key_col: str, day_col: str) -> DataFrame:
             return current[table].select(id_col, key_col, F.lit(ds).alias(day_col))
 
-        if self.bridge:
+        def load_bridge() -> None:
             links = present_links(
                 get("film_actor"),
                 keys("dim_film", "film_id", "film_key", "snapshot_date"),
@@ -307,7 +311,7 @@ class Warehouse:
             if progress:
                 progress(FILM_ACTOR.table)
 
-        if self.fact:
+        def load_fact() -> None:
             rentals = inputs.rental_slice(ds).distinct().withColumn("load_date", F.lit(ds))
             lookups = {
                 "customer_key": keys("dim_customer", "customer_id", "customer_key", "load_date"),
@@ -323,6 +327,16 @@ class Warehouse:
             if progress:
                 progress("fact_rental")
 
+        # Bridge and fact both need the dimensions' open versions of the day, not each other.
+        after = [f for f, on in ((load_bridge, self.bridge), (load_fact, self.fact)) if on]
+        if self.parallel and len(after) > 1:
+            with ThreadPoolExecutor(max_workers=len(after)) as pool:
+                for f in [pool.submit(step) for step in after]:
+                    f.result()
+        else:
+            for step in after:
+                step()
+
         self._check(changes, ds)
         self._append("commit", ds, run)
         return self.day_report(ds)
@@ -345,6 +359,18 @@ class Warehouse:
             self.load_day(inputs, d)
         return days[todo:]
 
+    def recover(self, inputs: DayInputs) -> list[dt.date]:
+        """Reload every day whose latest attempt stopped before committing; returns those days.
+
+        A stopped attempt left only uncommitted folders, which no reader sees;
+        loading the day again rolls back that day and later days first, so the
+        star ends as if the day had run once.
+        """
+        days = self.incomplete_days()
+        for d in days:
+            self.load_day(inputs, d)
+        return days
+
     def load_static(self, start: dt.date, end: dt.date) -> None:
         """Write the calendar for ``[start, end]`` and the clock, replacing earlier ones."""
         if start > end:

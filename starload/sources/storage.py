@@ -44,3 +44,38 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (and its parent folders); fails if it already exists."""
     fs, p = _fs_path(spark, path)
     fs.create(p, False).close()
+
+
+class VersionedFolder:
+    """A folder whose content is replaced by publishing a new version.
+
+    Each write goes to ``<path>/run=<id>``; an empty marker
+    ``<path>/_versions/<seq>_<id>`` then makes it the current content. Readers
+    see the old or the new version, never a partial one, and nothing is
+    deleted; superseded versions are left for a retention job.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _markers(self) -> list[tuple[int, str]]:
+        out = []
+        for name in list_names(self.spark, f"{self.path}/_versions"):
+            seq, run = name.split("_", 1)
+            out.append((int(seq), run))
+        return sorted(out)
+
+    def new_version(self) -> str:
+        import uuid
+
+        return f"{self.path}/run={uuid.uuid4().hex}"
+
+    def publish(self, version: str) -> None:
+        run = version.rsplit("run=", 1)[1]
+        seq = max((s for s, _ in self._markers()), default=0) + 1
+        touch(self.spark, f"{self.path}/_versions/{seq:012d}_{run}")
+
+    def current(self) -> str | None:
+        markers = self._markers()
+        return f"{self.path}/run={markers[-1][1]}" if markers else None
