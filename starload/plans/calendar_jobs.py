@@ -109,3 +109,46 @@ def load_static_dimensions(spark: SparkSession, source_dir: str, start: dt.date
             ).select(F.lit("dim_time").alias("table_name"), "rows", "first_key", "last_key"),
         ]
     )
+
+
+# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+
+RENTAL_DAY_SPAN_SQL = """
+SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date_value
+FROM (SELECT CAST(rental_date AT TIME ZONE 'UTC' AS DATE) AS d FROM src_rental)
+"""
+
+RENTALS_PER_MINUTE_SQL = """
+WITH m AS (SELECT CAST(range AS INTEGER) AS minute_of_day FROM range(1440)),
+r AS (SELECT CAST(hour(rental_date AT TIME ZONE 'UTC') * 60 + minute(rental_date AT TIME ZONE 'UTC') AS INTEGER) AS minute_of_day,
+             count(DISTINCT rental_id) AS rentals
+      FROM src_rental GROUP BY 1)
+SELECT m.minute_of_day,
+       lpad(CAST(m.minute_of_day // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(m.minute_of_day % 60 AS VARCHAR), 2, '0') || ':00' AS time_value,
+       coalesce(r.rentals, 0) AS rentals
+FROM m LEFT JOIN r ON m.minute_of_day = r.minute_of_day
+"""
+
+CALENDAR_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
+SELECT md5(strftime(d, '%Y%m%d')) AS date_key, d AS date_value,
+       rpad(strftime(d, '%A'), 9, ' ') || ' ' || strftime(d, '%d') || ' ' || rpad(strftime(d, '%B'), 9, ' ') || ' ' || strftime(d, '%Y') AS date_full,
+       CAST(year(d) AS SMALLINT) AS year_number, CAST(quarter(d) AS SMALLINT) AS quarter,
+       'Q' || CAST(quarter(d) AS VARCHAR) AS quarter_name,
+       strftime(d, '%Y') || '-Q' || CAST(quarter(d) AS VARCHAR) AS year_quarter,
+       strftime(d, '%Y-%m') AS year_month, CAST(month(d) AS SMALLINT) AS month_number, strftime(d, '%B') AS month_name,
+       CAST(day(d) AS SMALLINT) AS day_number, CAST(dayofyear(d) AS SMALLINT) AS day_in_year,
+       CAST((dayofyear(d) - 1) // 7 + 1 AS SMALLINT) AS week_in_year, CAST(dayofweek(d) AS SMALLINT) AS day_of_week
+FROM d
+"""
+
+CLOCK_SQL = """
+WITH m AS (SELECT CAST(range AS INTEGER) AS m FROM range(1440))
+SELECT md5(lpad(CAST(m // 60 AS VARCHAR), 2, '0') || lpad(CAST(m % 60 AS VARCHAR), 2, '0')) AS time_key,
+       lpad(CAST(m // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(m % 60 AS VARCHAR), 2, '0') || ':00' AS time_value,
+       CAST(m // 60 AS SMALLINT) AS hours24,
+       CAST(CASE WHEN (m // 60) % 12 = 0 THEN 12 ELSE (m // 60) % 12 END AS SMALLINT) AS hours12,
+       CAST(m % 60 AS SMALLINT) AS minutes,
+       CASE WHEN m < 720 THEN 'AM' ELSE 'PM' END AS am_pm
+FROM m
+"""

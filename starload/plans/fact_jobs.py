@@ -249,3 +249,57 @@ def approx_snapshot_key_profile(spark: SparkSession, source_dir: str, rsd: float
         .select(F.lit("rental").alias("table_name"), "snapshot_date", "distinct_ids")
     )
     return union_all(parts)
+
+
+# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+
+RENTAL_TEMPORAL_KEYS_SQL = """
+SELECT DISTINCT rental_id, last_update,
+       md5(strftime(rental_date AT TIME ZONE 'UTC', '%Y%m%d')) AS rental_date_key,
+       md5(strftime(return_date AT TIME ZONE 'UTC', '%Y%m%d')) AS return_date_key,
+       md5(strftime(return_date AT TIME ZONE 'UTC', '%H%M')) AS return_time_key
+FROM src_rental
+"""
+
+RENTAL_MEASURES_SQL = """
+SELECT DISTINCT rental_id, last_update, 1 AS rental_count,
+       CASE WHEN return_date IS NULL THEN 0 ELSE 1 END AS return_count
+FROM src_rental
+"""
+
+RENTAL_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM src_rental)
+SELECT rental_id, last_update, 'return_before_rental' AS problem FROM r WHERE return_date < rental_date
+UNION ALL
+SELECT rental_id, last_update, 'update_before_rental' AS problem FROM r WHERE last_update < rental_date
+"""
+
+RENTAL_INVENTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM src_rental
+           WHERE last_update >= TIMESTAMPTZ '2022-01-06 00:00:00+00' AND last_update < TIMESTAMPTZ '2022-01-07 00:00:00+00'),
+i AS (SELECT DISTINCT inventory_id, film_id, store_id FROM src_inventory WHERE snapshot_date = DATE '2022-01-06')
+SELECT r.rental_id, r.last_update, r.inventory_id, i.film_id, i.store_id FROM r LEFT JOIN i ON r.inventory_id = i.inventory_id
+"""
+
+OUTSTANDING_RENTALS_SQL = """
+WITH r AS (SELECT * FROM src_rental WHERE last_update < TIMESTAMPTZ '2022-01-08 00:00:00+00'),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1)
+SELECT rental_id, customer_id, inventory_id, rental_date,
+       CAST(DATE '2022-01-07' - CAST(rental_date AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS days_out
+FROM l WHERE return_date IS NULL
+"""
+
+TOP_RENTERS_SQL = """
+WITH r AS (SELECT customer_id, rental_id FROM src_rental
+           WHERE rental_date >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND rental_date < TIMESTAMPTZ '2022-01-08 00:00:00+00'),
+c AS (SELECT customer_id, count(DISTINCT rental_id) AS rentals FROM r GROUP BY customer_id),
+t AS (SELECT count(DISTINCT rental_id) AS total FROM r)
+SELECT CAST(row_number() OVER (ORDER BY rentals DESC, customer_id) AS INTEGER) AS rank, customer_id, rentals,
+       rentals / total AS share
+FROM c, t ORDER BY rentals DESC, customer_id LIMIT 10
+"""
+
+DAILY_DISTINCT_RENTERS_SQL = """
+SELECT CAST(rental_date AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT customer_id) AS DOUBLE) AS renters
+FROM src_rental GROUP BY 1
+"""

@@ -358,3 +358,145 @@ def city_rename_impact(spark: SparkSession, source_dir: str, start: dt.date = dt
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce("stores", F.lit(0)).cast("bigint").alias("stores"),
     )
+
+
+# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+#
+# These state the same results another way: a diff compares two consecutive
+# snapshots (after loading day d - 1 the open rows hold day d - 1's tracked
+# values), and a history is a gaps-and-islands query over all days.
+
+
+def _token_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN '-' ELSE CAST(strlen(CAST({expr} AS VARCHAR)) AS VARCHAR) || ':' || CAST({expr} AS VARCHAR) END"
+
+
+def _version_key_sql(id_col: str, day: str) -> str:
+    return f"md5({_token_sql(id_col)} || {_token_sql(day)})"
+
+
+def _islands_sql(rows: str, id_col: str, tracked: Sequence[str], out: Sequence[str], key: str, end: str) -> str:
+    """History of ``rows`` (one per id and day): a version opens where the id was absent the day before or its tracked values changed."""
+    track = "ROW(" + ", ".join(tracked) + ")"
+    cols = ", ".join(out)
+    return f"""
+WITH s AS ({rows}),
+m AS (SELECT *, lag(snapshot_date) OVER w AS _pd, lag({track}) OVER w AS _pt, {track} AS _t
+      FROM s WINDOW w AS (PARTITION BY {id_col} ORDER BY snapshot_date)),
+g AS (SELECT *, _pd IS NULL OR _pd <> snapshot_date - 1 OR _pt IS DISTINCT FROM _t AS _start FROM m),
+v AS (SELECT *, sum(CASE WHEN _start THEN 1 ELSE 0 END) OVER (PARTITION BY {id_col} ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS _v FROM g),
+e AS (SELECT {id_col}, _v, max(snapshot_date) AS _last FROM v GROUP BY {id_col}, _v)
+SELECT {_version_key_sql('o.' + id_col, 'o.snapshot_date')} AS {key}, {', '.join('o.' + c for c in out)},
+       o.snapshot_date AS valid_from,
+       CASE WHEN e._last >= DATE '{end}' THEN DATE '9999-12-31' ELSE e._last END AS valid_to
+FROM v o JOIN e ON o.{id_col} = e.{id_col} AND o._v = e._v
+WHERE o._start
+""".replace("{cols}", cols)
+
+
+_ACTOR_ROWS = "SELECT DISTINCT actor_id, first_name, last_name, last_update, snapshot_date FROM src_actor WHERE snapshot_date BETWEEN DATE '2022-01-01' AND DATE '{end}'"
+
+ACTOR_HISTORY_SQL = _islands_sql(
+    _ACTOR_ROWS.format(end="2022-01-07"), "actor_id", ("first_name", "last_name"),
+    ("actor_id", "first_name", "last_name", "last_update"), "actor_key", "2022-01-07",
+)
+
+OPEN_ACTORS_SQL = (
+    "SELECT * FROM ("
+    + _islands_sql(
+        _ACTOR_ROWS.format(end="2022-01-05"), "actor_id", ("first_name", "last_name"),
+        ("actor_id", "first_name", "last_name", "last_update"), "actor_key", "2022-01-05",
+    )
+    + ") WHERE valid_to = DATE '9999-12-31'"
+)
+
+STAFF_HISTORY_SQL = _islands_sql(
+    "SELECT DISTINCT staff_id, first_name, last_name, address_id, email, store_id, active, username, password, "
+    "last_update, snapshot_date FROM src_staff WHERE snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-07'",
+    "staff_id", ("first_name", "last_name", "address_id", "email", "store_id", "active", "username", "password"),
+    ("staff_id", "first_name", "last_name", "store_id", "active", "last_update"), "staff_key", "2022-01-07",
+)
+
+
+def _flat_customers_sql(day_filter: str) -> str:
+    return f"""
+SELECT c.customer_id, c.first_name, c.last_name, c.email, c.create_date, c.active, c.address_id, a.address,
+       a.address2, a.district, a.city_id, ci.city, a.postal_code, ci.country_id, co.country, a.phone,
+       c.last_update, c.snapshot_date
+FROM (SELECT DISTINCT customer_id, first_name, last_name, email, create_date, active, address_id, last_update, snapshot_date
+      FROM src_customer WHERE {day_filter}) c
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (last_update) FROM src_address) a
+       ON c.address_id = a.address_id AND c.snapshot_date = a.snapshot_date
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (last_update) FROM src_city) ci
+       ON a.city_id = ci.city_id AND c.snapshot_date = ci.snapshot_date
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (last_update) FROM src_country) co
+       ON ci.country_id = co.country_id AND c.snapshot_date = co.snapshot_date
+"""
+
+
+_CUSTOMER_TRACKED = (
+    "first_name", "last_name", "email", "create_date", "active", "address_id", "address", "address2", "district",
+    "city_id", "city", "postal_code", "country_id", "country", "phone",
+)
+
+CUSTOMER_HISTORY_SQL = f"""
+SELECT customer_key, customer_id, first_name, last_name, email, create_date, CAST(active AS BOOLEAN) AS active,
+       address_id, address, address2, district, city_id, city, postal_code, country_id, country, phone, last_update,
+       valid_from, valid_to
+FROM ({_islands_sql(_flat_customers_sql("snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-07'"), "customer_id",
+                    _CUSTOMER_TRACKED, ("customer_id", *_CUSTOMER_TRACKED, "last_update"), "customer_key", "2022-01-07")})
+"""
+
+ACTOR_CHANGES_SQL = """
+WITH cur AS (SELECT DISTINCT actor_id, first_name, last_name, last_update FROM src_actor WHERE snapshot_date = DATE '2022-01-04'),
+prev AS (SELECT DISTINCT actor_id, first_name, last_name FROM src_actor WHERE snapshot_date = DATE '2022-01-03')
+SELECT coalesce(cur.actor_id, prev.actor_id) AS actor_id, cur.first_name, cur.last_name, cur.last_update,
+       CASE WHEN prev.actor_id IS NULL THEN 'I' WHEN cur.actor_id IS NULL THEN 'D'
+            WHEN cur.first_name IS DISTINCT FROM prev.first_name OR cur.last_name IS DISTINCT FROM prev.last_name THEN 'U'
+       END AS chg_flag
+FROM cur FULL OUTER JOIN prev ON cur.actor_id = prev.actor_id
+"""
+
+CUSTOMER_CHANGES_SQL = f"""
+WITH cur AS ({_flat_customers_sql("snapshot_date = DATE '2022-01-02'")}),
+prev AS ({_flat_customers_sql("snapshot_date = DATE '2022-01-01'")})
+SELECT coalesce(cur.customer_id, prev.customer_id) AS customer_id,
+       CASE WHEN prev.customer_id IS NULL THEN 'I' WHEN cur.customer_id IS NULL THEN 'D'
+            WHEN ROW({', '.join('cur.' + c for c in _CUSTOMER_TRACKED)}) IS DISTINCT FROM ROW({', '.join('prev.' + c for c in _CUSTOMER_TRACKED)}) THEN 'U'
+       END AS chg_flag
+FROM cur FULL OUTER JOIN prev ON cur.customer_id = prev.customer_id
+"""
+
+UNTRACKED_CUSTOMER_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM src_customer WHERE snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-07')
+SELECT cur.snapshot_date, cur.customer_id,
+       concat_ws(',', CASE WHEN cur.store_id IS DISTINCT FROM p.store_id THEN 'store_id' END,
+                      CASE WHEN cur.activebool IS DISTINCT FROM p.activebool THEN 'activebool' END,
+                      CASE WHEN cur.last_update IS DISTINCT FROM p.last_update THEN 'last_update' END) AS changed
+FROM c cur JOIN c p ON cur.customer_id = p.customer_id AND p.snapshot_date = cur.snapshot_date - 1
+WHERE cur.snapshot_date >= DATE '2022-01-02'
+  AND cur.first_name IS NOT DISTINCT FROM p.first_name AND cur.last_name IS NOT DISTINCT FROM p.last_name
+  AND cur.email IS NOT DISTINCT FROM p.email AND cur.create_date IS NOT DISTINCT FROM p.create_date
+  AND cur.active IS NOT DISTINCT FROM p.active AND cur.address_id IS NOT DISTINCT FROM p.address_id
+  AND (cur.store_id IS DISTINCT FROM p.store_id OR cur.activebool IS DISTINCT FROM p.activebool
+       OR cur.last_update IS DISTINCT FROM p.last_update)
+"""
+
+CITY_RENAMES_SQL = """
+WITH ci AS (SELECT DISTINCT city_id, city, snapshot_date FROM src_city),
+r AS (SELECT cur.snapshot_date, cur.city_id, p.city AS old_city, cur.city AS new_city
+      FROM ci cur JOIN ci p ON cur.city_id = p.city_id AND p.snapshot_date = cur.snapshot_date - 1
+      WHERE cur.snapshot_date BETWEEN DATE '2022-01-02' AND DATE '2022-01-07' AND cur.city <> p.city),
+a AS (SELECT DISTINCT address_id, city_id, snapshot_date FROM src_address),
+cu AS (SELECT DISTINCT cur.snapshot_date, cur.customer_id AS id, cur.address_id
+       FROM src_customer cur JOIN src_customer p ON cur.customer_id = p.customer_id AND p.snapshot_date = cur.snapshot_date - 1),
+st AS (SELECT DISTINCT cur.snapshot_date, cur.store_id AS id, cur.address_id
+       FROM src_store cur JOIN src_store p ON cur.store_id = p.store_id AND p.snapshot_date = cur.snapshot_date - 1),
+cc AS (SELECT x.snapshot_date, a.city_id, count(DISTINCT x.id) AS n FROM cu x
+       JOIN a ON x.address_id = a.address_id AND x.snapshot_date = a.snapshot_date GROUP BY ALL),
+sc AS (SELECT x.snapshot_date, a.city_id, count(DISTINCT x.id) AS n FROM st x
+       JOIN a ON x.address_id = a.address_id AND x.snapshot_date = a.snapshot_date GROUP BY ALL)
+SELECT r.snapshot_date, r.city_id, r.old_city, r.new_city, coalesce(cc.n, 0) AS customers, coalesce(sc.n, 0) AS stores
+FROM r LEFT JOIN cc ON r.snapshot_date = cc.snapshot_date AND r.city_id = cc.city_id
+       LEFT JOIN sc ON r.snapshot_date = sc.snapshot_date AND r.city_id = sc.city_id
+"""

@@ -183,3 +183,99 @@ def dangling_reference_report(spark: SparkSession, source_dir: str, start: dt.da
         counts = dangling_rows(rows, column, ids, day_scoped)
         parts.append(counts.select("snapshot_date", F.lit(f"{table}.{column}").alias("reference"), "rows"))
     return union_all(parts)
+
+
+# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+
+CUSTOMER_EXTRACT_SQL = """
+SELECT DISTINCT customer_id, store_id, first_name, last_name, email, address_id, activebool, create_date,
+       last_update, active
+FROM src_customer WHERE snapshot_date = DATE '2022-01-04'
+"""
+
+RENTAL_DAY_SQL = """
+SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update
+FROM src_rental
+WHERE last_update >= TIMESTAMPTZ '2022-01-03 00:00:00+00' AND last_update < TIMESTAMPTZ '2022-01-04 00:00:00+00'
+"""
+
+CONFORMED_CUSTOMER_SQL = """
+SELECT DISTINCT customer_id, first_name, last_name, email, create_date, CAST(active AS BOOLEAN) AS active,
+       address_id, last_update
+FROM src_customer WHERE snapshot_date = DATE '2022-01-01'
+"""
+
+CUSTOMER_GEOGRAPHY_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, address_id FROM src_customer WHERE snapshot_date = DATE '2022-01-02'),
+a AS (SELECT DISTINCT address_id, address, address2, district, city_id, postal_code, phone
+      FROM src_address WHERE snapshot_date = DATE '2022-01-02'),
+ci AS (SELECT DISTINCT city_id, city, country_id FROM src_city WHERE snapshot_date = DATE '2022-01-02'),
+co AS (SELECT DISTINCT country_id, country FROM src_country WHERE snapshot_date = DATE '2022-01-02')
+SELECT c.customer_id, c.address_id, a.address, a.address2, a.district, a.city_id, ci.city, a.postal_code, a.phone,
+       ci.country_id, co.country
+FROM c LEFT JOIN a ON c.address_id = a.address_id
+       LEFT JOIN ci ON a.city_id = ci.city_id
+       LEFT JOIN co ON ci.country_id = co.country_id
+"""
+
+STORE_MANAGER_SQL = """
+WITH s AS (SELECT DISTINCT store_id, manager_staff_id, address_id FROM src_store WHERE snapshot_date = DATE '2022-01-03'),
+m AS (SELECT DISTINCT staff_id, first_name, last_name FROM src_staff WHERE snapshot_date = DATE '2022-01-03'),
+a AS (SELECT DISTINCT address_id, address, address2, district, city_id, postal_code, phone
+      FROM src_address WHERE snapshot_date = DATE '2022-01-03'),
+ci AS (SELECT DISTINCT city_id, city, country_id FROM src_city WHERE snapshot_date = DATE '2022-01-03'),
+co AS (SELECT DISTINCT country_id, country FROM src_country WHERE snapshot_date = DATE '2022-01-03')
+SELECT s.store_id, s.manager_staff_id, m.first_name AS manager_first_name, m.last_name AS manager_last_name,
+       s.address_id, a.address, a.address2, a.district, a.city_id, ci.city, a.postal_code, a.phone,
+       ci.country_id, co.country
+FROM s LEFT JOIN m ON s.manager_staff_id = m.staff_id
+       LEFT JOIN a ON s.address_id = a.address_id
+       LEFT JOIN ci ON a.city_id = ci.city_id
+       LEFT JOIN co ON ci.country_id = co.country_id
+"""
+
+FILM_GENRE_LINKS_SQL = """
+WITH f AS (SELECT DISTINCT film_id FROM src_film WHERE snapshot_date = DATE '2022-01-03'),
+l AS (SELECT DISTINCT film_id, category_id FROM src_film_category WHERE snapshot_date = DATE '2022-01-03')
+SELECT f.film_id, l.category_id FROM f LEFT JOIN l ON f.film_id = l.film_id
+"""
+
+FILM_GENRE_FLAGS_SQL = (
+    "WITH f AS (SELECT DISTINCT film_id FROM src_film WHERE snapshot_date = DATE '2022-01-03'),\n"
+    "l AS (SELECT DISTINCT film_id, category_id FROM src_film_category WHERE snapshot_date = DATE '2022-01-03')\n"
+    "SELECT f.film_id, "
+    + ", ".join(f"coalesce(bool_or(l.category_id = {i}), false) AS {flag}" for i, flag in enumerate(GENRE_FLAGS, 1))
+    + "\nFROM f LEFT JOIN l ON f.film_id = l.film_id GROUP BY f.film_id"
+)
+
+FILM_ACTOR_LINKS_SQL = """
+SELECT DISTINCT film_id, actor_id FROM src_film_actor WHERE snapshot_date = DATE '2022-01-06'
+"""
+
+FILM_ACTOR_COPIES_SQL = """
+SELECT actor_id, film_id, last_update, snapshot_date, count(*) AS copies
+FROM src_film_actor GROUP BY actor_id, film_id, last_update, snapshot_date
+"""
+
+STAFF_CONTENT_KEYS_SQL = """
+SELECT DISTINCT staff_id, snapshot_date,
+       md5(coalesce(first_name, '') || coalesce(last_name, '') || coalesce(CAST(address_id AS VARCHAR), '')
+           || coalesce(email, '') || coalesce(CAST(store_id AS VARCHAR), '') || CASE WHEN active THEN '1' ELSE '0' END
+           || coalesce(username, '') || coalesce(password, '')) AS content_key
+FROM src_staff
+"""
+
+ADDRESS_NULLS_SQL = "WITH r AS (SELECT DISTINCT * FROM src_address)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM r"
+    for c in REQUIRED_ADDRESS_COLUMNS
+)
+
+SNAPSHOT_KEY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, snapshot_date, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE id IS NULL), 0) AS BIGINT) AS null_keys,
+       count(*) FILTER (WHERE id IS NOT NULL AND n > 1) AS conflicting_keys,
+       coalesce(sum(n) FILTER (WHERE id IS NULL), 0) = 0 AND count(*) FILTER (WHERE id IS NOT NULL AND n > 1) = 0 AS passed
+FROM (SELECT snapshot_date, {t}_id AS id, count(*) AS n FROM (SELECT DISTINCT * FROM src_{t}) GROUP BY ALL)
+GROUP BY snapshot_date"""
+    for t in ENTITY_TABLES
+)

@@ -84,7 +84,8 @@ def source_schema(table: str, with_snapshot_date: bool = False) -> StructType:
 
 
 def source_columns(table: str) -> list[str]:
-    return source_schema(table).fieldNames()
+    """Column names in extract order (parsed from the DDL text, so no session is needed)."""
+    return [field.split()[0] for field in SOURCE_DDL[table].split(", ")]
 
 
 # Star tables as stored. Entity dimensions also keep ``row_hash``, their change detector.

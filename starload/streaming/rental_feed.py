@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.temporal import utc_date
-from starload.sources.schemas import source_schema
+from starload.sources.schemas import source_columns, source_schema
 from starload.sources.storage import path_exists, scratch_folder
 
-RENTAL_COLUMNS = tuple(source_schema("rental").fieldNames())
+RENTAL_COLUMNS = tuple(source_columns("rental"))
 
 
 def rental_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,3 +148,24 @@ def stream_daily_rental_counts(spark: SparkSession, source_dir: str) -> DataFram
         F.count_if(F.col("kind") == "start").alias("started"),
         F.count_if(F.col("kind") == "return").alias("returned"),
     )
+
+
+# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+
+RENTAL_VERSIONS_BY_DAY_SQL = """
+SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update,
+       CAST(last_update AT TIME ZONE 'UTC' AS DATE) AS load_date
+FROM src_rental
+"""
+
+LATEST_RENTAL_STATE_SQL = """
+SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update
+FROM src_rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
+"""
+
+DAILY_RENTAL_COUNTS_SQL = """
+WITH e AS (SELECT CAST(rental_date AT TIME ZONE 'UTC' AS DATE) AS day, 'start' AS kind, rental_id FROM src_rental
+           UNION SELECT CAST(return_date AT TIME ZONE 'UTC' AS DATE), 'return', rental_id FROM src_rental WHERE return_date IS NOT NULL)
+SELECT day, count(*) FILTER (WHERE kind = 'start') AS started, count(*) FILTER (WHERE kind = 'return') AS returned
+FROM e GROUP BY day
+"""

@@ -1,0 +1,66 @@
+"""Helpers to compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+
+
+def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(source_dir, "src_*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
+    if isinstance(v, float):
+        return ("f", round(v, 9))
+    if isinstance(v, decimal.Decimal):
+        return ("n", str(v.normalize()) if v == v.to_integral() else str(v))
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("i", v)
+    return ("o", v)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    """Collect with instants as UTC (naive) datetimes, whatever the session time zone."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    cols = [
+        F.date_format(F.col(f.name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(f.name)
+        if isinstance(f.dataType, TimestampType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    df.sparkSession.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        rows = df.select(*cols).collect()
+    finally:
+        df.sparkSession.conf.set("spark.sql.session.timeZone", tz)
+    ts_cols = {i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, TimestampType)}
+    out = []
+    for r in rows:
+        out.append(tuple(dt.datetime.fromisoformat(v) if i in ts_cols and v is not None else v for i, v in enumerate(r)))
+    return df.columns, out

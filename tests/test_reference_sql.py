@@ -1,0 +1,58 @@
+"""Each job with reference SQL returns exactly the SQL's rows (DuckDB over the same Parquet tables)."""
+
+from __future__ import annotations
+
+import pytest
+
+from starload.plans import calendar_jobs as C
+from starload.plans import fact_jobs as FJ
+from starload.plans import history_jobs as H
+from starload.plans import source_jobs as S
+from starload.streaming import rental_feed as R
+from tests.reference import duckdb_rows, normalized, spark_rows
+
+CASES = {
+    "extract_full_snapshot": (S.extract_full_snapshot, S.CUSTOMER_EXTRACT_SQL),
+    "extract_rental_day": (S.extract_rental_day, S.RENTAL_DAY_SQL),
+    "conform_customer_types": (S.conform_customer_types, S.CONFORMED_CUSTOMER_SQL),
+    "flatten_customer_address": (S.flatten_customer_address, S.CUSTOMER_GEOGRAPHY_SQL),
+    "flatten_store_manager": (S.flatten_store_manager, S.STORE_MANAGER_SQL),
+    "expand_film_categories": (S.expand_film_categories, S.FILM_GENRE_LINKS_SQL),
+    "film_category_flags": (S.film_category_flags, S.FILM_GENRE_FLAGS_SQL),
+    "distinct_film_actor_links": (S.distinct_film_actor_links, S.FILM_ACTOR_LINKS_SQL),
+    "dedupe_snapshot_rows": (S.dedupe_snapshot_rows, S.FILM_ACTOR_COPIES_SQL),
+    "content_hash_keys": (S.content_hash_keys, S.STAFF_CONTENT_KEYS_SQL),
+    "check_required_columns": (S.check_required_columns, S.ADDRESS_NULLS_SQL),
+    "validate_snapshot_keys": (S.validate_snapshot_keys, S.SNAPSHOT_KEY_PROFILE_SQL),
+    "rental_temporal_keys": (FJ.rental_temporal_keys, FJ.RENTAL_TEMPORAL_KEYS_SQL),
+    "rental_count_measures": (FJ.rental_count_measures, FJ.RENTAL_MEASURES_SQL),
+    "rental_value_anomalies": (FJ.rental_value_anomalies, FJ.RENTAL_ANOMALIES_SQL),
+    "rental_inventory_lookup": (FJ.rental_inventory_lookup, FJ.RENTAL_INVENTORY_SQL),
+    "outstanding_rentals": (FJ.outstanding_rentals, FJ.OUTSTANDING_RENTALS_SQL),
+    "top_renting_customers": (FJ.top_renting_customers, FJ.TOP_RENTERS_SQL),
+    "date_series": (C.date_series, C.RENTAL_DAY_SPAN_SQL),
+    "minute_series": (C.minute_series, C.RENTALS_PER_MINUTE_SQL),
+    "dim_date_calendar": (C.dim_date_calendar, C.CALENDAR_SQL),
+    "dim_time_clock": (C.dim_time_clock, C.CLOCK_SQL),
+    "diff_actor_snapshot": (H.diff_actor_snapshot, H.ACTOR_CHANGES_SQL),
+    "diff_customer_snapshot": (H.diff_customer_snapshot, H.CUSTOMER_CHANGES_SQL),
+    "dim_actor_history": (H.dim_actor_history, H.ACTOR_HISTORY_SQL),
+    "dim_staff_history": (H.dim_staff_history, H.STAFF_HISTORY_SQL),
+    "dim_customer_history": (H.dim_customer_history, H.CUSTOMER_HISTORY_SQL),
+    "open_rows": (H.open_rows, H.OPEN_ACTORS_SQL),
+    "untracked_only_changes": (H.untracked_only_changes, H.UNTRACKED_CUSTOMER_CHANGES_SQL),
+    "city_rename_impact": (H.city_rename_impact, H.CITY_RENAMES_SQL),
+    "stream_rental_changes": (R.stream_rental_changes, R.RENTAL_VERSIONS_BY_DAY_SQL),
+    "stream_rental_latest_state": (R.stream_rental_latest_state, R.LATEST_RENTAL_STATE_SQL),
+    "stream_daily_rental_counts": (R.stream_daily_rental_counts, R.DAILY_RENTAL_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, small, name):
+    job, sql = CASES[name]
+    cols, got = spark_rows(job(spark, small))
+    want_cols, want = duckdb_rows(small, sql)
+    assert cols == want_cols
+    assert len(got) == len(want)
+    assert normalized(got) == normalized(want)
