@@ -83,3 +83,50 @@ class SourceFolder:
             .distinct()
             .withColumn("load_date", utc_date(col))
         )
+
+
+class JdbcSource:
+    """``DayInputs`` read straight from the operational database over JDBC.
+
+    A full extract is the table as it stands when read, stamped with the logical
+    date; the rental slice is a range on ``last_update`` that Spark pushes down to
+    the database. When ``id_bounds`` gives ``(lower, upper)`` for a table, the read
+    is split into ``partitions`` parallel range queries on its first column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        prefix: str = "",
+        partitions: int = 8,
+        id_bounds: dict[str, tuple[int, int]] | None = None,
+    ):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        self.prefix = prefix
+        self.partitions = partitions
+        self.id_bounds = dict(id_bounds or {})
+
+    def read(self, table: str) -> DataFrame:
+        cols = source_columns(table)
+        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", f"{self.prefix}{table}")
+        for k, v in self.properties.items():
+            reader = reader.option(k, v)
+        if table in self.id_bounds:
+            lower, upper = self.id_bounds[table]
+            reader = (
+                reader.option("partitionColumn", cols[0])
+                .option("lowerBound", lower)
+                .option("upperBound", upper)
+                .option("numPartitions", self.partitions)
+            )
+        return reader.load().select(*cols)
+
+    def snapshot(self, table: str, ds: dt.date) -> DataFrame:
+        return self.read(table).withColumn("snapshot_date", F.lit(ds))
+
+    def rental_slice(self, ds: dt.date) -> DataFrame:
+        return extract_delta(self.read("rental"), DELTA_TABLES["rental"], ds)
