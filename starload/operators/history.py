@@ -238,6 +238,59 @@ def current_from_changes(changes: DataFrame, spec: DimensionSpec, ds: dt.date) -
     return kept.unionByName(open_versions(changes, spec, ds))
 
 
+def day_parts(changes: DataFrame, spec: DimensionSpec, ds: dt.date) -> DataFrame:
+    """The change set, the versions it closes and the open rows after ``ds``, in one pass.
+
+    Each change-set row yields its own row (``part = 'changes'``), its closed
+    version (``'closed'``, for ``U``/``D``) and its open version (``'current'``:
+    the new version for ``I``/``U``, the untouched open row otherwise). Columns
+    are the union of change-set and history columns; each part fills its own.
+    """
+    flag = F.col(FLAG)
+    old = {f.name: F.col(f"{OLD}.{f.name}") for f in changes.schema[OLD].dataType.fields}
+    closed = F.when(flag.isin("U", "D"), F.struct(
+        *[(F.lit(ds - dt.timedelta(days=1)).alias(c) if c == "valid_to" else old[c].alias(c)) for c in spec.history_columns]
+    ))
+    opened_cols = []
+    for c in spec.history_columns:
+        if c == spec.key_column:
+            opened_cols.append(F.col(f"src_{c}").alias(c))
+        elif c == "valid_from":
+            opened_cols.append(F.lit(ds).alias(c))
+        elif c == "valid_to":
+            opened_cols.append(F.lit(OPEN).alias(c))
+        else:
+            opened_cols.append(F.col(c).alias(c))
+    current = (
+        F.when(flag.isin("I", "U"), F.struct(*opened_cols))
+        .when(flag.isNull(), F.struct(*[old[c].alias(c) for c in spec.history_columns]))
+    )
+    rows = changes.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(F.lit("changes").alias("part"), F.lit(None).cast(_struct_type(changes, spec)).alias("_v")),
+                F.struct(F.lit("closed").alias("part"), closed.alias("_v")),
+                F.struct(F.lit("current").alias("part"), current.alias("_v")),
+            )
+        ),
+    ).where((F.col("part") == "changes") | F.col("_v").isNotNull())
+    is_change = F.col("part") == "changes"
+    out = [F.col("part")]
+    for c in changes.columns:
+        if c in spec.history_columns:
+            out.append(F.when(is_change, F.col(c)).otherwise(F.col(f"_v.{c}")).alias(c))
+        else:
+            out.append(F.when(is_change, F.col(c)).alias(c))
+    out += [F.col(f"_v.{c}").alias(c) for c in spec.history_columns if c not in changes.columns]
+    return rows.select(*out)
+
+
+def _struct_type(changes: DataFrame, spec: DimensionSpec):
+    old_type = changes.schema[OLD].dataType
+    return StructType([old_type[c] for c in spec.history_columns])
+
+
 def rollback(history: DataFrame, ds: dt.date) -> DataFrame:
     """Undo every change made on or after ``ds``.
 

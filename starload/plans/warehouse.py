@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,7 @@ from starload.operators.history import (
     FLAG,
     HASH,
     DimensionSpec,
-    closed_from_changes,
-    current_from_changes,
+    day_parts,
     diff_snapshot,
     flag_counts,
 )
@@ -242,15 +241,11 @@ class Warehouse:
     ) -> tuple[DataFrame, DataFrame]:
         """Write the day's change set, closed versions and open versions of one table in one job.
 
-        The three parts derive from one diff; written together (partitioned by
-        ``part``) the diff's shuffles run once and are reused by all three.
+        Each joined row of the diff yields its parts in one pass (see
+        ``day_parts``), written partitioned by ``part``.
         """
         changes = diff_snapshot(prepared, prev, spec, ds, self.key_style if spec.key_column else "versioned")
-        parts = (
-            changes.withColumn("part", F.lit("changes"))
-            .unionByName(closed_from_changes(changes, ds).withColumn("part", F.lit("closed")), allowMissingColumns=True)
-            .unionByName(current_from_changes(changes, spec, ds).withColumn("part", F.lit("current")), allowMissingColumns=True)
-        )
+        parts = day_parts(changes, spec, ds)
         parts.write.mode("errorifexists").partitionBy("part").parquet(self._day_path(spec.table, ds, run))
         written = self._read([self._path(spec.table, "changes", ds, run)], changes.schema)
         current = self._read([self._path(spec.table, "current", ds, run)], history_schema(spec))
@@ -289,17 +284,11 @@ class Warehouse:
                 progress(spec.table)
             return out
 
-        if self.parallel and len(self.dimensions) > 1:
-            with ThreadPoolExecutor(max_workers=len(self.dimensions)) as pool:
-                futures = {s.table: pool.submit(load, s) for s in self.dimensions}
-                loaded = {t: f.result() for t, f in futures.items()}
-        else:
-            loaded = {s.table: load(s) for s in self.dimensions}
-        changes = {t: c for t, (c, _) in loaded.items()}
-        current = {t: cur for t, (_, cur) in loaded.items()}
+        changes: dict[str, DataFrame] = {}
+        loaded: dict[str, Future] = {}
 
         def keys(table: str, id_col: str, key_col: str, day_col: str) -> DataFrame:
-            return current[table].select(id_col, key_col, F.lit(ds).alias(day_col))
+            return loaded[table].result()[1].select(id_col, key_col, F.lit(ds).alias(day_col))
 
         def load_bridge() -> None:
             links = present_links(
@@ -327,15 +316,17 @@ class Warehouse:
             if progress:
                 progress("fact_rental")
 
-        # Bridge and fact both need the dimensions' open versions of the day, not each other.
-        after = [f for f, on in ((load_bridge, self.bridge), (load_fact, self.fact)) if on]
-        if self.parallel and len(after) > 1:
-            with ThreadPoolExecutor(max_workers=len(after)) as pool:
-                for f in [pool.submit(step) for step in after]:
-                    f.result()
-        else:
-            for step in after:
-                step()
+        # Each dimension is its own Spark job; the bridge starts once film and actor
+        # are written and the fact once its four dimensions are, all in parallel.
+        with ThreadPoolExecutor(max_workers=len(self.dimensions) + 2 if self.parallel else 1) as pool:
+            for spec in self.dimensions:
+                loaded[spec.table] = pool.submit(load, spec)
+            after = [f for f, on in ((load_bridge, self.bridge), (load_fact, self.fact)) if on]
+            tasks = list(loaded.values()) + [pool.submit(step) for step in after]
+            for t in tasks:
+                t.result()
+        for table, fut in loaded.items():
+            changes[table] = fut.result()[0]
 
         self._check(changes, ds)
         self._append("commit", ds, run)
@@ -387,8 +378,12 @@ class Warehouse:
 
     def day_report(self, ds: dt.date) -> DataFrame:
         """Per table: the day's change-set rows by flag (``N`` = unchanged), plus fact rows written."""
+        run = self.committed()[ds]
+        flags = StructType([StructField(FLAG, StringType())])
         parts = [
-            flag_counts(self.changes(spec, ds)).select(F.lit(spec.table).alias("table_name"), FLAG, "rows")
+            flag_counts(self._read([self._path(spec.table, "changes", ds, run)], flags)).select(
+                F.lit(spec.table).alias("table_name"), FLAG, "rows"
+            )
             for spec in self.versioned_specs()
         ]
         if self.fact:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.temporal import day_bounds, in_utc_day, utc_date
-from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, source_columns
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, source_columns, source_schema
 
 
 def extract_full(table: DataFrame, ds: dt.date) -> DataFrame:
@@ -57,10 +57,8 @@ class SourceFolder:
 
     def table(self, table: str) -> DataFrame:
         """All rows of a source table, columns in extract order (plus ``snapshot_date``)."""
-        cols = source_columns(table)
-        if table in FULL_TABLES:
-            cols = [*cols, "snapshot_date"]
-        return self.spark.read.parquet(self.path(table)).select(*cols)
+        schema = source_schema(table, with_snapshot_date=True)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def snapshot(self, table: str, ds: dt.date) -> DataFrame:
         return self.table(table).where(F.col("snapshot_date") == F.lit(ds))
