@@ -303,3 +303,61 @@ DAILY_DISTINCT_RENTERS_SQL = """
 SELECT CAST(rental_date AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT customer_id) AS DOUBLE) AS renters
 FROM src_rental GROUP BY 1
 """
+
+
+def _keyed_rentals_sql(first: str, last: str) -> str:
+    """Rental rows of the load days ``[first, last]`` with the keys of the versions open after each load day."""
+    from starload.plans.history_jobs import (
+        FILM_TRACKED_SQL,
+        _CUSTOMER_TRACKED,
+        _flat_customers_sql,
+        day_keys_sql,
+        flat_films_sql,
+        flat_stores_sql,
+    )
+    from starload.plans.specs import STAFF_TRACKED, STORE_TRACKED
+
+    days = f"snapshot_date BETWEEN DATE '{first}' AND DATE '{last}'"
+    staff_rows = f"SELECT DISTINCT * EXCLUDE (picture) FROM src_staff WHERE {days}"
+    return f"""
+WITH r AS (SELECT DISTINCT *, CAST(last_update AT TIME ZONE 'UTC' AS DATE) AS load_date FROM src_rental
+           WHERE last_update >= TIMESTAMPTZ '{first} 00:00:00+00'
+             AND last_update < TIMESTAMPTZ '{last} 00:00:00+00' + INTERVAL 1 DAY),
+i AS (SELECT DISTINCT inventory_id, film_id, store_id, snapshot_date FROM src_inventory),
+ck AS ({day_keys_sql(_flat_customers_sql(days), "customer_id", _CUSTOMER_TRACKED, "customer_key")}),
+sk AS ({day_keys_sql(staff_rows, "staff_id", STAFF_TRACKED, "staff_key")}),
+fk AS ({day_keys_sql(flat_films_sql(days), "film_id", (*FILM_TRACKED_SQL, *GENRE_FLAGS), "film_key")}),
+stk AS ({day_keys_sql(flat_stores_sql(days), "store_id", STORE_TRACKED, "store_key")})
+SELECT r.rental_id, r.last_update, r.load_date, r.rental_date, r.return_date,
+       ck.customer_key, sk.staff_key, fk.film_key, stk.store_key
+FROM r LEFT JOIN i ON r.inventory_id = i.inventory_id AND r.load_date = i.snapshot_date
+       LEFT JOIN ck ON r.customer_id = ck.customer_id AND r.load_date = ck.snapshot_date
+       LEFT JOIN sk ON r.staff_id = sk.staff_id AND r.load_date = sk.snapshot_date
+       LEFT JOIN fk ON i.film_id = fk.film_id AND r.load_date = fk.snapshot_date
+       LEFT JOIN stk ON i.store_id = stk.store_id AND r.load_date = stk.snapshot_date
+"""
+
+
+FACT_ROWS_SQL = f"""
+SELECT rental_id, md5(strftime(rental_date AT TIME ZONE 'UTC', '%Y%m%d')) AS rental_date_key, store_key, customer_key,
+       film_key, staff_key, md5(strftime(return_date AT TIME ZONE 'UTC', '%Y%m%d')) AS return_date_key,
+       md5(strftime(return_date AT TIME ZONE 'UTC', '%H%M')) AS return_time_key, 1 AS rental_count,
+       CASE WHEN return_date IS NULL THEN 0 ELSE 1 END AS return_count, last_update, load_date
+FROM ({_keyed_rentals_sql("2022-01-01", "2022-01-07")})
+WHERE customer_key IS NOT NULL AND staff_key IS NOT NULL AND film_key IS NOT NULL AND store_key IS NOT NULL
+"""
+
+FACT_REJECTS_SQL = f"""
+WITH k AS ({_keyed_rentals_sql("2022-01-01", "2022-01-07")})
+SELECT load_date, missing_key, count(*) AS "rows" FROM (
+  SELECT load_date, 'customer_key' AS missing_key FROM k WHERE customer_key IS NULL
+  UNION ALL SELECT load_date, 'staff_key' FROM k WHERE staff_key IS NULL
+  UNION ALL SELECT load_date, 'film_key' FROM k WHERE film_key IS NULL
+  UNION ALL SELECT load_date, 'store_key' FROM k WHERE store_key IS NULL)
+GROUP BY load_date, missing_key
+"""
+
+FACT_KEYS_SQL = f"""
+SELECT rental_id, last_update, customer_key, staff_key, film_key, store_key
+FROM ({_keyed_rentals_sql("2022-01-01", "2022-01-03")}) WHERE load_date = DATE '2022-01-03'
+"""

@@ -500,3 +500,60 @@ SELECT r.snapshot_date, r.city_id, r.old_city, r.new_city, coalesce(cc.n, 0) AS
 FROM r LEFT JOIN cc ON r.snapshot_date = cc.snapshot_date AND r.city_id = cc.city_id
        LEFT JOIN sc ON r.snapshot_date = sc.snapshot_date AND r.city_id = sc.city_id
 """
+
+
+def day_keys_sql(rows: str, id_col: str, tracked: Sequence[str], key: str) -> str:
+    """``(id, snapshot_date, key)``: the key of the version each present day belongs to."""
+    track = "ROW(" + ", ".join(tracked) + ")"
+    return f"""
+WITH s AS ({rows}),
+m AS (SELECT *, lag(snapshot_date) OVER w AS _pd, lag({track}) OVER w AS _pt, {track} AS _t
+      FROM s WINDOW w AS (PARTITION BY {id_col} ORDER BY snapshot_date)),
+g AS (SELECT *, _pd IS NULL OR _pd <> snapshot_date - 1 OR _pt IS DISTINCT FROM _t AS _start FROM m),
+v AS (SELECT *, sum(CASE WHEN _start THEN 1 ELSE 0 END) OVER (PARTITION BY {id_col} ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS _v FROM g),
+o AS (SELECT {id_col}, _v, snapshot_date AS _from FROM v WHERE _start)
+SELECT v.{id_col}, v.snapshot_date, {_version_key_sql('v.' + id_col, 'o._from')} AS {key}
+FROM v JOIN o ON v.{id_col} = o.{id_col} AND v._v = o._v
+"""
+
+
+_GEOGRAPHY_JOINS = """
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (last_update) FROM src_address) a
+       ON b.address_id = a.address_id AND b.snapshot_date = a.snapshot_date
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (last_update) FROM src_city) ci
+       ON a.city_id = ci.city_id AND b.snapshot_date = ci.snapshot_date
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (last_update) FROM src_country) co
+       ON ci.country_id = co.country_id AND b.snapshot_date = co.snapshot_date
+"""
+
+
+def flat_stores_sql(day_filter: str) -> str:
+    return f"""
+SELECT b.store_id, b.manager_staff_id, m.first_name AS manager_first_name, m.last_name AS manager_last_name,
+       b.address_id, a.address, a.address2, a.district, a.city_id, ci.city, a.postal_code, ci.country_id,
+       co.country, a.phone, b.last_update, b.snapshot_date
+FROM (SELECT DISTINCT store_id, manager_staff_id, address_id, last_update, snapshot_date FROM src_store WHERE {day_filter}) b
+LEFT JOIN (SELECT DISTINCT staff_id, first_name, last_name, snapshot_date FROM src_staff) m
+       ON b.manager_staff_id = m.staff_id AND b.snapshot_date = m.snapshot_date
+{_GEOGRAPHY_JOINS}"""
+
+
+FILM_TRACKED_SQL = (
+    "title", "description", "release_year", "language_id", "original_language_id", "rental_duration", "rental_rate",
+    "film_length", "replacement_cost", "rating", "special_features",
+)
+
+
+def flat_films_sql(day_filter: str) -> str:
+    from starload.sources.schemas import GENRE_FLAGS
+
+    flags = ", ".join(f"bool_or(category_id = {i}) AS {f}" for i, f in enumerate(GENRE_FLAGS, 1))
+    filled = ", ".join(f"coalesce(fl.{f}, false) AS {f}" for f in GENRE_FLAGS)
+    return f"""
+SELECT f.film_id, f.title, f.description, f.release_year, f.language_id, f.original_language_id, f.rental_duration,
+       f.rental_rate, f.length AS film_length, f.replacement_cost, f.rating, f.special_features, {filled},
+       f.last_update, f.snapshot_date
+FROM (SELECT DISTINCT * EXCLUDE (fulltext) FROM src_film WHERE {day_filter}) f
+LEFT JOIN (SELECT film_id, snapshot_date, {flags} FROM src_film_category GROUP BY film_id, snapshot_date) fl
+       ON f.film_id = fl.film_id AND f.snapshot_date = fl.snapshot_date
+"""

@@ -45,6 +45,9 @@ CASES = {
     "stream_rental_changes": (R.stream_rental_changes, R.RENTAL_VERSIONS_BY_DAY_SQL),
     "stream_rental_latest_state": (R.stream_rental_latest_state, R.LATEST_RENTAL_STATE_SQL),
     "stream_daily_rental_counts": (R.stream_daily_rental_counts, R.DAILY_RENTAL_COUNTS_SQL),
+    "fact_rental_loads": (FJ.fact_rental_loads, FJ.FACT_ROWS_SQL),
+    "fact_reject_summary": (FJ.fact_reject_summary, FJ.FACT_REJECTS_SQL),
+    "lookup_fact_keys": (FJ.lookup_fact_keys, FJ.FACT_KEYS_SQL),
 }
 
 
