@@ -17,7 +17,7 @@ from starload.functions.temporal import day_bounds, utc_date
 from starload.operators import facts as fx
 from starload.operators.generators import dim_date
 from starload.plans.closed_form import SnapshotStar
-from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
+from starload.plans.history_jobs import FILM_HISTORY_SQL, FIRST_DAY, LAST_DAY, STORE_HISTORY_SQL
 from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STORE
 from starload.plans.warehouse import Warehouse, union_all
 from starload.sources.schemas import GENRE_FLAGS, GENRES
@@ -361,3 +361,20 @@ FACT_KEYS_SQL = f"""
 SELECT rental_id, last_update, customer_key, staff_key, film_key, store_key
 FROM ({_keyed_rentals_sql("2022-01-01", "2022-01-03")}) WHERE load_date = DATE '2022-01-03'
 """
+
+RENTALS_BY_STORE_SQL = f"""
+WITH f AS ({FACT_ROWS_SQL}),
+s AS (SELECT DISTINCT store_key, store_id FROM ({STORE_HISTORY_SQL}))
+SELECT f.load_date, s.store_id, CAST(sum(f.rental_count) AS BIGINT) AS rentals, CAST(sum(f.return_count) AS BIGINT) AS returns
+FROM f JOIN s ON f.store_key = s.store_key GROUP BY f.load_date, s.store_id
+"""
+
+RENTALS_BY_GENRE_SQL = (
+    f"WITH f AS ({FACT_ROWS_SQL}),\n"
+    f"h AS ({FILM_HISTORY_SQL}),\n"
+    "j AS (SELECT f.rental_count, h.* FROM f JOIN h ON f.film_key = h.film_key)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{g}' AS genre, CAST(coalesce(sum(rental_count) FILTER (WHERE {flag}), 0) AS BIGINT) AS rentals FROM j"
+        for g, flag in zip(GENRES, GENRE_FLAGS)
+    )
+)

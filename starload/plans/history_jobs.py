@@ -22,6 +22,7 @@ from starload.operators import history as H
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STAFF, STORE, VERSIONED_TABLES, DimensionSpec
 from starload.plans.warehouse import Warehouse, union_all
+from starload.sources.schemas import GENRE_FLAGS
 from starload.sources.snapshots import SourceFolder
 from starload.sources.storage import scratch_folder
 
@@ -545,8 +546,6 @@ FILM_TRACKED_SQL = (
 
 
 def flat_films_sql(day_filter: str) -> str:
-    from starload.sources.schemas import GENRE_FLAGS
-
     flags = ", ".join(f"bool_or(category_id = {i}) AS {f}" for i, f in enumerate(GENRE_FLAGS, 1))
     filled = ", ".join(f"coalesce(fl.{f}, false) AS {f}" for f in GENRE_FLAGS)
     return f"""
@@ -557,3 +556,32 @@ FROM (SELECT DISTINCT * EXCLUDE (fulltext) FROM src_film WHERE {day_filter}) f
 LEFT JOIN (SELECT film_id, snapshot_date, {flags} FROM src_film_category GROUP BY film_id, snapshot_date) fl
        ON f.film_id = fl.film_id AND f.snapshot_date = fl.snapshot_date
 """
+
+
+FILM_HISTORY_SQL = _islands_sql(
+    flat_films_sql("snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-07'"), "film_id",
+    (*FILM_TRACKED_SQL, *GENRE_FLAGS),
+    ("film_id", *FILM_TRACKED_SQL, *GENRE_FLAGS, "last_update"), "film_key", "2022-01-07",
+)
+
+STORE_HISTORY_SQL = _islands_sql(
+    flat_stores_sql("snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-07'"), "store_id",
+    STORE.tracked, ("store_id", *STORE.tracked, "last_update"), "store_key", "2022-01-07",
+)
+
+CUSTOMER_VERSION_COUNTS_SQL = f"""
+SELECT customer_id, count(*) AS versions, bool_or(valid_to = DATE '9999-12-31') AS is_open, min(valid_from) AS first_seen
+FROM ({CUSTOMER_HISTORY_SQL}) GROUP BY customer_id
+"""
+
+CUSTOMERS_AS_OF_SQL = f"""
+SELECT customer_key, customer_id, first_name, last_name, email, city, country, valid_from, valid_to
+FROM ({CUSTOMER_HISTORY_SQL}) WHERE valid_from <= DATE '2022-01-04' AND valid_to >= DATE '2022-01-04'
+"""
+
+# Rolling the history back to 2022-01-04 must give the history as loaded through 2022-01-03.
+CUSTOMER_HISTORY_BEFORE_SQL = f"""
+SELECT customer_id, valid_from, valid_to, customer_key
+FROM ({_islands_sql(_flat_customers_sql("snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-03'"), "customer_id",
+                    _CUSTOMER_TRACKED, ("customer_id", *_CUSTOMER_TRACKED, "last_update"), "customer_key", "2022-01-03")})
+"""

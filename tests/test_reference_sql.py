@@ -48,6 +48,13 @@ CASES = {
     "fact_rental_loads": (FJ.fact_rental_loads, FJ.FACT_ROWS_SQL),
     "fact_reject_summary": (FJ.fact_reject_summary, FJ.FACT_REJECTS_SQL),
     "lookup_fact_keys": (FJ.lookup_fact_keys, FJ.FACT_KEYS_SQL),
+    "daily_rentals_by_store": (FJ.daily_rentals_by_store, FJ.RENTALS_BY_STORE_SQL),
+    "rentals_by_genre": (FJ.rentals_by_genre, FJ.RENTALS_BY_GENRE_SQL),
+    "dim_film_history": (H.dim_film_history, H.FILM_HISTORY_SQL),
+    "dim_store_history": (H.dim_store_history, H.STORE_HISTORY_SQL),
+    "customer_version_counts": (H.customer_version_counts, H.CUSTOMER_VERSION_COUNTS_SQL),
+    "dimension_as_of_date": (H.dimension_as_of_date, H.CUSTOMERS_AS_OF_SQL),
+    "rollback_history": (H.rollback_history, H.CUSTOMER_HISTORY_BEFORE_SQL),
 }
 
 
