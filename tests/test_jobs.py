@@ -79,15 +79,18 @@ def test_rental_stream_resumes_without_loss_or_repeats(spark, small, tmp_path):
 
     feed = tmp_path / "feed"
     feed.mkdir()
+    import pyarrow.parquet as pq
+
     rows = SourceFolder(spark, small).table("rental")
-    first, second = rows.randomSplit([0.5, 0.5], seed=7)
+    table = pq.read_table(SourceFolder(spark, small).path("rental"))
+    half = table.num_rows // 2
     root = scratch_folder(spark, "resume")
-    first.write.parquet(str(feed / "part1.parquet"))
+    pq.write_table(table.slice(0, half), feed / "part1.parquet")
     stream = rental_feed.rental_stream(spark, str(feed), "part*")
     rental_feed.ingest_rental_changes(stream, f"{root}/table", f"{root}/checkpoint")
     # The second half arrives later, and the first half is landed again.
-    second.write.parquet(str(feed / "part2.parquet"))
-    shutil.copytree(feed / "part1.parquet", feed / "part3.parquet")
+    pq.write_table(table.slice(half), feed / "part2.parquet")
+    shutil.copy(feed / "part1.parquet", feed / "part3.parquet")
     rental_feed.ingest_rental_changes(rental_feed.rental_stream(spark, str(feed), "part*"), f"{root}/table", f"{root}/checkpoint")
     landed = spark.read.parquet(f"{root}/table")
     assert landed.count() == rows.distinct().count()
