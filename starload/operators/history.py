@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
+from pyspark.sql.types import StructType
 
 from starload.functions.hashing import content_key, row_hash, version_key
 from starload.functions.temporal import OPEN
@@ -95,15 +95,10 @@ def keyed_rows(prepared: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     others = [c for c in prepared.columns if c not in keys]
     full = row_hash([F.col(c) for c in prepared.columns])
-    return (
-        prepared.withColumn("_full", full)
-        .groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*others), F.col("_full")).alias("_row"),
-            (F.min("_full") != F.max("_full")).alias(CONFLICT),
-        )
-        .select(*keys, "_row.*", CONFLICT)
-    )
+    return prepared.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), full).alias("_row"),
+        (F.min(full) != F.max(full)).alias(CONFLICT),
+    ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others], CONFLICT)
 
 
 def _surrogate(spec: DimensionSpec, valid_from: Column, key_style: str) -> Column:
@@ -115,11 +110,11 @@ def _surrogate(spec: DimensionSpec, valid_from: Column, key_style: str) -> Colum
 
 
 def _with_hashes(rows: DataFrame, spec: DimensionSpec, key_style: str) -> DataFrame:
-    rows = rows.withColumn(HASH, row_hash(list(spec.tracked)))
+    extra = [row_hash(list(spec.tracked)).alias(HASH)]
     if key_style == "content" and spec.key_column:
         types = {f.name: f.dataType for f in rows.schema.fields}
-        rows = rows.withColumn("_content_key", content_key(list(spec.tracked), types))
-    return rows
+        extra.append(content_key(list(spec.tracked), types).alias("_content_key"))
+    return rows.select("*", *extra)
 
 
 def align(snapshot: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -318,25 +313,19 @@ def version_days(prepared_days: DataFrame, spec: DimensionSpec, key_style: str =
     keys = list(spec.natural_key)
     rows = _with_hashes(keyed_rows(prepared_days, [*keys, "snapshot_date"]), spec, key_style)
     w = Window.partitionBy(*keys).orderBy("snapshot_date")
-    prev_day = F.lag("snapshot_date").over(w)
-    prev_hash = F.lag(HASH).over(w)
-    is_start = (
-        prev_day.isNull()
-        | (prev_day != F.date_sub(F.col("snapshot_date"), 1))
-        | (prev_hash != F.col(HASH))
-    )
-    rows = rows.withColumn("is_start", is_start)
-    opened = F.last(F.when(F.col("is_start"), F.col("snapshot_date")), ignorenulls=True).over(
+    day = F.col("snapshot_date")
+    prev_day = F.lag(day).over(w)
+    is_start = prev_day.isNull() | (prev_day != F.date_sub(day, 1)) | (F.lag(HASH).over(w) != F.col(HASH))
+    rows = rows.select("*", is_start.alias("is_start"))
+    opened = F.last(F.when(F.col("is_start"), day), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = rows.withColumn("valid_from", opened)
+    extra = [opened.alias("valid_from")]
     if spec.key_column:
-        if key_style == "content":
-            # The content key of the opening day equals that of every day of the version.
-            rows = rows.withColumn(spec.key_column, F.col("_content_key"))
-        else:
-            rows = rows.withColumn(spec.key_column, version_key(keys, F.col("valid_from")))
-    return rows
+        # A content key is the same on every day of a version; a versioned key hashes the opening day.
+        key = F.col("_content_key") if key_style == "content" else version_key(keys, opened)
+        extra.append(key.alias(spec.key_column))
+    return rows.select("*", *extra)
 
 
 def history_from_snapshots(
@@ -348,8 +337,12 @@ def history_from_snapshots(
     its successor or the key's first absent day, or stays open when the key is
     present on ``end``.
     """
+    return history_from_version_days(version_days(prepared_days, spec, key_style), spec, end)
+
+
+def history_from_version_days(days: DataFrame, spec: DimensionSpec, end: dt.date) -> DataFrame:
+    """``history_from_snapshots`` from the output of ``version_days``: one row per version."""
     keys = list(spec.natural_key)
-    days = version_days(prepared_days, spec, key_style)
     payload = [spec.stored_attribute(a) for a in spec.attributes] + [F.col(HASH)]
     if spec.key_column:
         payload.append(F.col(spec.key_column))
@@ -358,8 +351,8 @@ def history_from_snapshots(
         F.max("snapshot_date").alias("_last"),
     )
     valid_to = F.when(F.col("_last") >= F.lit(end), F.lit(OPEN)).otherwise(F.col("_last"))
-    out = versions.select(*keys, "valid_from", valid_to.alias("valid_to"), "_v.*")
-    return out.select(*spec.history_columns)
+    cols = {c: F.col(c) for c in keys} | {"valid_from": F.col("valid_from"), "valid_to": valid_to}
+    return versions.select(*[cols.get(c, F.col(f"_v.{c}")).alias(c) for c in spec.history_columns])
 
 
 def change_flags_from_snapshots(prepared_days: DataFrame, spec: DimensionSpec, end: dt.date) -> DataFrame:
@@ -392,12 +385,6 @@ def change_flags_from_snapshots(prepared_days: DataFrame, spec: DimensionSpec, e
     return present.unionByName(deleted)
 
 
-# Schema of a change-set count report row.
-REPORT_SCHEMA = StructType(
-    [StructField("table_name", StringType()), StructField("chg_flag", StringType())]
-)
-
-
 def flag_counts(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts of ``I``, ``U``, ``D`` and unchanged (``N``) rows, one row per flag (zeros included)."""
     agg = changes.groupBy(*by).agg(

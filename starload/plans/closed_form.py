@@ -22,7 +22,7 @@ from starload.operators.history import (
     change_flags_from_snapshots,
     current_rows,
     diff_snapshot,
-    history_from_snapshots,
+    history_from_version_days,
     version_days,
 )
 from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STAFF, STORE, present_links
@@ -45,6 +45,13 @@ class SnapshotStar:
         self.spark = spark
         self.source = SourceFolder(spark, source_dir)
         self.start = start
+        self._memo: dict[tuple, DataFrame] = {}
+
+    def _once(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build each DataFrame once per star, so jobs combining several views share one plan object."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def snapshots(self, end: dt.date) -> Callable[[str], DataFrame]:
         return lambda table: self.source.snapshots(table, self.start, end)
@@ -56,16 +63,19 @@ class SnapshotStar:
         """Rows the dimension versions, for every day of ``[start, end]``."""
         if spec is FILM_ACTOR:
             return self.bridge_prepared(end)
-        return spec.prepare(self.snapshots(end))
+        return self._once(("prepared", spec.table, end), lambda: spec.prepare(self.snapshots(end)))
+
+    def version_days(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
+        return self._once(("days", spec.table, end), lambda: version_days(self.prepared(spec, end), spec))
 
     def day_keys(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
         """``(id, snapshot_date, key)``: the open version's key after loading each day."""
-        days = version_days(spec.prepare(self.snapshots(end)), spec)
-        return days.select(*spec.natural_key, "snapshot_date", spec.key_column)
+        return self.version_days(spec, end).select(*spec.natural_key, "snapshot_date", spec.key_column)
 
     def bridge_prepared(self, end: dt.date) -> DataFrame:
-        return present_links(
-            self.snapshots(end)("film_actor"), self.day_keys(FILM, end), self.day_keys(ACTOR, end)
+        return self._once(
+            ("prepared", FILM_ACTOR.table, end),
+            lambda: present_links(self.snapshots(end)("film_actor"), self.day_keys(FILM, end), self.day_keys(ACTOR, end)),
         )
 
     def empty(self, spec: DimensionSpec) -> DataFrame:
@@ -75,7 +85,7 @@ class SnapshotStar:
         """Every version (with ``row_hash``) after loading ``end``; empty before ``start``."""
         if end < self.start:
             return self.empty(spec)
-        return history_from_snapshots(self.prepared(spec, end), spec, end)
+        return self._once(("history", spec.table, end), lambda: history_from_version_days(self.version_days(spec, end), spec, end))
 
     def open_rows(self, spec: DimensionSpec, as_of: dt.date) -> DataFrame:
         return current_rows(self.history(spec, as_of))
