@@ -61,17 +61,49 @@ def count_measures(rentals: DataFrame) -> DataFrame:
     )
 
 
+def salted_lookup(rows: DataFrame, side: DataFrame, on: list[str], fanout: int = 32, hot_share: float = 0.01) -> DataFrame:
+    """Left join ``rows`` to ``side`` (at most one row per ``on`` value) without sending a hot key to one task.
+
+    A key holding at least ``hot_share`` of ``rows`` is hot; there are at most
+    ``1 / hot_share`` such keys, so their list is a table of proven small size,
+    broadcast to both sides. A hot key's rows are spread over ``fanout`` salts
+    and its ``side`` row is copied once per salt; every other key joins on salt
+    0 as in a plain left join. The result equals ``rows.join(side, on, "left")``.
+    """
+    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = rows.where(F.greatest(*[F.col(c).isNotNull() for c in on]) if len(on) > 1 else F.col(on[0]).isNotNull())
+    hot = (
+        counts.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= total * F.lit(hot_share))
+        .select(*on, F.lit(True).alias("_hot"))
+    )
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(fanout))
+    salted_rows = rows.join(F.broadcast(hot), on, "left").select(
+        *rows.columns, F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int").alias("_salt")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))
+    salted_side = side.join(F.broadcast(hot), on, "left").select(*side.columns, F.explode(copies).alias("_salt"))
+    return salted_rows.join(salted_side, [*on, "_salt"], "left").drop("_salt")
+
+
+# Fact keys looked up with skew protection: a single customer (a kiosk account) can hold a large share of rentals.
+SKEWED_KEYS = ("customer_key",)
+
+
 def lookup_keys(rentals: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """Left-join each dimension's ``(id, load_date, key)`` rows; unmatched rentals keep NULL keys.
 
     ``keys`` maps a fact key name to a DataFrame with that key, the dimension
     id and ``load_date``; each holds at most one row per id and day, so the row
-    count of ``rentals`` is kept.
+    count of ``rentals`` is kept. Keys in ``SKEWED_KEYS`` use ``salted_lookup``.
     """
     out = rentals
     for key, fact_id, dim_id in KEY_LOOKUPS:
         side = keys[key].select(F.col(dim_id).alias(fact_id), "load_date", key)
-        out = out.join(side, [fact_id, "load_date"], "left")
+        if key in SKEWED_KEYS:
+            out = salted_lookup(out, side, [fact_id, "load_date"])
+        else:
+            out = out.join(side, [fact_id, "load_date"], "left")
     return out
 
 

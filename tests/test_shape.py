@@ -42,3 +42,16 @@ def test_flatten_keeps_misses_with_upper_level_ids(spark):
     assert (rows[2].address, rows[2].city_id) == (None, None)
     assert rows[3].address is None
     assert (rows[4].city_id, rows[4].city, rows[4].address2) == (999, None, "")
+
+
+def test_salted_lookup_equals_plain_left_join(spark):
+    from starload.operators.facts import salted_lookup
+
+    # One made-up hot key (1) holding most rows, a few cold keys, a key with no match and NULL keys.
+    rows = spark.createDataFrame(
+        [(i, 1 if i % 4 else (i % 7) + 2) for i in range(400)] + [(1000, None), (1001, 99)], "rid long, cid long"
+    )
+    side = spark.createDataFrame([(c, f"k{c}") for c in range(1, 9)], "cid long, key string")
+    got = sorted(salted_lookup(rows, side, ["cid"], fanout=8, hot_share=0.1).collect(), key=repr)
+    want = sorted(rows.join(side, ["cid"], "left").collect(), key=repr)
+    assert got == want
