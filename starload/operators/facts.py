@@ -61,14 +61,25 @@ def count_measures(rentals: DataFrame) -> DataFrame:
     )
 
 
-def salted_lookup(rows: DataFrame, side: DataFrame, on: list[str], fanout: int = 32, hot_share: float = 0.01) -> DataFrame:
-    """Left join ``rows`` to ``side`` (at most one row per ``on`` value) without sending a hot key to one task.
+def salted_lookup(
+    rows: DataFrame,
+    side: DataFrame,
+    on: list[str],
+    fanout: int = 32,
+    hot_share: float = 0.01,
+    within: tuple[str, str, str] | None = None,
+) -> DataFrame:
+    """Left join ``rows`` to ``side`` on ``on`` without sending a hot key to one task.
 
     A key holding at least ``hot_share`` of ``rows`` is hot; there are at most
     ``1 / hot_share`` such keys, so their list is a table of proven small size,
     broadcast to both sides. A hot key's rows are spread over ``fanout`` salts
-    and its ``side`` row is copied once per salt; every other key joins on salt
-    0 as in a plain left join. The result equals ``rows.join(side, on, "left")``.
+    and its ``side`` rows are copied once per salt; every other key joins on salt
+    0 as in a plain left join. Without ``within`` the result equals
+    ``rows.join(side, on, "left")`` (``side`` holding at most one row per key).
+    ``within = (value, low, high)`` also requires ``low <= value <= high``
+    (a row column and two side columns), e.g. the version valid on a date; the
+    result then has ``rows``' columns followed by ``side``'s other columns.
     """
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.where(F.greatest(*[F.col(c).isNotNull() for c in on]) if len(on) > 1 else F.col(on[0]).isNotNull())
@@ -83,7 +94,15 @@ def salted_lookup(rows: DataFrame, side: DataFrame, on: list[str], fanout: int =
     )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))
     salted_side = side.join(F.broadcast(hot), on, "left").select(*side.columns, F.explode(copies).alias("_salt"))
-    return salted_rows.join(salted_side, [*on, "_salt"], "left").drop("_salt")
+    if within is None:
+        return salted_rows.join(salted_side, [*on, "_salt"], "left").drop("_salt")
+    value, low, high = within
+    renamed = salted_side.select(*[F.col(c).alias(f"_side_{c}") for c in salted_side.columns])
+    cond = F.col(value).between(F.col(f"_side_{low}"), F.col(f"_side_{high}"))
+    for c in [*on, "_salt"]:
+        cond = cond & (F.col(c) == F.col(f"_side_{c}"))
+    joined = salted_rows.join(renamed, cond, "left")
+    return joined.select(*rows.columns, *[F.col(f"_side_{c}").alias(c) for c in side.columns if c not in on])
 
 
 # Fact keys looked up with skew protection: a single customer (a kiosk account) can hold a large share of rentals.

@@ -99,27 +99,22 @@ def fact_versions_at_rental_time(spark: SparkSession, source_dir: str, end: dt.d
     """Rental rows keyed to the customer and film versions valid on the rental's own day.
 
     An equi-join on the id with a range condition on the validity dates; the
-    versions of one id never overlap, so each rental finds at most one.
+    versions of one id never overlap, so each rental finds at most one. The
+    customer side is salted, since one customer can hold a large share of rentals.
     """
     star = SnapshotStar(spark, source_dir, FIRST_DAY)
     rentals = fx.rental_inventory(star.rentals(end), star.snapshots(end)("inventory")).withColumn(
         "rental_day", utc_date("rental_date")
     )
-
-    def versions(spec, id_col: str, key_col: str) -> DataFrame:
-        return star.history(spec, end).select(
-            id_col, F.col(key_col), F.col("valid_from").alias(f"_from_{key_col}"), F.col("valid_to").alias(f"_to_{key_col}")
-        )
-
-    out = rentals
-    for spec, id_col, key_col in ((CUSTOMER, "customer_id", "customer_key"), (FILM, "film_id", "film_key")):
-        v = versions(spec, id_col, key_col).withColumnRenamed(id_col, f"_{id_col}")
-        cond = (
-            (out[id_col] == v[f"_{id_col}"])
-            & (out["rental_day"] >= v[f"_from_{key_col}"])
-            & (out["rental_day"] <= v[f"_to_{key_col}"])
-        )
-        out = out.join(v, cond, "left")
+    customers = star.history(CUSTOMER, end).select(
+        "customer_id", "customer_key", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
+    )
+    out = fx.salted_lookup(rentals, customers, ["customer_id"], within=("rental_day", "_from", "_to"))
+    films = star.history(FILM, end).select(
+        F.col("film_id").alias("_film_id"), "film_key", F.col("valid_from").alias("_ffrom"), F.col("valid_to").alias("_fto")
+    )
+    cond = (out["film_id"] == films["_film_id"]) & out["rental_day"].between(films["_ffrom"], films["_fto"])
+    out = out.join(films, cond, "left")
     return out.select("rental_id", "last_update", "rental_day", "customer_key", "film_key")
 
 

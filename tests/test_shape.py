@@ -55,3 +55,19 @@ def test_salted_lookup_equals_plain_left_join(spark):
     got = sorted(salted_lookup(rows, side, ["cid"], fanout=8, hot_share=0.1).collect(), key=repr)
     want = sorted(rows.join(side, ["cid"], "left").collect(), key=repr)
     assert got == want
+
+
+def test_salted_range_lookup_equals_plain_range_join(spark):
+    from starload.operators.facts import salted_lookup
+
+    # Made-up rentals of a hot customer 1 and cold ones, against non-overlapping versions.
+    rows = spark.createDataFrame(
+        [(i, 1 if i % 5 else 2, i % 10) for i in range(300)] + [(999, 3, 4), (1000, None, 1)], "rid long, cid long, day int"
+    )
+    side = spark.createDataFrame(
+        [(1, "a", 0, 3), (1, "b", 4, 6), (1, "c", 8, 100), (2, "d", 0, 100)], "cid long, key string, lo int, hi int"
+    )
+    got = salted_lookup(rows, side, ["cid"], fanout=8, hot_share=0.1, within=("day", "lo", "hi"))
+    s = side.withColumnRenamed("cid", "scid")
+    want = rows.join(s, (rows.cid == s.scid) & rows.day.between(s.lo, s.hi), "left").select("rid", "cid", "day", "key", "lo", "hi")
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
