@@ -226,45 +226,57 @@ def snapshot_change_summary(spark: SparkSession, source_dir: str, end: dt.date =
     return union_all(parts)
 
 
-def overlapping_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per natural key, the number of version pairs whose inclusive ranges share a day.
-
-    A sweep over start and end events per key (a window sorted by day, starts
-    before ends on the same day) counts, at each start, the versions still
-    open; no pairs are generated.
-    """
-    keys = list(keys)
-    starts = history.select(*keys, F.col("valid_from").alias("_day"), F.lit(0).alias("_kind"), F.col("valid_to").alias("_other"))
-    ends = history.select(*keys, F.col("valid_to").alias("_day"), F.lit(1).alias("_kind"), F.col("valid_from").alias("_other"))
-    w = Window.partitionBy(*keys).orderBy("_day", "_kind", "_other").rowsBetween(Window.unboundedPreceding, -1)
-    active = F.sum(F.when(F.col("_kind") == 0, 1).otherwise(-1)).over(w)
-    swept = starts.unionByName(ends).withColumn("_active", F.coalesce(active, F.lit(0)))
-    return swept.where(F.col("_kind") == 0).groupBy(*keys).agg(F.sum("_active").alias("overlaps"))
-
-
 def integrity_counts(history: DataFrame, latest: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row: ``overlaps``, ``multi_open``, ``stale_open`` and ``bad_range`` of one history.
 
     ``latest`` holds the natural key and ``row_hash`` of the last snapshot's rows.
+    Overlaps are counted by a sweep over start and end events per natural key
+    (a window sorted by day, starts before ends on the same day): at each start,
+    the versions still open overlap it. No pairs are generated, and one pass
+    over the history gives the first three counts; stale open rows come from
+    one join with ``latest``.
     """
     keys = list(spec.natural_key)
     is_open = F.col("valid_to") == F.lit(OPEN)
-    overlaps = overlapping_versions(history, keys).agg(F.sum("overlaps").alias("v")).select(F.lit("overlaps").alias("m"), "v")
-    multi = (
-        history.where(is_open).groupBy(*keys).count().agg(F.count_if(F.col("count") > 1).alias("v"))
-        .select(F.lit("multi_open").alias("m"), "v")
+
+    # A reversed range covers no day: it takes part in the sweep with weight 0.
+    weight = F.when(F.col("valid_to") >= F.col("valid_from"), 1).otherwise(0)
+
+    def event(day, kind, other, opened, bad):
+        return F.struct(
+            day.alias("_day"), F.lit(kind).alias("_kind"), other.alias("_other"), weight.alias("_w"),
+            opened.alias("_open"), bad.alias("_bad"),
+        )
+
+    events = history.select(
+        *keys,
+        F.explode(
+            F.array(
+                event(F.col("valid_from"), 0, F.col("valid_to"), is_open, F.col("valid_to") < F.col("valid_from")),
+                event(F.col("valid_to"), 1, F.col("valid_from"), F.lit(False), F.lit(False)),
+            )
+        ).alias("_e"),
+    ).select(*keys, "_e.*")
+    w = Window.partitionBy(*keys).orderBy("_day", "_kind", "_other").rowsBetween(Window.unboundedPreceding, -1)
+    delta = F.when(F.col("_kind") == 0, F.col("_w")).otherwise(-F.col("_w"))
+    active = F.coalesce(F.sum(delta).over(w), F.lit(0))
+    starts = (F.col("_kind") == 0) & (F.col("_w") == 1)
+    per_key = events.select("*", active.alias("_active")).groupBy(*keys).agg(
+        F.sum(F.when(starts, F.col("_active")).otherwise(0)).alias("_overlaps"),
+        F.count_if(F.col("_open")).alias("_opens"),
+        F.count_if(F.col("_bad")).alias("_bad"),
     )
     latest = latest.select(*keys, F.col(H.HASH).alias("_latest"))
     stale = (
         history.where(is_open).join(latest, keys, "left")
-        .agg(F.count_if(F.col("_latest").isNull() | (F.col("_latest") != F.col(H.HASH))).alias("v"))
-        .select(F.lit("stale_open").alias("m"), "v")
+        .select(F.count_if(F.col("_latest").isNull() | (F.col("_latest") != F.col(H.HASH))))
+        .scalar()
     )
-    bad = history.agg(F.count_if(F.col("valid_to") < F.col("valid_from")).alias("v")).select(F.lit("bad_range").alias("m"), "v")
-    long = union_all([overlaps, multi, stale, bad])
-    return long.agg(
-        *[F.coalesce(F.sum(F.when(F.col("m") == m, F.col("v"))), F.lit(0)).cast("bigint").alias(m)
-          for m in ("overlaps", "multi_open", "stale_open", "bad_range")]
+    return per_key.agg(
+        F.coalesce(F.sum("_overlaps"), F.lit(0)).cast("bigint").alias("overlaps"),
+        F.count_if(F.col("_opens") > 1).alias("multi_open"),
+        stale.cast("bigint").alias("stale_open"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("bad_range"),
     )
 
 

@@ -124,3 +124,26 @@ def test_conflicting_keys_are_refused(spark):
     with pytest.raises(LoadError):
         wh.load_day(MemoryInputs(spark, {"actor": snaps}), D1)
     assert wh.loaded_days() == []
+
+
+def test_integrity_counts_on_a_broken_history(spark):
+    from starload.plans.history_jobs import integrity_counts
+    from starload.plans.warehouse import history_schema
+
+    def d(day):
+        return dt.date(2022, 1, day)
+
+    # Made-up broken history: actor 1 has three mutually overlapping versions, two of them open;
+    # actor 2 has a reversed range; actor 3 is open with a stale value; actor 4 is open but gone.
+    rows = [
+        ("k1", 1, "A", "B", None, d(1), OPEN, "h1"),
+        ("k2", 1, "A", "B", None, d(3), OPEN, "h1"),
+        ("k3", 1, "A", "B", None, d(3), d(4), "h1"),
+        ("k4", 2, "A", "B", None, d(5), d(2), "h2"),
+        ("k5", 3, "A", "B", None, d(1), OPEN, "old"),
+        ("k6", 4, "A", "B", None, d(1), OPEN, "h4"),
+    ]
+    history = spark.createDataFrame(rows, history_schema(ACTOR))
+    latest = spark.createDataFrame([(1, "h1"), (2, "h2"), (3, "new")], "actor_id bigint, row_hash string")
+    r = integrity_counts(history, latest, ACTOR).first()
+    assert (r.overlaps, r.multi_open, r.stale_open, r.bad_range) == (3, 1, 2, 1)
