@@ -597,3 +597,51 @@ SELECT customer_id, valid_from, valid_to, customer_key
 FROM ({_islands_sql(_flat_customers_sql("snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-03'"), "customer_id",
                     _CUSTOMER_TRACKED, ("customer_id", *_CUSTOMER_TRACKED, "last_update"), "customer_key", "2022-01-03")})
 """
+
+
+def _flag_counts_sql(table: str, rows: str, ids: Sequence[str], tracked: Sequence[str], first: str, last: str) -> str:
+    """Per day of ``[first, last]`` and flag, the change-set rows of consecutive snapshots ``rows``."""
+    same_id = " AND ".join(f"c.{i} = p.{i}" for i in ids)
+    t = "ROW(" + ", ".join(tracked) + ")"
+    return f"""
+SELECT '{table}' AS table_name, g.ds, g.chg_flag, count(a.f) AS "rows"
+FROM (SELECT CAST(d AS DATE) AS ds, f.chg_flag FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) AS t(d),
+      (VALUES ('I'), ('U'), ('D'), ('N')) AS f(chg_flag)) g
+LEFT JOIN (
+  WITH s AS (SELECT *, {t} AS _t FROM ({rows}))
+  SELECT c.snapshot_date AS ds,
+         CASE WHEN p.snapshot_date IS NULL THEN 'I' WHEN c._t IS DISTINCT FROM p._t THEN 'U' ELSE 'N' END AS f
+  FROM s c LEFT JOIN s p ON {same_id} AND p.snapshot_date = c.snapshot_date - 1
+  UNION ALL
+  SELECT p.snapshot_date + 1 AS ds, 'D' AS f
+  FROM s p LEFT JOIN s c ON {same_id} AND c.snapshot_date = p.snapshot_date + 1
+  WHERE c.snapshot_date IS NULL AND p.snapshot_date < DATE '{last}'
+) a ON a.ds = g.ds AND a.f = g.chg_flag
+GROUP BY g.ds, g.chg_flag
+"""
+
+
+def _change_summary_sql(first: str, last: str) -> str:
+    days = f"snapshot_date BETWEEN DATE '{first}' AND DATE '{last}'"
+    staff = f"SELECT DISTINCT * EXCLUDE (picture) FROM src_staff WHERE {days}"
+    actors = f"SELECT DISTINCT actor_id, first_name, last_name, snapshot_date FROM src_actor WHERE {days}"
+    links = f"""
+SELECT l.film_id, l.actor_id, f.film_key, a.actor_key, l.snapshot_date
+FROM (SELECT DISTINCT film_id, actor_id, snapshot_date FROM src_film_actor WHERE {days}) l
+JOIN ({day_keys_sql(flat_films_sql(days), "film_id", (*FILM_TRACKED_SQL, *GENRE_FLAGS), "film_key")}) f
+  ON l.film_id = f.film_id AND l.snapshot_date = f.snapshot_date
+JOIN ({day_keys_sql(actors, "actor_id", ("first_name", "last_name"), "actor_key")}) a
+  ON l.actor_id = a.actor_id AND l.snapshot_date = a.snapshot_date
+"""
+    parts = [
+        _flag_counts_sql("dim_actor", actors, ["actor_id"], ["first_name", "last_name"], first, last),
+        _flag_counts_sql("dim_customer", _flat_customers_sql(days), ["customer_id"], _CUSTOMER_TRACKED, first, last),
+        _flag_counts_sql("dim_film", flat_films_sql(days), ["film_id"], (*FILM_TRACKED_SQL, *GENRE_FLAGS), first, last),
+        _flag_counts_sql("dim_staff", staff, ["staff_id"], STAFF.tracked, first, last),
+        _flag_counts_sql("dim_store", flat_stores_sql(days), ["store_id"], STORE.tracked, first, last),
+        _flag_counts_sql("dim_film_actor", links, ["film_id", "actor_id"], ["film_key", "actor_key"], first, last),
+    ]
+    return "\nUNION ALL\n".join(f"({p})" for p in parts)
+
+
+CHANGE_SUMMARY_SQL = _change_summary_sql("2022-01-01", "2022-01-07")

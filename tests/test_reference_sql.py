@@ -55,6 +55,7 @@ CASES = {
     "customer_version_counts": (H.customer_version_counts, H.CUSTOMER_VERSION_COUNTS_SQL),
     "dimension_as_of_date": (H.dimension_as_of_date, H.CUSTOMERS_AS_OF_SQL),
     "rollback_history": (H.rollback_history, H.CUSTOMER_HISTORY_BEFORE_SQL),
+    "snapshot_change_summary": (H.snapshot_change_summary, H.CHANGE_SUMMARY_SQL),
 }
 
 
