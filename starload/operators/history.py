@@ -362,8 +362,12 @@ def change_flags_from_snapshots(prepared_days: DataFrame, spec: DimensionSpec, e
     day after a key's last present day of a run, when that day is not after ``end``.
     The first day of ``prepared_days`` flags every present key ``I``.
     """
+    return change_flags_from_version_days(version_days(prepared_days, spec), spec, end)
+
+
+def change_flags_from_version_days(days: DataFrame, spec: DimensionSpec, end: dt.date) -> DataFrame:
+    """``change_flags_from_snapshots`` from the output of ``version_days``."""
     keys = list(spec.natural_key)
-    days = version_days(prepared_days, spec)
     w = Window.partitionBy(*keys).orderBy("snapshot_date")
     prev_day = F.lag("snapshot_date").over(w)
     next_day = F.lead("snapshot_date").over(w)

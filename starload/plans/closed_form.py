@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starload.operators.facts import keyed_facts
 from starload.operators.history import (
     DimensionSpec,
-    change_flags_from_snapshots,
+    change_flags_from_version_days,
     current_rows,
     diff_snapshot,
     history_from_version_days,
@@ -104,7 +104,7 @@ class SnapshotStar:
 
     def change_flags(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
         """``(natural key, ds, chg_flag)`` of every day's change set up to ``end``."""
-        return change_flags_from_snapshots(self.prepared(spec, end), spec, end)
+        return change_flags_from_version_days(self.version_days(spec, end), spec, end)
 
     def rentals(self, end: dt.date) -> DataFrame:
         """Distinct rental rows of each load day ``start .. end``, with ``load_date``."""

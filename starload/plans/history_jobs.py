@@ -285,11 +285,8 @@ def history_integrity_check(spark: SparkSession, source_dir: str, end: dt.date =
     star = SnapshotStar(spark, source_dir, FIRST_DAY)
     parts = []
     for spec in VERSIONED_TABLES:
-        if spec is FILM_ACTOR:
-            latest_rows = star.change_set(FILM_ACTOR, end).where(F.col(H.FLAG).isNull() | F.col(H.FLAG).isin("I", "U"))
-        else:
-            latest_rows = H.keyed_rows(spec.prepare(star.day(end)).drop("snapshot_date"), list(spec.natural_key))
-            latest_rows = latest_rows.withColumn(H.HASH, H.row_hash(list(spec.tracked)))
+        # The last day's rows and their hashes, from the same per-day view the history is built from.
+        latest_rows = star.version_days(spec, end).where(F.col("snapshot_date") == F.lit(end))
         counts = integrity_counts(star.history(spec, end), latest_rows, spec)
         parts.append(counts.select(F.lit(spec.table).alias("table_name"), "*"))
     return union_all(parts)
