@@ -1,6 +1,6 @@
 """Calendar and clock labels for the date and time dimensions.
 
-Conventions (kept from the warehouse this library replaces):
+Conventions:
 
 * weekday numbers run from Sunday = 0 to Saturday = 6;
 * week of year is ``(day_of_year - 1) div 7 + 1``, so 1-7 January is week 1

@@ -2,7 +2,7 @@
 
 Two recipes exist:
 
-* ``content_key`` is the legacy recipe: MD5 of the columns' text glued together
+* ``content_key`` is the plain recipe: MD5 of the columns' text glued together
   with no separator, NULL as ``''`` and booleans as ``1``/``0``. Adjacent values
   can merge (``('ANNA','LEE')`` equals ``('ANN','ALEE')``) and NULL equals
   ``''``; it is kept for users who need those exact key values.
@@ -51,7 +51,7 @@ def version_key(natural_key: Sequence[ColumnLike], valid_from: ColumnLike) -> Co
 
 
 def content_key(columns: Sequence[ColumnLike], types: dict[str, DataType] | None = None) -> Column:
-    """Legacy content key: MD5 of the values' text with no separator.
+    """Content key: MD5 of the values' text with no separator.
 
     NULL becomes ``''``; a boolean column becomes ``'1'`` for true and ``'0'``
     for false or NULL. ``types`` names the boolean columns when ``columns`` are

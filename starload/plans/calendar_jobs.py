@@ -111,7 +111,7 @@ def load_static_dimensions(spark: SparkSession, source_dir: str, start: dt.date
     )
 
 
-# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+# -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------
 
 RENTAL_DAY_SPAN_SQL = """
 SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date_value

@@ -246,7 +246,7 @@ def approx_snapshot_key_profile(spark: SparkSession, source_dir: str, rsd: float
     return union_all(parts)
 
 
-# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+# -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------
 
 RENTAL_TEMPORAL_KEYS_SQL = """
 SELECT DISTINCT rental_id, last_update,

@@ -156,7 +156,7 @@ def resolve_link_parent_keys(spark: SparkSession, source_dir: str, ds: dt.date =
 
 
 def compare_key_styles(spark: SparkSession, source_dir: str, end: dt.date = LAST_DAY) -> DataFrame:
-    """How many actor versions the legacy content keys merge, against per-version keys."""
+    """How many actor versions content keys (a hash of the names) merge, against per-version keys."""
     history = SnapshotStar(spark, source_dir, FIRST_DAY).history(ACTOR, end)
     per_content = history.withColumn("_ck", content_key(["first_name", "last_name"])).groupBy("_ck").agg(
         F.count("*").alias("n"), F.count_distinct("actor_key").alias("k")
@@ -370,7 +370,7 @@ def city_rename_impact(spark: SparkSession, source_dir: str, start: dt.date = dt
     )
 
 
-# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+# -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------
 #
 # These state the same results another way: a diff compares two consecutive
 # snapshots (after loading day d - 1 the open rows hold day d - 1's tracked

@@ -103,7 +103,7 @@ def dedupe_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def content_hash_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The legacy content key of each staff row and day (MD5 of the eight tracked columns' text)."""
+    """The content key of each staff row and day (MD5 of the eight tracked columns' text)."""
     from starload.plans.specs import STAFF_TRACKED
 
     rows = SourceFolder(spark, source_dir).table("staff").distinct()
@@ -185,7 +185,7 @@ def dangling_reference_report(spark: SparkSession, source_dir: str, start: dt.da
     return union_all(parts)
 
 
-# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+# -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------
 
 CUSTOMER_EXTRACT_SQL = """
 SELECT DISTINCT customer_id, store_id, first_name, last_name, email, address_id, activebool, create_date,

@@ -150,7 +150,7 @@ def stream_daily_rental_counts(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-# -- reference SQL (DuckDB, source tables as views named src_<table>) -----------------
+# -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------
 
 RENTAL_VERSIONS_BY_DAY_SQL = """
 SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update,

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Helpers to compare a Spark result with a DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 

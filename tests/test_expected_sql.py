@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the SQL's rows (DuckDB over the same Parquet tables)."""
+"""Each job with expected-result SQL returns exactly the SQL's rows (DuckDB over the same Parquet tables)."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from starload.plans import fact_jobs as FJ
 from starload.plans import history_jobs as H
 from starload.plans import source_jobs as S
 from starload.streaming import rental_feed as R
-from tests.reference import duckdb_rows, normalized, spark_rows
+from tests.sql_expectations import duckdb_rows, normalized, spark_rows
 
 CASES = {
     "extract_full_snapshot": (S.extract_full_snapshot, S.CUSTOMER_EXTRACT_SQL),
@@ -60,7 +60,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small, name):
+def test_matches_expected_sql(spark, small, name):
     job, sql = CASES[name]
     cols, got = spark_rows(job(spark, small))
     want_cols, want = duckdb_rows(small, sql)

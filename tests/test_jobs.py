@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force or exact counterparts."""
+"""Jobs without expected-result SQL, checked against brute-force or exact counterparts."""
 
 from __future__ import annotations
 

@@ -10,7 +10,8 @@ from starload.functions.hashing import content_key, row_hash
 from starload.operators.generators import date_series, dim_date, dim_time
 
 
-def test_content_key_reference_value_and_collisions(spark):
+def test_content_key_known_value_and_collisions(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("ANNA", "LEE"), ("ANN", "ALEE")], "a string, b string")
     keys = {r[0] for r in df.select(content_key(["a", "b"])).collect()}
     assert keys == {"5d019a95d438b7c95d4c9779f72f0228"}
