@@ -7,6 +7,7 @@ folder of the shared checkpoint directory and returns what it reads back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +29,28 @@ DAY = dt.timedelta(days=1)
 # -- landing -------------------------------------------------------------------
 
 
-def land_sources(source: SourceFolder, landing_root: str, ds: dt.date) -> DataFrame:
+def land_sources(source: SourceFolder, landing_root: str, ds: dt.date, parallel: bool = True) -> DataFrame:
     """Land day ``ds`` of every source table: full snapshots and the rental slice, repeated copies once.
 
-    Returns, per table, the rows read back from the landing files.
+    Tables are independent, so they land as parallel Spark jobs. Returns, per
+    table, the rows read back from the landing files.
     """
     spark = source.spark
-    parts = []
-    for table in (*FULL_TABLES, *DELTA_TABLES):
+    tables = (*FULL_TABLES, *DELTA_TABLES)
+
+    def land(table: str) -> None:
         rows = source.rental_slice(ds) if table in DELTA_TABLES else extract_full(source.table(table), ds)
         write_landing(rows.distinct(), landing_root, table, ds)
-        landed = read_landing(spark, landing_root, table, ds)
-        parts.append(
-            landed.agg(F.count("*").alias("landed_rows")).select(
-                F.lit(table).alias("table_name"), "landed_rows", F.lit(ds).alias("ds")
-            )
-        )
+
+    with ThreadPoolExecutor(max_workers=len(tables) if parallel else 1) as pool:
+        for done in [pool.submit(land, t) for t in tables]:
+            done.result()
+    parts = [
+        read_landing(spark, landing_root, table, ds)
+        .agg(F.count("*").alias("landed_rows"))
+        .select(F.lit(table).alias("table_name"), "landed_rows", F.lit(ds).alias("ds"))
+        for table in tables
+    ]
     return union_all(parts)
 
 
