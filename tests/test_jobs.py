@@ -117,3 +117,15 @@ def test_fact_dates_inside_calendar_and_date_series_law(spark, small):
     assert fact_jobs.fact_dates_outside_calendar(spark, small).count() == 0
     days = [r.date_value for r in calendar_jobs.date_series(spark, small).collect()]
     assert len(days) == (max(days) - min(days)).days + 1 == len(set(days))
+
+
+def test_landing_a_day_lands_every_table_whole(spark, small):
+    from starload.sources.snapshots import extract_full
+
+    ds = dt.date(2022, 1, 2)
+    got = {r.table_name: r.landed_rows for r in warehouse_jobs.land_daily_extracts(spark, small, ds).collect()}
+    src = SourceFolder(spark, small)
+    want = {
+        t: (src.rental_slice(ds) if t == "rental" else extract_full(src.table(t), ds)).distinct().count() for t in got
+    }
+    assert len(got) == 12 and got == want
