@@ -642,3 +642,27 @@ JOIN ({day_keys_sql(actors, "actor_id", ("first_name", "last_name"), "actor_key"
 
 
 CHANGE_SUMMARY_SQL = _change_summary_sql("2022-01-01", "2022-01-07")
+
+KEY_STYLE_COUNTS_SQL = f"""
+WITH h AS ({ACTOR_HISTORY_SQL}),
+c AS (SELECT md5(coalesce(first_name, '') || coalesce(last_name, '')) AS ck, count(*) AS n, count(DISTINCT actor_key) AS k
+      FROM h GROUP BY 1)
+SELECT CAST(sum(n) AS BIGINT) AS versions, CAST(sum(k) AS BIGINT) AS versioned_keys, count(*) AS content_keys,
+       count(*) FILTER (WHERE n > 1) AS shared_content_keys
+FROM c
+"""
+
+ACTOR_ALIGNMENT_SQL = """
+WITH s AS (SELECT DISTINCT actor_id, first_name, last_name FROM src_actor WHERE snapshot_date = DATE '2022-01-04'),
+h AS (SELECT DISTINCT actor_id, first_name, last_name FROM src_actor WHERE snapshot_date = DATE '2022-01-03')
+SELECT coalesce(s.actor_id, h.actor_id) AS actor_id, s.actor_id IS NOT NULL AS in_snapshot, h.actor_id IS NOT NULL AS in_history,
+       s.first_name AS new_first_name, s.last_name AS new_last_name, h.first_name AS old_first_name, h.last_name AS old_last_name
+FROM s FULL OUTER JOIN h ON s.actor_id = h.actor_id
+"""
+
+ACTOR_CHANGE_ACTIONS_SQL = f"""
+WITH c AS ({ACTOR_CHANGES_SQL})
+SELECT actor_id, chg_flag, 'close' AS action FROM c WHERE chg_flag IN ('U', 'D')
+UNION ALL
+SELECT actor_id, chg_flag, 'open' AS action FROM c WHERE chg_flag IN ('I', 'U')
+"""

@@ -56,6 +56,9 @@ CASES = {
     "dimension_as_of_date": (H.dimension_as_of_date, H.CUSTOMERS_AS_OF_SQL),
     "rollback_history": (H.rollback_history, H.CUSTOMER_HISTORY_BEFORE_SQL),
     "snapshot_change_summary": (H.snapshot_change_summary, H.CHANGE_SUMMARY_SQL),
+    "compare_key_styles": (H.compare_key_styles, H.KEY_STYLE_COUNTS_SQL),
+    "align_snapshot_open_rows": (H.align_snapshot_open_rows, H.ACTOR_ALIGNMENT_SQL),
+    "select_change_rows": (H.select_change_rows, H.ACTOR_CHANGE_ACTIONS_SQL),
 }
 
 
