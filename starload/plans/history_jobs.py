@@ -666,3 +666,20 @@ SELECT actor_id, chg_flag, 'close' AS action FROM c WHERE chg_flag IN ('U', 'D')
 UNION ALL
 SELECT actor_id, chg_flag, 'open' AS action FROM c WHERE chg_flag IN ('I', 'U')
 """
+
+_ACTOR_CHANGES_0105_SQL = ACTOR_CHANGES_SQL.replace("2022-01-04", "2022-01-05").replace("2022-01-03", "2022-01-04")
+
+NEW_ACTOR_VERSIONS_SQL = f"""
+SELECT {_version_key_sql('actor_id', "DATE '2022-01-05'")} AS actor_key, actor_id, first_name, last_name, last_update,
+       DATE '2022-01-05' AS valid_from, DATE '9999-12-31' AS valid_to
+FROM ({_ACTOR_CHANGES_0105_SQL}) WHERE chg_flag IN ('I', 'U')
+"""
+
+CLOSED_ACTOR_VERSIONS_SQL = f"""
+WITH h AS ({_islands_sql(_ACTOR_ROWS.format(end="2022-01-04"), "actor_id", ("first_name", "last_name"),
+                         ("actor_id", "first_name", "last_name", "last_update"), "actor_key", "2022-01-04")}),
+c AS (SELECT actor_id FROM ({_ACTOR_CHANGES_0105_SQL}) WHERE chg_flag IN ('U', 'D'))
+SELECT h.actor_id, h.first_name, h.last_name, h.valid_from,
+       CASE WHEN h.valid_to = DATE '9999-12-31' AND c.actor_id IS NOT NULL THEN DATE '2022-01-04' ELSE h.valid_to END AS valid_to
+FROM h LEFT JOIN c ON h.actor_id = c.actor_id
+"""

@@ -59,6 +59,8 @@ CASES = {
     "compare_key_styles": (H.compare_key_styles, H.KEY_STYLE_COUNTS_SQL),
     "align_snapshot_open_rows": (H.align_snapshot_open_rows, H.ACTOR_ALIGNMENT_SQL),
     "select_change_rows": (H.select_change_rows, H.ACTOR_CHANGE_ACTIONS_SQL),
+    "open_versions": (H.open_versions, H.NEW_ACTOR_VERSIONS_SQL),
+    "close_versions": (H.close_versions, H.CLOSED_ACTOR_VERSIONS_SQL),
 }
 
 
