@@ -683,3 +683,16 @@ SELECT h.actor_id, h.first_name, h.last_name, h.valid_from,
        CASE WHEN h.valid_to = DATE '9999-12-31' AND c.actor_id IS NOT NULL THEN DATE '2022-01-04' ELSE h.valid_to END AS valid_to
 FROM h LEFT JOIN c ON h.actor_id = c.actor_id
 """
+
+ACTOR_HISTORY_0105_SQL = _islands_sql(
+    _ACTOR_ROWS.format(end="2022-01-05"), "actor_id", ("first_name", "last_name"),
+    ("actor_id", "first_name", "last_name", "last_update"), "actor_key", "2022-01-05",
+)
+
+ACTOR_ROWS_TO_CLOSE_SQL = f"""
+WITH h AS ({_islands_sql(_ACTOR_ROWS.format(end="2022-01-04"), "actor_id", ("first_name", "last_name"),
+                         ("actor_id", "first_name", "last_name", "last_update"), "actor_key", "2022-01-04")}),
+c AS (SELECT actor_id FROM ({_ACTOR_CHANGES_0105_SQL}) WHERE chg_flag IN ('U', 'D'))
+SELECT h.actor_id, h.valid_from, h.valid_to = DATE '9999-12-31' AND c.actor_id IS NOT NULL AS to_close
+FROM h LEFT JOIN c ON h.actor_id = c.actor_id
+"""

@@ -61,6 +61,8 @@ CASES = {
     "select_change_rows": (H.select_change_rows, H.ACTOR_CHANGE_ACTIONS_SQL),
     "open_versions": (H.open_versions, H.NEW_ACTOR_VERSIONS_SQL),
     "close_versions": (H.close_versions, H.CLOSED_ACTOR_VERSIONS_SQL),
+    "merge_day_changes": (H.merge_day_changes, H.ACTOR_HISTORY_0105_SQL),
+    "match_rows_to_close": (H.match_rows_to_close, H.ACTOR_ROWS_TO_CLOSE_SQL),
 }
 
 
