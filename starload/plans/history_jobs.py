@@ -696,3 +696,15 @@ c AS (SELECT actor_id FROM ({_ACTOR_CHANGES_0105_SQL}) WHERE chg_flag IN ('U', '
 SELECT h.actor_id, h.valid_from, h.valid_to = DATE '9999-12-31' AND c.actor_id IS NOT NULL AS to_close
 FROM h LEFT JOIN c ON h.actor_id = c.actor_id
 """
+
+_DAYS_TO_0105 = "snapshot_date BETWEEN DATE '2022-01-01' AND DATE '2022-01-05'"
+
+LINK_PARENT_KEYS_SQL = f"""
+WITH l AS (SELECT DISTINCT film_id, actor_id FROM src_film_actor WHERE snapshot_date = DATE '2022-01-05'),
+f AS (SELECT film_id, film_key FROM ({day_keys_sql(flat_films_sql(_DAYS_TO_0105), "film_id", (*FILM_TRACKED_SQL, *GENRE_FLAGS), "film_key")})
+      WHERE snapshot_date = DATE '2022-01-05'),
+a AS (SELECT actor_id, actor_key FROM ({day_keys_sql(_ACTOR_ROWS.format(end="2022-01-05"), "actor_id", ("first_name", "last_name"), "actor_key")})
+      WHERE snapshot_date = DATE '2022-01-05')
+SELECT l.film_id, l.actor_id, f.film_key, a.actor_key
+FROM l LEFT JOIN f ON l.film_id = f.film_id LEFT JOIN a ON l.actor_id = a.actor_id
+"""

@@ -63,6 +63,7 @@ CASES = {
     "close_versions": (H.close_versions, H.CLOSED_ACTOR_VERSIONS_SQL),
     "merge_day_changes": (H.merge_day_changes, H.ACTOR_HISTORY_0105_SQL),
     "match_rows_to_close": (H.match_rows_to_close, H.ACTOR_ROWS_TO_CLOSE_SQL),
+    "resolve_link_parent_keys": (H.resolve_link_parent_keys, H.LINK_PARENT_KEYS_SQL),
 }
 
 
