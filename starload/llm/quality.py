@@ -18,6 +18,7 @@ TRAINING_ROWS = 20_000  # labelled documents on which vectors and network are fi
 DIMENSIONS = 32
 WORD_BITS = 14  # words, and shapes of words, are told apart by so many bits of a hash
 REACH = 2  # words on either side that count as context
+WIDTH = 2 * DIMENSIONS + 3  # features of a text
 
 _KIND = np.arange(256, dtype=np.uint8)  # letters by case, digits as one; other characters are themselves
 _KIND[ord("a") : ord("z") + 1] = ord("a")
@@ -79,15 +80,25 @@ def contexts(codes: np.ndarray, first: np.ndarray, index: np.ndarray, out: np.nd
 
 
 def features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean vector of each text's words and of their shapes, and the logarithm of the word count."""
+    """Mean vector of each text's words and of their shapes, and how long and how repetitive the text is.
+
+    The last three are the logarithm of the word count, the share of words equal
+    to the one before, and the share of the text's words that are different.
+    """
     words, shapes, first = word_codes(texts)
     size = np.diff(first)
-    out = np.zeros((len(size), 2 * DIMENSIONS + 1))
+    out = np.zeros((len(size), WIDTH))
     full = np.flatnonzero(size)
     for k, codes in enumerate((words, shapes)):
         if len(full):
             out[full, k * DIMENSIONS : (k + 1) * DIMENSIONS] = np.add.reduceat(vectors[codes], first[full], axis=0) / size[full, None]
-    out[:, -1] = np.log1p(size)
+    if len(full):
+        owner = np.repeat(np.arange(len(size)), size)
+        again = np.concatenate(([False], (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])))
+        different = np.diff(np.sort(owner << WORD_BITS | words), prepend=-1) > 0
+        out[full, -3] = np.log(size[full])
+        out[full, -2] = np.add.reduceat(again.astype(float), first[full]) / size[full]
+        out[full, -1] = np.add.reduceat(different.astype(float), first[full]) / size[full]
     return out
 
 
@@ -156,10 +167,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_
 
     rows = sample.select("doc_id", "quality", "text").mapInArrow(pool, "doc_id long, quality int, x array<double>").toArrow().sort_by("doc_id")
     sample.unpersist()
-    width = 2 * DIMENSIONS + 1
     if not rows.num_rows:
-        return QualityModel(vectors, np.zeros(width), np.ones(width), (np.zeros((width, 1)), np.zeros(1), np.zeros(1), 0.0), 1.0)
-    x = pc.list_flatten(rows.column("x")).to_numpy().reshape(-1, width)
+        return QualityModel(vectors, np.zeros(WIDTH), np.ones(WIDTH), (np.zeros((WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0), 1.0)
+    x = pc.list_flatten(rows.column("x")).to_numpy().reshape(-1, WIDTH)
     y = rows.column("quality").to_numpy().astype(float)
     mean, spread = x.mean(0), x.std(0) + 1e-6
     x = np.clip((x - mean) / spread, -8, 8)
