@@ -44,14 +44,18 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return rule, verdict
 
 
-def _strength(groups: DataFrame) -> float:
-    """How many observations the prior of groups (``n``, ``bad``) is worth, by the method of moments."""
-    t = groups.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("groups"), F.sum(F.col("n") * F.col("n")).alias("nn"), F.sum(F.col("bad") ** 2 / F.col("n")).alias("within")).first()
-    if not t.n or t.groups < 2 or not 0 < t.bad < t.n:
-        return 10.0
-    p = t.bad / t.n
-    between = (t.within - t.n * p * p - (t.groups - 1) * p * (1 - p)) / max(t.n - t.nn / t.n, 1.0)
-    share = min(max(between / (p * (1 - p)), 1e-3), 0.99)
+def _strength(groups: DataFrame, prior: Column) -> float:
+    """How many observations a prior mean is worth to groups (``n``, ``bad``), by the method of moments.
+
+    The squared distance of ``bad`` from its expectation exceeds that of a
+    binomial by the share in which groups differ from their prior.
+    """
+    spread = prior * (1 - prior)
+    sums = groups.agg(
+        F.sum((F.col("bad") - F.col("n") * prior) ** 2 - F.col("n") * spread).alias("excess"),
+        F.sum(F.col("n") * (F.col("n") - 1) * spread).alias("pairs"),
+    ).first()
+    share = min(max(sums.excess / sums.pairs, 1e-3), 0.9) if sums.pairs else 0.1
     return 1 / share - 1
 
 
@@ -71,7 +75,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     overall = (total.bad + 1) / (total.n + 2) if total.n else 0.5
 
     def shrunk(groups: DataFrame, prior: Column, name: str) -> DataFrame:
-        worth = _strength(groups.select("n", "bad"))
+        worth = _strength(groups, prior)
         return groups.withColumn(name, (F.col("bad") + worth * prior) / (F.col("n") + worth)).withColumn("worth", F.lit(worth))
 
     suffixes = shrunk(suffixes, F.lit(overall), "suffix_mean").select("suffix", "suffix_mean")
