@@ -45,21 +45,21 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, digest: st
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages that repeat another's payload: ``page_id`` and ``refers_to``, the smallest id with that payload.
+    """Pages that repeat another's payload: ``page_id``, ``refers_to`` (the smallest id with that payload) and its ``digest``.
 
     Only digests are shuffled. Payloads under 100 bytes and pages without an id never count.
     """
     sizes = pages.where("page_id is not null").select("page_id", F.octet_length("payload").alias("size"), F.unhex(F.sha2("payload", 256)).alias("digest"))
     sizes = sizes.where(F.col("size") >= SMALLEST_REVISIT).drop("size")
     shared = sizes.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = sizes.join(shared, "digest").where("page_id <> refers_to")
-    return found.groupBy("page_id").agg(F.min("refers_to").alias("refers_to"))
+    return sizes.join(shared, "digest").where("page_id <> refers_to").select("page_id", "refers_to", "digest")
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write a record for each page (``page_id``, ``url``, ``html``) and return the manifest.
 
-    Records are sorted by page id over all files. A task writes its range under
+    Records are sorted by page id over all files. Notes of what a page repeats are
+    sorted in just before it, so payloads are shuffled once. A task writes its range under
     temporary names, starts a new file after ``file_bytes`` compressed bytes and
     renames each file when it is complete; a task that is repeated replaces its
     files with equal ones. The manifest (``file``, ``records``, ``bytes``) is
@@ -68,9 +68,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     """
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
     spark = pages.sparkSession
-    marked = rows.join(revisits(rows), "page_id", "left")
+    notes = revisits(rows).select("page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("payload"), "refers_to")
+    marked = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = marked.repartitionByRange(ranges, "page_id", "url").sortWithinPartitions("page_id", "url")
+    ordered = marked.repartitionByRange(ranges, "page_id").sortWithinPartitions("page_id", F.desc_nulls_last("refers_to"), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -78,6 +79,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
         context = TaskContext.get()
         shard, attempt = context.partitionId(), context.taskAttemptId()
         done, out, name, size, count = [], None, "", 0, 0
+        noted, repeats = None, {}  # of the page whose notes came last: digests of repeated payloads and who has them
 
         def close() -> None:
             out.close()
@@ -86,12 +88,18 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
         for batch in text_slices(batches, "payload"):
             for row in batch.to_pylist():
+                if row["page_id"] != noted:
+                    noted, repeats = row["page_id"], {}
+                if row["refers_to"] is not None:
+                    repeats[row["payload"]] = row["refers_to"]
+                    continue
                 if out is None:
                     name, size, count = f"pages-{shard:06d}-{len(done):05d}.warc.gz", 0, 0
                     out = system.open_output_stream(f"{path}/.{name}.{attempt}", compression=None)
                     size += out.write(record("warcinfo", {"WARC-Filename": name, "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n"))
                 payload = row["payload"]
-                size += out.write(page_record(row["page_id"], row["url"], payload, hashlib.sha256(payload).hexdigest(), len(payload), row["refers_to"]))
+                digest = hashlib.sha256(payload)
+                size += out.write(page_record(row["page_id"], row["url"], payload, digest.hexdigest(), len(payload), repeats.get(digest.digest())))
                 count += 1
                 if size >= file_bytes:
                     close()
