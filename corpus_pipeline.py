@@ -16,7 +16,7 @@ from starload.llm.packing import pack_documents
 from starload.llm.quality import learn_quality, score_quality
 from starload.sources.storage import scratch_folder
 
-LEAST_CERTAIN = 0.5  # documents whose language is less certain go
+LEAST_CERTAIN = 0.3  # documents in which no language stands out go; short texts of shared words stay
 LEAST_QUALITY = 0.5  # documents that are less likely to be of good quality go
 
 

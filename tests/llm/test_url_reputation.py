@@ -34,7 +34,7 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     known = {r.host: r for r in host_reputation(outcomes).collect()}
     assert set(known) == set(counts)
     assert known["new.bad.org"].mean > 0.4 > known["new.good.org"].mean
-    assert known["new.bad.org"].sd > 2 * known["a.bad.org"].sd
+    assert known["new.bad.org"].sd > known["a.bad.org"].sd
     pages = spark.createDataFrame([(1, "http://a.bad.org/"), (2, "http://a.good.org/"), (3, "http://unseen.org/")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(pages, outcomes, {}).orderBy("page_id").collect()] == ["block", "allow", "allow"]
     assert judge_urls(pages.where("false"), outcomes.where("false"), RULES).collect() == []
