@@ -61,6 +61,20 @@ def count_measures(rentals: DataFrame) -> DataFrame:
     )
 
 
+def hot_keys(rows: DataFrame, on: list[str], share: float = 0.01, day: str | None = None) -> DataFrame:
+    """Keys that hold at least ``share`` of the rows, or with ``day`` (one of ``on``) of their own day's rows.
+
+    At most ``1 / share`` keys (for each day), so the list is small whatever the
+    size of ``rows``. Only the columns ``on`` are read.
+    """
+    counts = rows.select(*on).dropna().groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    if day is None:
+        total = rows.select(F.count(F.lit(1))).scalar()
+        return counts.where(F.col("_n") >= total * F.lit(share)).select(*on)
+    totals = rows.groupBy(day).agg(F.count(F.lit(1)).alias("_all"))
+    return counts.join(totals, day).where(F.col("_n") >= F.col("_all") * F.lit(share)).select(*on)
+
+
 def salted_lookup(
     rows: DataFrame,
     side: DataFrame,
@@ -68,12 +82,12 @@ def salted_lookup(
     fanout: int = 32,
     hot_share: float = 0.01,
     within: tuple[str, str, str] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``rows`` to ``side`` on ``on`` without sending a hot key to one task.
 
-    A key holding at least ``hot_share`` of ``rows`` is hot; there are at most
-    ``1 / hot_share`` such keys, so their list is a table of proven small size,
-    broadcast to both sides. A hot key's rows are spread over ``fanout`` salts
+    ``hot`` lists the hot keys (see ``hot_keys``); by default those holding at least
+    ``hot_share`` of ``rows``. The list is of proven small size and broadcast to both sides. A hot key's rows are spread over ``fanout`` salts
     and its ``side`` rows are copied once per salt; every other key joins on salt
     0 as in a plain left join. Without ``within`` the result equals
     ``rows.join(side, on, "left")`` (``side`` holding at most one row per key).
@@ -81,13 +95,7 @@ def salted_lookup(
     (a row column and two side columns), e.g. the version valid on a date; the
     result then has ``rows``' columns followed by ``side``'s other columns.
     """
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.where(F.greatest(*[F.col(c).isNotNull() for c in on]) if len(on) > 1 else F.col(on[0]).isNotNull())
-    hot = (
-        counts.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= total * F.lit(hot_share))
-        .select(*on, F.lit(True).alias("_hot"))
-    )
+    hot = (hot_keys(rows, on, hot_share) if hot is None else hot).withColumn("_hot", F.lit(True))
     spread = F.pmod(F.xxhash64(*rows.columns), F.lit(fanout))
     salted_rows = rows.join(F.broadcast(hot), on, "left").select(
         *rows.columns, F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int").alias("_salt")
@@ -109,18 +117,20 @@ def salted_lookup(
 SKEWED_KEYS = ("customer_key",)
 
 
-def lookup_keys(rentals: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+def lookup_keys(rentals: DataFrame, keys: dict[str, DataFrame], source: DataFrame | None = None) -> DataFrame:
     """Left-join each dimension's ``(id, load_date, key)`` rows; unmatched rentals keep NULL keys.
 
     ``keys`` maps a fact key name to a DataFrame with that key, the dimension
     id and ``load_date``; each holds at most one row per id and day, so the row
-    count of ``rentals`` is kept. Keys in ``SKEWED_KEYS`` use ``salted_lookup``.
+    count of ``rentals`` is kept. Keys in ``SKEWED_KEYS`` use ``salted_lookup``; their hot
+    values are counted in ``source``, the rental rows before any join, day by day.
     """
     out = rentals
     for key, fact_id, dim_id in KEY_LOOKUPS:
         side = keys[key].select(F.col(dim_id).alias(fact_id), "load_date", key)
         if key in SKEWED_KEYS:
-            out = salted_lookup(out, side, [fact_id, "load_date"])
+            hot = hot_keys(rentals if source is None else source, [fact_id, "load_date"], day="load_date")
+            out = salted_lookup(out, side, [fact_id, "load_date"], hot=hot)
         else:
             out = out.join(side, [fact_id, "load_date"], "left")
     return out
@@ -134,6 +144,6 @@ def missing_keys(df: DataFrame) -> DataFrame:
 
 def keyed_facts(rentals: DataFrame, inventory: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """Fact rows of every load day in ``rentals``, with ``missing_keys`` telling rejects apart."""
-    rows = lookup_keys(rental_inventory(rentals, inventory), keys)
+    rows = lookup_keys(rental_inventory(rentals, inventory), keys, rentals)
     rows = count_measures(temporal_keys(rows))
     return missing_keys(rows).select(*FACT_COLUMNS, "missing_keys")

@@ -239,7 +239,9 @@ def day_parts(changes: DataFrame, spec: DimensionSpec, ds: dt.date) -> DataFrame
     Each change-set row yields its own row (``part = 'changes'``), its closed
     version (``'closed'``, for ``U``/``D``) and its open version (``'current'``:
     the new version for ``I``/``U``, the untouched open row otherwise). Columns
-    are the union of change-set and history columns; each part fills its own.
+    are the union of change-set and history columns; each part fills its own. The
+    change-set row of an unchanged entity keeps only its key: its values are in
+    its open version.
     """
     flag = F.col(FLAG)
     old = {f.name: F.col(f"{OLD}.{f.name}") for f in changes.schema[OLD].dataType.fields}
@@ -273,10 +275,11 @@ def day_parts(changes: DataFrame, spec: DimensionSpec, ds: dt.date) -> DataFrame
     is_change = F.col("part") == "changes"
     out = [F.col("part")]
     for c in changes.columns:
+        stored = is_change if c in (*spec.natural_key, CONFLICT) else is_change & flag.isNotNull()
         if c in spec.history_columns:
-            out.append(F.when(is_change, F.col(c)).otherwise(F.col(f"_v.{c}")).alias(c))
+            out.append(F.when(stored, F.col(c)).otherwise(F.col(f"_v.{c}")).alias(c))
         else:
-            out.append(F.when(is_change, F.col(c)).alias(c))
+            out.append(F.when(stored, F.col(c)).alias(c))
     out += [F.col(f"_v.{c}").alias(c) for c in spec.history_columns if c not in changes.columns]
     return rows.select(*out)
 

@@ -54,12 +54,13 @@ def require_valid_keys(table: DataFrame, key: str, day: str = "snapshot_date") -
 def dangling_rows(rows: DataFrame, column: str, ids: DataFrame, day_scoped: bool = True, day: str = "snapshot_date") -> DataFrame:
     """Per day of ``rows``: how many rows have a non-NULL ``column`` found nowhere in ``ids``.
 
+    Rows are counted per id and day before the join, so an id that many rows name counts once there.
+
     ``ids`` holds ``column`` (and ``day`` when ``day_scoped``: ids must exist on the same day).
     Days present in ``rows`` get a row even when the count is 0.
     """
     on = [column, day] if day_scoped else [column]
     found = ids.select(*on).distinct().withColumn("_found", F.lit(True))
-    marked = rows.join(found, on, "left")
-    return marked.groupBy(day).agg(
-        F.count_if(F.col(column).isNotNull() & F.col("_found").isNull()).alias("rows")
-    )
+    named = rows.groupBy(day, column).agg(F.count(F.lit(1)).alias("_n"))
+    missing = F.col(column).isNotNull() & F.col("_found").isNull()
+    return named.join(found, on, "left").groupBy(day).agg(F.sum(F.when(missing, F.col("_n")).otherwise(0)).alias("rows"))

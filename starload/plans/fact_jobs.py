@@ -193,18 +193,22 @@ def top_renting_customers(spark: SparkSession, source_dir: str, start: dt.date =
     return best.select(rank.alias("rank"), "customer_id", "rentals", (F.col("rentals") / total).alias("share"))
 
 
+ARRIVAL_BLOCK = 1_000_000  # rows of one file whose order of arrival one task looks at
+
+
 def late_rental_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental rows that arrived after a row of a later day, so a daily slice taken then missed them.
 
-    Arrival order is the rows' order in the feed. The latest day seen before
-    each row is a running maximum: within each input partition by a window over
-    row position, across partitions from one maximum per partition (a table
-    bounded by the number of partitions).
+    Files arrive in the order in which they were written, then by name; rows in
+    their order in the file. The latest day seen before each row is a running
+    maximum: within blocks of ``ARRIVAL_BLOCK`` rows by a window, across blocks
+    from one maximum per block. ``arrival`` is the row's position in its file.
     """
     rows = SourceFolder(spark, source_dir).table("rental").select(
-        "rental_id", "last_update", F.monotonically_increasing_id().alias("arrival")
+        "rental_id", "last_update", F.col("_metadata.row_index").alias("arrival"),
+        F.struct("_metadata.file_modification_time", "_metadata.file_path", F.floor(F.col("_metadata.row_index") / ARRIVAL_BLOCK)).alias("_part"),
     )
-    rows = rows.withColumns({"load_day": utc_date("last_update"), "_part": F.shiftright(F.col("arrival"), 33)})
+    rows = rows.withColumn("load_day", utc_date("last_update"))
     within = Window.partitionBy("_part").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_seen_here", F.max("load_day").over(within))
     per_part = rows.groupBy("_part").agg(F.max("load_day").alias("_part_max"))

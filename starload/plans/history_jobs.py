@@ -20,8 +20,8 @@ from starload.functions.hashing import content_key
 from starload.functions.temporal import OPEN
 from starload.operators import history as H
 from starload.plans.closed_form import SnapshotStar
-from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STAFF, STORE, VERSIONED_TABLES, DimensionSpec
-from starload.plans.warehouse import Warehouse, union_all
+from starload.plans.specs import ACTOR, CUSTOMER, DIMENSIONS, FILM, FILM_ACTOR, STAFF, STORE, VERSIONED_TABLES, DimensionSpec
+from starload.plans.warehouse import Warehouse, days_between, union_all
 from starload.sources.schemas import GENRE_FLAGS
 from starload.sources.snapshots import SourceFolder
 from starload.sources.storage import scratch_folder
@@ -223,6 +223,28 @@ def snapshot_change_summary(spark: SparkSession, source_dir: str, end: dt.date =
         )
         for spec in VERSIONED_TABLES
     ]
+    cells = [(s.table, d, f) for s in VERSIONED_TABLES for d in days_between(FIRST_DAY, end) for f in ("I", "U", "D", "N")]
+    every = spark.createDataFrame(cells, f"table_name string, ds date, {H.FLAG} string")
+    return every.join(union_all(parts), ["table_name", "ds", H.FLAG], "left").fillna(0, ["rows"])
+
+
+def dimension_change_audit(spark: SparkSession, source_dir: str, end: dt.date = LAST_DAY) -> DataFrame:
+    """What each day's load did to every entity of the five dimensions, and which tracked columns changed.
+
+    Each day's rows meet those of the day before by natural key; values are compared, never shown.
+    """
+    star = SnapshotStar(spark, source_dir, FIRST_DAY)
+    parts = []
+    for spec in DIMENSIONS:
+        key = spec.natural_key[0]
+        rows = star.prepared(spec, end).select(key, "snapshot_date", *spec.tracked).distinct()
+        today = rows.select(F.col(key).alias("id"), F.col("snapshot_date").alias("ds"), F.struct(*spec.tracked).alias("new"))
+        before = rows.select(F.col(key).alias("id"), F.date_add("snapshot_date", 1).alias("ds"), F.struct(*spec.tracked).alias("old"))
+        differing = F.concat_ws(",", *[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), c) for c in spec.tracked])
+        both = today.join(before.where(F.col("ds") <= F.lit(end)), ["id", "ds"], "full")
+        changed = F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), differing).otherwise("")
+        flag = F.when(F.col("old").isNull(), "I").when(F.col("new").isNull(), "D").when(changed != "", "U").otherwise("N")
+        parts.append(both.select(F.lit(spec.table).alias("table_name"), "id", "ds", flag.alias(H.FLAG), changed.alias("changed")))
     return union_all(parts)
 
 

@@ -17,7 +17,7 @@ from starload.functions.temporal import utc_date
 from starload.operators import shape
 from starload.operators.quality import dangling_rows, key_profile, null_counts
 from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
-from starload.plans.warehouse import union_all
+from starload.plans.warehouse import days_between, union_all
 from starload.sources.schemas import GENRE_FLAGS, source_schema
 from starload.sources.snapshots import SourceFolder, extract_delta, extract_full
 
@@ -182,7 +182,9 @@ def dangling_reference_report(spark: SparkSession, source_dir: str, start: dt.da
             day_scoped = True
         counts = dangling_rows(rows, column, ids, day_scoped)
         parts.append(counts.select("snapshot_date", F.lit(f"{table}.{column}").alias("reference"), "rows"))
-    return union_all(parts)
+    cells = [(d, f"{table}.{column}") for d in days_between(start, end) for table, column, _, _ in REFERENCES]
+    every = spark.createDataFrame(cells, "snapshot_date date, reference string")
+    return every.join(union_all(parts), ["snapshot_date", "reference"], "left").fillna(0, ["rows"])
 
 
 # -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------

@@ -137,11 +137,13 @@ class Warehouse:
         return sorted(self.committed())
 
     def incomplete_days(self) -> list[dt.date]:
-        """Days whose latest attempt started but never committed (e.g. a stopped load)."""
+        """Days whose latest attempt started but never committed (e.g. a stopped load) and wasn't rolled back."""
         last: dict[dt.date, str] = {}
         for e in self.events():
             if e.event in ("start", "commit"):
                 last[e.ds] = e.event
+            elif e.event == "rollback":
+                last = {d: event for d, event in last.items() if d < e.ds}
         return sorted(d for d, ev in last.items() if ev == "start")
 
     def _latest(self, state: dict[dt.date, str], as_of: dt.date | None) -> dt.date | None:
@@ -236,6 +238,20 @@ class Warehouse:
             detail = "; ".join(f"{r['table_name']}: {r['nulls']} NULL, {r['conflicts']} conflicting" for r in bad)
             raise LoadError(f"{ds}: snapshot keys refused ({detail})")
 
+    def _check_sources(self, inputs: DayInputs, ds: dt.date) -> None:
+        """Refuse a snapshot in which two different rows share a natural key, in any column."""
+        parts = []
+        for spec in self.dimensions:
+            table = spec.table.removeprefix("dim_")
+            rows = inputs.snapshot(table, ds)
+            keys = list(spec.natural_key)
+            row = F.xxhash64(*[c for c in rows.columns if c not in keys])
+            per_key = rows.dropna(subset=keys).groupBy(*keys).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+            parts.append(per_key.agg(F.count_if(F.col("lo") != F.col("hi")).alias("conflicts")).select(F.lit(table).alias("table_name"), "conflicts"))
+        bad = [f"{r['table_name']}: {r['conflicts']}" for r in union_all(parts).collect() if r["conflicts"]]
+        if bad:
+            raise LoadError(f"{ds}: different rows share a key ({'; '.join(bad)})")
+
     def _load_versions(
         self, spec: DimensionSpec, prepared: DataFrame, prev: DataFrame, ds: dt.date, run: str
     ) -> tuple[DataFrame, DataFrame]:
@@ -252,8 +268,8 @@ class Warehouse:
         return written, current
 
     def rollback(self, ds: dt.date) -> None:
-        """Undo the loads of ``ds`` and every later day (no-op when none is loaded)."""
-        if any(d >= ds for d in self.committed()):
+        """Undo the loads of ``ds`` and every later day, stopped ones included (no-op when there are none)."""
+        if any(d >= ds for d in (*self.committed(), *self.incomplete_days())):
             self._append("rollback", ds, uuid.uuid4().hex)
 
     def load_day(
@@ -263,8 +279,22 @@ class Warehouse:
 
         Rolls back ``ds`` and later days first, so running a day again gives
         the same tables. ``progress`` is called with each table name once that
-        table's data for the day is written.
+        table's data for the day is written. A day that would leave a gap after
+        the loaded days, or follow a load that stopped, is refused.
         """
+        self._load(inputs, ds, progress)
+        return self.day_report(ds)
+
+    def _require_no_gap(self, ds: dt.date) -> None:
+        stopped = [d for d in self.incomplete_days() if d < ds]
+        loaded = [d for d in self.committed() if d < ds]
+        if stopped:
+            raise LoadError(f"{ds}: the load of {stopped[0]} stopped; recover or roll it back first")
+        if loaded and max(loaded) != ds - dt.timedelta(days=1):
+            raise LoadError(f"{ds}: days after {max(loaded)} are not loaded yet")
+
+    def _load(self, inputs: DayInputs, ds: dt.date, progress: Callable[[str], None] | None = None) -> None:
+        self._require_no_gap(ds)
         self.rollback(ds)
         run = uuid.uuid4().hex
         self._append("start", ds, run)
@@ -318,11 +348,12 @@ class Warehouse:
 
         # Each dimension is its own Spark job; the bridge starts once film and actor
         # are written and the fact once its four dimensions are, all in parallel.
-        with ThreadPoolExecutor(max_workers=len(self.dimensions) + 2 if self.parallel else 1) as pool:
+        with ThreadPoolExecutor(max_workers=len(self.dimensions) + 3 if self.parallel else 1) as pool:
+            checked = pool.submit(self._check_sources, inputs, ds)
             for spec in self.dimensions:
                 loaded[spec.table] = pool.submit(load, spec)
             after = [f for f, on in ((load_bridge, self.bridge), (load_fact, self.fact)) if on]
-            tasks = list(loaded.values()) + [pool.submit(step) for step in after]
+            tasks = [checked, *loaded.values(), *[pool.submit(step) for step in after]]
             for t in tasks:
                 t.result()
         for table, fut in loaded.items():
@@ -330,13 +361,12 @@ class Warehouse:
 
         self._check(changes, ds)
         self._append("commit", ds, run)
-        return self.day_report(ds)
 
     def backfill(self, inputs: DayInputs, start: dt.date, end: dt.date) -> list[dt.date]:
         """Load every day of ``[start, end]`` in order, each on top of the one before."""
         days = days_between(start, end)
         for d in days:
-            self.load_day(inputs, d)
+            self._load(inputs, d)
         return days
 
     def resume(self, inputs: DayInputs, start: dt.date, end: dt.date) -> list[dt.date]:
@@ -347,7 +377,7 @@ class Warehouse:
         if todo is None:
             return []
         for d in days[todo:]:
-            self.load_day(inputs, d)
+            self._load(inputs, d)
         return days[todo:]
 
     def recover(self, inputs: DayInputs) -> list[dt.date]:
@@ -359,7 +389,7 @@ class Warehouse:
         """
         days = self.incomplete_days()
         for d in days:
-            self.load_day(inputs, d)
+            self._load(inputs, d)
         return days
 
     def load_static(self, start: dt.date, end: dt.date) -> None:
@@ -388,8 +418,7 @@ class Warehouse:
         ]
         if self.fact:
             parts.append(
-                self.facts(ds)
-                .where(F.col("load_date") == F.lit(ds))
+                self._read([f"{self._fact_path(ds, run)}/status=loaded"], star_schema("fact_rental"))
                 .agg(F.count("*").alias("rows"))
                 .select(F.lit("fact_rental").alias("table_name"), F.lit("I").alias(FLAG), "rows")
             )

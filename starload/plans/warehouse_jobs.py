@@ -19,7 +19,7 @@ from starload.plans.specs import VERSIONED_TABLES
 from starload.plans.warehouse import Warehouse, union_all
 from starload.sources.landing import LandingFolder, read_landing, read_landing_text, write_landing
 from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, source_schema, star_schema
-from starload.sources.snapshots import SourceFolder, extract_full
+from starload.sources.snapshots import DayInputs, SourceFolder, extract_full
 from starload.sources.storage import scratch_folder
 from starload.sources.tables import create_tables, read_table, replace_table
 
@@ -29,7 +29,7 @@ DAY = dt.timedelta(days=1)
 # -- landing -------------------------------------------------------------------
 
 
-def land_sources(source: SourceFolder, landing_root: str, ds: dt.date, parallel: bool = True) -> DataFrame:
+def land_sources(source: DayInputs, landing_root: str, ds: dt.date, parallel: bool = True) -> DataFrame:
     """Land day ``ds`` of every source table: full snapshots and the rental slice, repeated copies once.
 
     Tables are independent, so they land as parallel Spark jobs. Returns, per
@@ -39,7 +39,7 @@ def land_sources(source: SourceFolder, landing_root: str, ds: dt.date, parallel:
     tables = (*FULL_TABLES, *DELTA_TABLES)
 
     def land(table: str) -> None:
-        rows = source.rental_slice(ds) if table in DELTA_TABLES else extract_full(source.table(table), ds)
+        rows = source.rental_slice(ds) if table in DELTA_TABLES else source.snapshot(table, ds).drop("snapshot_date")
         write_landing(rows.distinct(), landing_root, table, ds)
 
     with ThreadPoolExecutor(max_workers=len(tables) if parallel else 1) as pool:
@@ -105,8 +105,7 @@ def star_table_schemas(source: SourceFolder) -> dict[str, StructType]:
     schemas.update({s.table.replace("dim_", "stg_"): change_set_schema(s.table) for s in VERSIONED_TABLES})
     for t in ("dim_actor", "dim_customer", "dim_film", "dim_staff", "dim_store", "dim_film_actor", "dim_date", "dim_time"):
         schemas[t] = star_schema(t)
-    fact = star_schema("fact_rental")
-    schemas["fact_rental"] = StructType([f for f in fact.fields if f.name != "load_date"])
+    schemas["fact_rental"] = star_schema("fact_rental")
     return schemas
 
 

@@ -36,6 +36,12 @@ SOURCE_DDL = {
         "store_id bigint, active boolean, username string, password string, last_update timestamp, "
         "picture string"
     ),
+    "category": "category_id bigint, name string, last_update timestamp",
+    "language": "language_id bigint, name string, last_update timestamp",
+    "payment": (
+        "payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, amount decimal(5,2), "
+        "payment_date timestamp"
+    ),
     "store": "store_id bigint, manager_staff_id bigint, address_id bigint, last_update timestamp",
     "rental": (
         "rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint, "
@@ -57,6 +63,7 @@ FULL_TABLES = (
     "staff",
     "store",
 )
+NAME_TABLES = ("category", "language")  # also whole every day, read by reports only
 DELTA_TABLES = {"rental": "last_update"}
 
 # Natural key of each entity table (the first column).
@@ -78,7 +85,7 @@ NATURAL_KEYS = {
 
 def source_schema(table: str, with_snapshot_date: bool = False) -> StructType:
     ddl = SOURCE_DDL[table]
-    if with_snapshot_date and table in FULL_TABLES:
+    if with_snapshot_date and table in (*FULL_TABLES, *NAME_TABLES):
         ddl += ", snapshot_date date"
     return StructType.fromDDL(ddl)
 

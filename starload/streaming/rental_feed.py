@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.temporal import utc_date
 from starload.sources.schemas import source_columns, source_schema
-from starload.sources.storage import path_exists, scratch_folder
+from starload.sources.storage import is_folder, path_exists, scratch_folder
 
 RENTAL_COLUMNS = tuple(source_columns("rental"))
 
@@ -79,7 +79,7 @@ def ingest_rental_day_events(stream: DataFrame, sink: str, checkpoint: str, avai
                 )
             ).alias("e"),
         ).select("e.day", "e.kind", "rental_id")
-        append_new_rows(events.where(F.col("day").isNotNull()), sink, ["kind", "rental_id"], "day")
+        append_new_rows(events.where(F.col("day").isNotNull()), sink, ["day", "kind", "rental_id"], "day")
 
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
@@ -122,7 +122,8 @@ def latest_rental_state(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rental_stream(spark, source_dir, "src_rental.parquet")
+    table = f"{source_dir}/src_rental.parquet"
+    return rental_stream(spark, table) if is_folder(spark, table) else rental_stream(spark, source_dir, "src_rental.parquet")
 
 
 def stream_rental_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from starload.plans.specs import CUSTOMER, DIMENSION_SOURCES, DimensionSpec
 from starload.plans.warehouse import Warehouse
 from starload.sources.schemas import source_schema
-from starload.sources.storage import list_names, scratch_folder
+from starload.sources.storage import is_folder, list_names, scratch_folder
+
+
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # keeps microseconds
 
 
 def snapshot_envelopes(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> DataFrame:
@@ -28,11 +31,13 @@ def snapshot_envelopes(spark: SparkSession, source_dir: str, tables: Sequence[st
     out = None
     for t in tables:
         schema = source_schema(t, with_snapshot_date=True)
-        s = spark.readStream.schema(schema).option("pathGlobFilter", f"src_{t}.parquet").parquet(source_dir)
+        path = f"{source_dir}/src_{t}.parquet"
+        reader = spark.readStream.schema(schema)
+        s = reader.parquet(path) if is_folder(spark, path) else reader.option("pathGlobFilter", f"src_{t}.parquet").parquet(source_dir)
         env = s.select(
             F.lit(t).alias("table"),
             "snapshot_date",
-            F.to_json(F.struct(*[c for c in schema.fieldNames() if c != "snapshot_date"])).alias("row"),
+            F.to_json(F.struct(*[c for c in schema.fieldNames() if c != "snapshot_date"]), TIMES).alias("row"),
         )
         out = env if out is None else out.unionByName(env)
     return out
@@ -61,7 +66,7 @@ def stage_batch(batch: DataFrame, staging: str, tables: Sequence[str]) -> None:
     """Append each table's rows of one micro-batch to its staging table."""
     for t in tables:
         schema = source_schema(t)
-        rows = batch.where(F.col("table") == t).select(F.from_json("row", schema).alias("r"), "snapshot_date")
+        rows = batch.where(F.col("table") == t).select(F.from_json("row", schema, TIMES).alias("r"), "snapshot_date")
         rows.select("r.*", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(f"{staging}/{t}")
 
 

@@ -7,6 +7,7 @@ import pytest
 from starload.plans import calendar_jobs as C
 from starload.plans import fact_jobs as FJ
 from starload.plans import history_jobs as H
+from starload.plans import report_jobs as RP
 from starload.plans import source_jobs as S
 from starload.streaming import rental_feed as R
 from tests.sql_expectations import duckdb_rows, normalized, spark_rows
@@ -63,6 +64,10 @@ CASES = {
     "close_versions": (H.close_versions, H.CLOSED_ACTOR_VERSIONS_SQL),
     "merge_day_changes": (H.merge_day_changes, H.ACTOR_HISTORY_0105_SQL),
     "match_rows_to_close": (H.match_rows_to_close, H.ACTOR_ROWS_TO_CLOSE_SQL),
+    "film_catalogue": (RP.film_catalogue, RP.FILM_CATALOGUE_SQL),
+    "daily_loan_balance": (RP.daily_loan_balance, RP.LOAN_BALANCE_SQL),
+    "payment_rental_reconciliation": (RP.payment_rental_reconciliation, RP.RECONCILIATION_SQL),
+    "revenue_by_store_and_genre": (RP.revenue_by_store_and_genre, RP.REVENUE_SQL),
     "resolve_link_parent_keys": (H.resolve_link_parent_keys, H.LINK_PARENT_KEYS_SQL),
 }
 
