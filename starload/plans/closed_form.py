@@ -11,7 +11,7 @@ equal those of loading the days in order from an empty star, keys included.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ class SnapshotStar:
     def version_days(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
         return self._once(("days", spec.table, end), lambda: version_days(self.prepared(spec, end), spec))
 
+    def store_version_days(self, end: dt.date, specs: Sequence[DimensionSpec]) -> None:
+        """Write the per-day view of each table once, for jobs that read it several times."""
+        for spec in specs:
+            self._memo[("days", spec.table, end)] = self.version_days(spec, end).checkpoint()
+
     def day_keys(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
         """``(id, snapshot_date, key)``: the open version's key after loading each day."""
         return self.version_days(spec, end).select(*spec.natural_key, "snapshot_date", spec.key_column)

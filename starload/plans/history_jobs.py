@@ -305,6 +305,7 @@ def integrity_counts(history: DataFrame, latest: DataFrame, spec: DimensionSpec)
 def history_integrity_check(spark: SparkSession, source_dir: str, end: dt.date = LAST_DAY) -> DataFrame:
     """Overlapping versions, ids with several open rows, stale open rows and reversed ranges, per table."""
     star = SnapshotStar(spark, source_dir, FIRST_DAY)
+    star.store_version_days(end, VERSIONED_TABLES)
     parts = []
     for spec in VERSIONED_TABLES:
         # The last day's rows and their hashes, from the same per-day view the history is built from.

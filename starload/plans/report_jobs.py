@@ -7,9 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.temporal import day_bounds, utc_date
+from starload.functions.temporal import date_key, day_bounds, utc_date
+from starload.operators.facts import lookup_keys, rental_inventory
+from starload.plans.closed_form import FACT_DIMENSIONS, SnapshotStar
 from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
+from starload.plans.warehouse import days_between, union_all
 from starload.sources.snapshots import SourceFolder
+from starload.sources.storage import scratch_folder
+from starload.sources.tables import read_table, replace_table
 
 
 def latest_rentals(source: SourceFolder) -> DataFrame:
@@ -93,6 +98,38 @@ def revenue_by_store_and_genre(spark: SparkSession, source_dir: str, start: dt.d
     )
 
 
+def keyed_payments(star: SnapshotStar, end: dt.date) -> DataFrame:
+    """Payments of every load day up to ``end`` with the keys of the versions open after that day's load.
+
+    Film and store are reached through the rental as it stood at the end of the
+    day. What isn't found stays NULL; the payment is loaded all the same.
+    """
+    low, high = day_bounds(star.start)[0], day_bounds(end)[1]
+    paid = star.source.table("payment").where((F.col("payment_date") >= F.lit(low)) & (F.col("payment_date") < F.lit(high))).distinct()
+    paid = paid.withColumn("load_date", utc_date("payment_date"))
+    rentals = star.source.table("rental").select("rental_id", "inventory_id", "last_update")
+    known = paid.select("payment_id", "rental_id", "load_date").join(rentals, "rental_id").where(utc_date("last_update") <= F.col("load_date"))
+    copy = known.groupBy("payment_id").agg(F.max_by("inventory_id", "last_update").alias("inventory_id"))
+    rows = rental_inventory(paid.join(copy, "payment_id", "left"), star.snapshots(end)("inventory"))
+    keys = {
+        key: star.day_keys(spec, end).withColumnRenamed("snapshot_date", "load_date") for key, (spec, _) in FACT_DIMENSIONS.items()
+    }
+    return lookup_keys(rows, keys, paid).select(
+        "payment_id", "rental_id", "film_id", "store_id", date_key(utc_date("payment_date")).alias("payment_date_key"),
+        "store_key", "customer_key", "film_key", "staff_key", "amount", "payment_date", "load_date",
+    )
+
+
+def fact_payment_loads(spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Write the payment fact, one replaceable table for each load day, and read it back."""
+    root = scratch_folder(spark, "fact_payment")
+    facts = keyed_payments(SnapshotStar(spark, source_dir, start), end).checkpoint()
+    days = days_between(start, end)
+    for ds in days:
+        replace_table(facts.where(F.col("load_date") == F.lit(ds)), f"{root}/load_date={ds}")
+    return union_all([read_table(spark, f"{root}/load_date={ds}", facts.schema) for ds in days])
+
+
 # -- expected results as SQL (DuckDB, source tables as views named src_<table>) -------
 
 FILM_CATALOGUE_SQL = """

@@ -7,6 +7,7 @@ folder of the shared checkpoint directory and returns what it reads back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starload.operators.history import FLAG
 from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
 from starload.plans.specs import VERSIONED_TABLES
-from starload.plans.warehouse import Warehouse, union_all
+from starload.plans.warehouse import Warehouse, days_between, union_all
 from starload.sources.landing import LandingFolder, read_landing, read_landing_text, write_landing
-from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, source_schema, star_schema
-from starload.sources.snapshots import DayInputs, SourceFolder, extract_full
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, source_schema, star_schema
+from starload.sources.snapshots import DayInputs, JdbcSource, SourceFolder, extract_full
 from starload.sources.storage import scratch_folder
 from starload.sources.tables import create_tables, read_table, replace_table
 
@@ -59,6 +60,31 @@ def land_daily_extracts(spark: SparkSession, source_dir: str, ds: dt.date = FIRS
     return land_sources(SourceFolder(spark, source_dir), scratch_folder(spark, "landing"), ds)
 
 
+def land_database(source: SourceFolder | JdbcSource, landing_root: str, days: Sequence[dt.date]) -> DataFrame:
+    """Land all fifteen tables of the operational database for each day and count what the files hold.
+
+    Thirteen tables are landed whole, rentals and payments as the day's slice.
+    Landing a day again replaces that day's files only.
+    """
+    kinds = {t: "full" for t in (*FULL_TABLES, *NAME_TABLES)} | {t: "delta" for t in SLICED_TABLES}
+
+    def land(task: tuple[dt.date, str]) -> tuple[dt.date, str, str, int]:
+        ds, table = task
+        whole = kinds[table] == "full"
+        rows = source.snapshot(table, ds).drop("snapshot_date") if whole else source.day_slice(table, ds)
+        write_landing(rows.distinct(), landing_root, table, ds)
+        return ds, table, kinds[table], read_landing(source.spark, landing_root, table, ds).count()
+
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        landed = list(pool.map(land, [(ds, table) for ds in days for table in kinds]))
+    return source.spark.createDataFrame(landed, "ds date, table_name string, extract_type string, landed_rows long")
+
+
+def land_database_extracts(spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Land every table for each day of the range as typed CSV landing data."""
+    return land_database(SourceFolder(spark, source_dir), scratch_folder(spark, "landing"), days_between(start, end))
+
+
 def write_landing_csv(spark: SparkSession, source_dir: str, ds: dt.date = dt.date(2022, 1, 2)) -> DataFrame:
     """Land the ``ds`` address snapshot twice (the second replaces the first) and read it back as text."""
     root = scratch_folder(spark, "landing")

@@ -65,6 +65,7 @@ FULL_TABLES = (
 )
 NAME_TABLES = ("category", "language")  # also whole every day, read by reports only
 DELTA_TABLES = {"rental": "last_update"}
+SLICED_TABLES = {"rental": "last_update", "payment": "payment_date"}  # by the column that dates a row
 
 # Natural key of each entity table (the first column).
 NATURAL_KEYS = {

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.temporal import day_bounds, in_utc_day, utc_date
-from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, source_columns, source_schema
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, SLICED_TABLES, source_columns, source_schema
 
 
 def extract_full(table: DataFrame, ds: dt.date) -> DataFrame:
@@ -68,7 +68,11 @@ class SourceFolder:
         return self.table(table).where(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
 
     def rental_slice(self, ds: dt.date) -> DataFrame:
-        return extract_delta(self.table("rental"), DELTA_TABLES["rental"], ds)
+        return self.day_slice("rental", ds)
+
+    def day_slice(self, table: str, ds: dt.date) -> DataFrame:
+        """Rows of an accumulated table that are dated ``ds`` (UTC)."""
+        return extract_delta(self.table(table), SLICED_TABLES[table], ds)
 
     def rental_slices(self, start: dt.date, end: dt.date) -> DataFrame:
         """Distinct rental rows of every day in ``[start, end]`` with their ``load_date``."""
@@ -127,4 +131,8 @@ class JdbcSource:
         return self.read(table).withColumn("snapshot_date", F.lit(ds))
 
     def rental_slice(self, ds: dt.date) -> DataFrame:
-        return extract_delta(self.read("rental"), DELTA_TABLES["rental"], ds)
+        return self.day_slice("rental", ds)
+
+    def day_slice(self, table: str, ds: dt.date) -> DataFrame:
+        """Rows of an accumulated table that are dated ``ds`` (UTC)."""
+        return extract_delta(self.read(table), SLICED_TABLES[table], ds)

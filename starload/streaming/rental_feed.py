@@ -12,6 +12,7 @@ day. State stays on storage, bounded per day rather than per stream.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.temporal import utc_date
+from starload.plans.warehouse import union_all
 from starload.sources.schemas import source_columns, source_schema
-from starload.sources.storage import is_folder, path_exists, scratch_folder
+from starload.sources.storage import is_folder, list_names, path_exists, scratch_folder, touch
 
 RENTAL_COLUMNS = tuple(source_columns("rental"))
+BUCKETS = 16  # parts of the latest-state table that are merged by themselves
 
 
 def rental_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,36 +89,55 @@ def ingest_rental_day_events(stream: DataFrame, sink: str, checkpoint: str, avai
     return _run(query) if available_now else query
 
 
-def track_latest_rental_state(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each rental's latest version (greatest ``last_update``) as streaming state.
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One row per rental: its version with the greatest ``last_update``, whatever the order of arrival."""
+    return rows.groupBy("rental_id").agg(F.max_by(F.struct(*RENTAL_COLUMNS), F.col("last_update")).alias("v")).select("v.*")
 
-    A stateful aggregation per ``rental_id`` in update mode; each micro-batch
-    appends the rentals whose latest version changed to ``sink``. A late,
-    older version never wins because ``max_by`` compares ``last_update``, not
-    arrival order.
-    """
-    latest = stream.groupBy("rental_id").agg(
-        F.max_by(F.struct(*RENTAL_COLUMNS), F.col("last_update")).alias("v")
-    ).select("v.*")
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(sink)
+def current_buckets(spark: SparkSession, table: str) -> dict[int, str]:
+    """The newest complete folder of each bucket of a table that ``track_latest_rental_state`` keeps."""
+    found: dict[int, str] = {}
+    for done in list_names(spark, f"{table}/_merged"):
+        batch = f"{table}/run={done.partition('_')[2]}"
+        found |= {int(name.removeprefix("bucket=")): f"{batch}/{name}" for name in list_names(spark, batch) if name.startswith("bucket=")}
+    return found
+
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+def track_latest_rental_state(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+) -> StreamingQuery:
+    """Keep a table of each rental's latest version, upserted by ``rental_id``.
+
+    Rentals are dealt over ``buckets``. A micro-batch reads the buckets that its
+    rentals fall in, merges them and writes them anew; a marker then makes them
+    current. No state is held in memory. A batch that is replayed after a stop
+    writes a folder of its own, and one that was complete is left as it is.
+    """
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        number, run = f"{batch_id:012d}", uuid.uuid4().hex
+        if any(name.startswith(number) for name in list_names(spark, f"{table}/_merged")):
+            return
+        new = newest_versions(rows).withColumn("bucket", F.pmod(F.xxhash64("rental_id"), F.lit(buckets)).cast("int"))
+        touched = {r.bucket for r in new.select("bucket").distinct().collect()}
+        held = [path for bucket, path in current_buckets(spark, table).items() if bucket in touched]
+        schema = source_schema("rental")
+        both = union_all([new.select(*RENTAL_COLUMNS), *([spark.read.schema(schema).parquet(*held)] if held else [])])
+        merged = newest_versions(both).withColumn("bucket", F.pmod(F.xxhash64("rental_id"), F.lit(buckets)).cast("int"))
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{table}/run={run}")
+        touch(spark, f"{table}/_merged/{number}_{run}")
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     return _run(query) if available_now else query
 
 
-def latest_rental_state(spark: SparkSession, sink: str) -> DataFrame:
-    """The upserted table: one row per rental with its latest version.
-
-    Reading compacts the appended updates (a batch replayed after a failure
-    may repeat an update; ``max_by`` makes that harmless).
-    """
-    updates = spark.read.parquet(sink)
-    return updates.groupBy("rental_id").agg(
-        F.max_by(F.struct(*RENTAL_COLUMNS), F.col("last_update")).alias("v")
-    ).select("v.*")
+def latest_rental_state(spark: SparkSession, table: str) -> DataFrame:
+    """The upserted table: one row per rental with its latest version."""
+    paths = list(current_buckets(spark, table).values())
+    schema = source_schema("rental")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 # -- jobs ------------------------------------------------------------------------
@@ -136,8 +158,8 @@ def stream_rental_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_rental_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each rental's latest state, kept from the rental feed read as a stream."""
     root = scratch_folder(spark, "rental_state")
-    track_latest_rental_state(_feed(spark, source_dir), f"{root}/updates", f"{root}/checkpoint")
-    return latest_rental_state(spark, f"{root}/updates")
+    track_latest_rental_state(_feed(spark, source_dir), f"{root}/table", f"{root}/checkpoint")
+    return latest_rental_state(spark, f"{root}/table")
 
 
 def stream_daily_rental_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans import fact_jobs, history_jobs, report_jobs, source_jobs
+from starload.plans import fact_jobs, history_jobs, report_jobs, source_jobs, warehouse_jobs
 from starload.plans.specs import ACTOR, CUSTOMER
 from starload.plans.warehouse import LoadError, Warehouse
 from starload.operators.facts import hot_keys
@@ -116,3 +116,31 @@ def test_a_folder_read_in_two_batches_counts_every_return_day(spark, scratch):
 def test_revenue_counts_every_payment(spark, small):
     by_genre = report_jobs.revenue_by_store_and_genre(spark, small)
     assert by_genre.agg(F.sum("payments")).first()[0] >= spark.read.parquet(f"{small}/src_payment.parquet").where("payment_date between '2022-01-01' and '2022-01-07 23:59:59'").distinct().count()
+
+
+def test_latest_state_is_merged_over_batches(spark, scratch):
+    table = f"{scratch}/src_rental.parquet"
+    for rows in ([(1, 1, 2, 2), (2, 1, None, 1)], [(1, 1, None, 1), (2, 1, 3, 3), (3, 3, None, 3)]):
+        feed(spark, rows).write.mode("append").parquet(table)
+        rental_feed.track_latest_rental_state(rental_feed.rental_stream(spark, table), f"{scratch}/state", f"{scratch}/log", buckets=2)
+    got = {r.rental_id: r.last_update.day for r in rental_feed.latest_rental_state(spark, f"{scratch}/state").collect()}
+    assert got == {1: 2, 2: 3, 3: 3}
+
+
+def test_database_extracts_hold_every_distinct_row(spark, small):
+    rows = warehouse_jobs.land_database_extracts(spark, small, D1, D2).collect()
+    assert len(rows) == 2 * 15
+    landed = {(r.ds, r.table_name): r.landed_rows for r in rows}
+    for table in ("language", "customer"):
+        source = spark.read.parquet(f"{small}/src_{table}.parquet").where(F.col("snapshot_date") == F.lit(D2))
+        assert landed[(D2, table)] == source.distinct().count()
+
+
+def test_payment_fact_keeps_every_payment(spark, small):
+    facts = report_jobs.fact_payment_loads(spark, small)
+    source = spark.read.parquet(f"{small}/src_payment.parquet").where("payment_date >= '2022-01-01' and payment_date < '2022-01-08'").distinct()
+    total = [F.count("*"), F.count_distinct("payment_id"), F.sum("amount")]
+    got = facts.agg(*total[:2], total[2]).first()
+    assert tuple(got) == tuple(source.agg(*total).first())
+    assert facts.where("film_id is not null and film_key is null").count() < 0.05 * got[0]
+    assert facts.where("customer_key is not null").count() > 0.9 * got[0]
