@@ -71,7 +71,7 @@ def hot_keys(rows: DataFrame, on: list[str], share: float = 0.01, day: str | Non
     if day is None:
         total = rows.select(F.count(F.lit(1))).scalar()
         return counts.where(F.col("_n") >= total * F.lit(share)).select(*on)
-    totals = rows.groupBy(day).agg(F.count(F.lit(1)).alias("_all"))
+    totals = counts.groupBy(day).agg(F.sum("_n").alias("_all"))
     return counts.join(totals, day).where(F.col("_n") >= F.col("_all") * F.lit(share)).select(*on)
 
 
@@ -142,8 +142,12 @@ def missing_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("missing_keys", F.filter(names, lambda x: x.isNotNull()))
 
 
-def keyed_facts(rentals: DataFrame, inventory: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows of every load day in ``rentals``, with ``missing_keys`` telling rejects apart."""
-    rows = lookup_keys(rental_inventory(rentals, inventory), keys, rentals)
+def keyed_facts(rentals: DataFrame, inventory: DataFrame, keys: dict[str, DataFrame], source: DataFrame | None = None) -> DataFrame:
+    """Fact rows of every load day in ``rentals``, with ``missing_keys`` telling rejects apart.
+
+    ``source`` is the same rows before repeated copies were removed; hot keys are
+    counted there, because that takes a scan of two columns only.
+    """
+    rows = lookup_keys(rental_inventory(rentals, inventory), keys, rentals if source is None else source)
     rows = count_measures(temporal_keys(rows))
     return missing_keys(rows).select(*FACT_COLUMNS, "missing_keys")

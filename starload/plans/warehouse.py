@@ -331,14 +331,14 @@ class Warehouse:
                 progress(FILM_ACTOR.table)
 
         def load_fact() -> None:
-            rentals = inputs.rental_slice(ds).distinct().withColumn("load_date", F.lit(ds))
+            landed = inputs.rental_slice(ds).withColumn("load_date", F.lit(ds))
             lookups = {
                 "customer_key": keys("dim_customer", "customer_id", "customer_key", "load_date"),
                 "staff_key": keys("dim_staff", "staff_id", "staff_key", "load_date"),
                 "film_key": keys("dim_film", "film_id", "film_key", "load_date"),
                 "store_key": keys("dim_store", "store_id", "store_key", "load_date"),
             }
-            facts = keyed_facts(rentals, get("inventory"), lookups)
+            facts = keyed_facts(landed.distinct(), get("inventory"), lookups, landed)
             status = F.when(F.size("missing_keys") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
             facts.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(
                 self._fact_path(ds, run)

@@ -76,13 +76,16 @@ class SourceFolder:
 
     def rental_slices(self, start: dt.date, end: dt.date) -> DataFrame:
         """Distinct rental rows of every day in ``[start, end]`` with their ``load_date``."""
+        return self.raw_rental_slices(start, end).distinct()
+
+    def raw_rental_slices(self, start: dt.date, end: dt.date) -> DataFrame:
+        """The same rows with repeated copies."""
         lo, _ = day_bounds(start)
         _, hi = day_bounds(end)
         col = F.col(DELTA_TABLES["rental"])
         return (
             self.table("rental")
             .where((col >= F.lit(lo)) & (col < F.lit(hi)))
-            .distinct()
             .withColumn("load_date", utc_date(col))
         )
 
