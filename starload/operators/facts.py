@@ -151,3 +151,24 @@ def keyed_facts(rentals: DataFrame, inventory: DataFrame, keys: dict[str, DataFr
     rows = lookup_keys(rental_inventory(rentals, inventory), keys, rentals if source is None else source)
     rows = count_measures(temporal_keys(rows))
     return missing_keys(rows).select(*FACT_COLUMNS, "missing_keys")
+
+
+def compare_facts(rebuilt: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row per ``rental_id`` and ``last_update`` of two facts, with ``status``.
+
+    ``same`` if all fact columns agree, else ``differs``; ``rebuilt_only`` or
+    ``loaded_only`` if one side lacks the row. Columns are the rebuilt row's
+    where there is one. Both sides meet in one shuffle, and NULL ids match each other.
+    """
+    fact = F.struct(*FACT_COLUMNS)
+    sides = rebuilt.select("rental_id", "last_update", fact.alias("rebuilt"), F.lit(None).alias("loaded")).unionByName(
+        loaded.select("rental_id", "last_update", F.lit(None).alias("rebuilt"), fact.alias("loaded"))
+    )
+    both = sides.groupBy("rental_id", "last_update").agg(F.max("rebuilt").alias("rebuilt"), F.max("loaded").alias("loaded"))
+    status = (
+        F.when(F.col("loaded").isNull(), "rebuilt_only")
+        .when(F.col("rebuilt").isNull(), "loaded_only")
+        .when(F.col("rebuilt") == F.col("loaded"), "same")
+        .otherwise("differs")
+    )
+    return both.select(F.coalesce("rebuilt", "loaded").alias("row"), status.alias("status")).select("row.*", "status")

@@ -18,9 +18,9 @@ from starload.operators import facts as fx
 from starload.operators.generators import dim_date
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.history_jobs import FILM_HISTORY_SQL, FIRST_DAY, LAST_DAY, STORE_HISTORY_SQL
-from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STORE
-from starload.plans.warehouse import Warehouse, union_all
-from starload.sources.schemas import GENRE_FLAGS, GENRES
+from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STAFF, STORE
+from starload.plans.warehouse import Warehouse, days_between, union_all
+from starload.sources.schemas import GENRE_FLAGS, GENRES, star_schema
 from starload.sources.snapshots import SourceFolder, extract_delta
 from starload.sources.storage import scratch_folder
 
@@ -86,6 +86,42 @@ def fact_rental_loads(spark: SparkSession, source_dir: str, start: dt.date = FIR
     return wh.facts()
 
 
+def rebuild_facts(star: SnapshotStar, end: dt.date, folder: str) -> DataFrame:
+    """Write the fact of every load day up to ``end`` in one pass and return it.
+
+    Rows without all four keys go to ``status=rejected`` of the folder, with the names of the missing keys.
+    """
+    keyed = star.keyed_facts(end)
+    status = F.when(F.size("missing_keys") == 0, "loaded").otherwise("rejected")
+    keyed.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(folder)
+    written = star.spark.read.schema(star_schema("fact_rental").add("status", "string")).parquet(folder)
+    return written.where("status = 'loaded'").drop("status")
+
+
+def fact_rental_history_rebuild(spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Rebuild the rental fact from archived snapshots and compare it with the fact loaded day by day.
+
+    Each row tells the store and film rented, the first day of each version that
+    its keys name, and whether both facts hold it alike.
+    """
+    days_between(start, end)
+    root = scratch_folder(spark, "fact_rebuild")
+    loaded = Warehouse(spark, f"{root}/star")
+    loaded.backfill(SourceFolder(spark, source_dir), start, end)
+    star = SnapshotStar(spark, source_dir, start)
+    out = fx.compare_facts(rebuild_facts(star, end, f"{root}/rebuilt"), loaded.facts())
+    for spec, ids in ((STORE, ["store_id"]), (FILM, ["film_id"]), (STAFF, [])):
+        name = spec.table.removeprefix("dim_")
+        versions = loaded.history(spec).select(spec.key_column, *ids, F.col("valid_from").alias(f"{name}_from"))
+        out = out.join(versions, spec.key_column, "left")
+    customers = loaded.history(CUSTOMER).select("customer_key", F.col("valid_from").alias("customer_from"))
+    out = fx.salted_lookup(out, customers, ["customer_key"])
+    return out.select(
+        "rental_id", "last_update", "load_date", "store_id", "film_id", "store_from", "customer_from", "film_from",
+        "staff_from", "rental_count", "return_count", "status",
+    )
+
+
 def append_fact_partition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load 2022-01-02, then 2022-01-03 twice: the stored fact holds each day's rows once."""
     wh = Warehouse(spark, scratch_folder(spark, "fact_partition"))

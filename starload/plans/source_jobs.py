@@ -7,6 +7,7 @@ Each job takes ``(spark, source_dir)`` plus keyword parameters; see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 from starload.functions.hashing import content_key, row_hash
 from starload.functions.temporal import utc_date
 from starload.operators import shape
-from starload.operators.quality import dangling_rows, key_profile, null_counts
+from starload.operators.quality import CheckFailed, dangling_rows, key_profile, null_counts
 from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
 from starload.plans.warehouse import days_between, union_all
 from starload.sources.schemas import GENRE_FLAGS, source_schema
 from starload.sources.snapshots import SourceFolder, extract_delta, extract_full
+from starload.sources.storage import scratch_folder
+from starload.sources.tables import replace_table
+
+log = logging.getLogger("starload")
 
 
 def extract_full_snapshot(spark: SparkSession, source_dir: str, ds: dt.date = dt.date(2022, 1, 4)) -> DataFrame:
@@ -122,8 +127,15 @@ REQUIRED_ADDRESS_COLUMNS = ("address_id", "address", "district", "city_id", "pho
 
 
 def check_required_columns(spark: SparkSession, source_dir: str, required: Sequence[str] = REQUIRED_ADDRESS_COLUMNS) -> DataFrame:
-    """Distinct address rows with a NULL in each required column ('' is not NULL)."""
+    """Distinct address rows with a NULL in each required column ('' is not NULL).
+
+    The rows are also stored, by a write that is refused if any count is above zero.
+    """
     rows = SourceFolder(spark, source_dir).table("address").distinct()
+    try:
+        replace_table(rows, scratch_folder(spark, "address"), required)
+    except CheckFailed as refused:
+        log.warning("addresses are not stored: %s", refused)
     return null_counts(rows, required)
 
 

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.operators.history import FLAG
+from starload.plans.closed_form import SnapshotStar
 from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
 from starload.plans.specs import VERSIONED_TABLES
-from starload.plans.warehouse import Warehouse, days_between, union_all
+from starload.plans.warehouse import STAR_TABLES, Warehouse, days_between, union_all
 from starload.sources.landing import LandingFolder, read_landing, read_landing_text, write_landing
-from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, source_schema, star_schema
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, required_columns, source_schema, star_schema
 from starload.sources.snapshots import DayInputs, JdbcSource, SourceFolder, extract_full
 from starload.sources.storage import scratch_folder
-from starload.sources.tables import create_tables, read_table, replace_table
+from starload.sources.tables import create_tables, load_created_table, read_created_table, read_table, replace_table
 
 DAY = dt.timedelta(days=1)
 
@@ -141,6 +142,37 @@ def create_star_tables(spark: SparkSession, source_dir: str, root: str | None =
     return spark.createDataFrame(created, "table_name string, columns int, created boolean")
 
 
+def load_created_star(spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY,
+                      root: str | None = None) -> DataFrame:
+    """Set up a star from nothing: create its tables, then load ``[start, end]`` into them at once.
+
+    A row with NULL in a required column is quarantined with the names of those
+    columns. Returns stored and quarantined rows per table and day
+    (``valid_from``, or the fact's ``load_date``), days without rows included.
+    """
+    days = days_between(start, end)
+    root = root or scratch_folder(spark, "created_star")
+    schemas = {table: star_schema(table) for table in STAR_TABLES}
+    create_tables(spark, root, schemas)
+    star = SnapshotStar(spark, source_dir, start)
+    star.store_version_days(end, VERSIONED_TABLES)
+    rows = {spec.table: star.history(spec, end) for spec in VERSIONED_TABLES} | {"fact_rental": star.keyed_facts(end)}
+
+    def load(table: str) -> DataFrame:
+        load_created_table(rows[table], f"{root}/{table}", schemas[table], required_columns(table))
+        day = "load_date" if table == "fact_rental" else "valid_from"
+        loaded = read_created_table(spark, f"{root}/{table}", schemas[table])
+        return loaded.select(F.lit(table).alias("table_name"), F.col(day).alias("load_day"), "quarantined")
+
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        loaded = union_all(list(pool.map(load, STAR_TABLES)))
+    counts = loaded.groupBy("table_name", "load_day").agg(
+        F.count_if(~F.col("quarantined")).alias("stored_rows"), F.count_if("quarantined").alias("quarantined_rows")
+    )
+    grid = spark.createDataFrame([(t, d) for t in STAR_TABLES for d in days], "table_name string, load_day date")
+    return grid.join(counts, ["table_name", "load_day"], "left").fillna(0, ["stored_rows", "quarantined_rows"])
+
+
 # -- loads -----------------------------------------------------------------------
 
 

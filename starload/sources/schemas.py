@@ -145,6 +145,21 @@ STAR_DDL = {
     ),
 }
 
+# Star columns that may be NULL; all others are required.
+OPTIONAL_COLUMNS = {
+    "dim_customer": ("email", "address2", "postal_code"),
+    "dim_film": (
+        "description", "release_year", "original_language_id", "film_length", "rating", "special_features", *GENRE_FLAGS,
+    ),
+    "dim_store": ("address2",),
+    "fact_rental": ("return_date_key", "return_time_key"),
+}
+
 
 def star_schema(table: str) -> StructType:
     return StructType.fromDDL(STAR_DDL[table])
+
+
+def required_columns(table: str) -> list[str]:
+    """Columns of a star table in which no stored row may hold NULL."""
+    return [c for c in star_schema(table).fieldNames() if c not in OPTIONAL_COLUMNS.get(table, ())]

@@ -1,12 +1,12 @@
 """Maintaining a dimension history as daily snapshots arrive as streams.
 
 The snapshot tables a dimension reads arrive as one stream of envelopes
-(``table``, ``snapshot_date``, the row as JSON). Each micro-batch appends the
+(``table``, ``snapshot_date`` and the row in a column named for its table). Each micro-batch appends the
 rows to a staging table per source table, partitioned by day, then loads, in
 date order, every day whose snapshots of all tables have arrived and that is
 not loaded yet, stopping at the first incomplete day. Loaded days are kept in
 the warehouse's load log, so a restarted stream continues at the next
-unprocessed day.
+unprocessed day. New rows for a day already loaded are an error, not dropped.
 """
 
 from __future__ import annotations
@@ -18,16 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans.specs import CUSTOMER, DIMENSION_SOURCES, DimensionSpec
-from starload.plans.warehouse import Warehouse
+from starload.plans.warehouse import LoadError, Warehouse
 from starload.sources.schemas import source_schema
 from starload.sources.storage import is_folder, list_names, scratch_folder
 
 
-TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # keeps microseconds
-
-
 def snapshot_envelopes(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> DataFrame:
-    """The snapshot tables as one stream of ``(table, snapshot_date, row)`` envelopes."""
+    """The snapshot tables as one stream of ``table``, ``snapshot_date`` and one typed column for each table's rows."""
     out = None
     for t in tables:
         schema = source_schema(t, with_snapshot_date=True)
@@ -37,9 +34,9 @@ def snapshot_envelopes(spark: SparkSession, source_dir: str, tables: Sequence[st
         env = s.select(
             F.lit(t).alias("table"),
             "snapshot_date",
-            F.to_json(F.struct(*[c for c in schema.fieldNames() if c != "snapshot_date"]), TIMES).alias("row"),
+            F.struct(*[c for c in schema.fieldNames() if c != "snapshot_date"]).alias(t),
         )
-        out = env if out is None else out.unionByName(env)
+        out = env if out is None else out.unionByName(env, allowMissingColumns=True)
     return out
 
 
@@ -50,9 +47,11 @@ class StagedSnapshots:
         self.spark = spark
         self.root = root
 
+    def all_days(self, table: str) -> DataFrame:
+        return self.spark.read.schema(source_schema(table, with_snapshot_date=True)).parquet(f"{self.root}/{table}")
+
     def snapshot(self, table: str, ds: dt.date) -> DataFrame:
-        schema = source_schema(table, with_snapshot_date=True)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}").where(F.col("snapshot_date") == F.lit(ds))
+        return self.all_days(table).where(F.col("snapshot_date") == F.lit(ds))
 
     def rental_slice(self, ds: dt.date) -> DataFrame:
         raise NotImplementedError("snapshot streams carry no rental feed")
@@ -62,12 +61,29 @@ class StagedSnapshots:
         return {dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("snapshot_date=")}
 
 
+def rows_of(batch: DataFrame, table: str) -> DataFrame:
+    """One table's rows of a micro-batch, with ``snapshot_date``."""
+    return batch.where(F.col("table") == table).select(f"{table}.*", "snapshot_date")
+
+
+def refuse_late_rows(batch: DataFrame, staged: StagedSnapshots, tables: Sequence[str], last: dt.date) -> None:
+    """Raise if a batch brings rows for days up to ``last`` that those days were loaded without.
+
+    Rows staged before are let through: a batch that is repeated after a stop brings them again.
+    """
+    for t in tables:
+        late = rows_of(batch, t).where(F.col("snapshot_date") <= F.lit(last))
+        if late.isEmpty():
+            continue
+        known = staged.all_days(t).where(F.col("snapshot_date") <= F.lit(last))
+        if not late.subtract(known).isEmpty():
+            raise LoadError(f"{t}: new rows for days up to {last}, which are loaded; roll those days back first")
+
+
 def stage_batch(batch: DataFrame, staging: str, tables: Sequence[str]) -> None:
     """Append each table's rows of one micro-batch to its staging table."""
     for t in tables:
-        schema = source_schema(t)
-        rows = batch.where(F.col("table") == t).select(F.from_json("row", schema, TIMES).alias("r"), "snapshot_date")
-        rows.select("r.*", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(f"{staging}/{t}")
+        rows_of(batch, t).write.mode("append").partitionBy("snapshot_date").parquet(f"{staging}/{t}")
 
 
 def load_complete_days(warehouse: Warehouse, staged: StagedSnapshots, tables: Sequence[str]) -> list[dt.date]:
@@ -95,6 +111,9 @@ def maintain_history(
     warehouse = Warehouse(spark, f"{root}/star", dimensions=[spec], bridge=False, fact=False)
 
     def batch(df: DataFrame, _batch_id: int) -> None:
+        loaded = warehouse.loaded_days()
+        if loaded:
+            refuse_late_rows(df, staged, tables, loaded[-1])
         stage_batch(df, staged.root, tables)
         load_complete_days(warehouse, staged, tables)
 

@@ -13,6 +13,7 @@ from starload.plans.warehouse import LoadError, Warehouse
 from starload.operators.facts import hot_keys
 from starload.sources.schemas import source_schema
 from starload.streaming import rental_feed
+from starload.streaming.snapshot_feed import maintain_history
 from tests.helpers import MemoryInputs, actor_days
 
 D1, D2, D3 = (dt.date(2022, 1, d) for d in (1, 2, 3))
@@ -144,3 +145,14 @@ def test_payment_fact_keeps_every_payment(spark, small):
     assert tuple(got) == tuple(source.agg(*total).first())
     assert facts.where("film_id is not null and film_key is null").count() < 0.05 * got[0]
     assert facts.where("customer_key is not null").count() > 0.9 * got[0]
+
+
+def test_snapshot_rows_that_come_after_their_day_is_loaded_are_an_error(spark, scratch):
+    table = f"{scratch}/src_actor.parquet"
+    actor_days(spark, {D1: [(1, "A", "X")]}).write.parquet(table)
+    assert maintain_history(spark, scratch, f"{scratch}/out", ACTOR).history(ACTOR).count() == 1
+    actor_days(spark, {D2: [(1, "B", "X")]}).write.mode("append").parquet(table)
+    assert maintain_history(spark, scratch, f"{scratch}/out", ACTOR).history(ACTOR).count() == 2
+    actor_days(spark, {D1: [(2, "N", "Y")]}).write.mode("append").parquet(table)
+    with pytest.raises(Exception, match="which are loaded"):
+        maintain_history(spark, scratch, f"{scratch}/out", ACTOR)
