@@ -6,7 +6,7 @@ folder of source tables. All but the last return documents with the columns they
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.exact_duplicates import exact_duplicates
@@ -33,15 +33,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+def text_digest(docs: DataFrame) -> Column:
+    """SHA-256 of each text; NULL counts as empty."""
+    return F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+
+
+def select_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The documents that ``listed`` names by ``doc_id`` and ``text_sha256`` (``left_semi``), or all others (``left_anti``).
+
+    Other texts with the same id aren't meant.
+    """
+    names = listed.select(F.col("doc_id").alias("listed_id"), F.col("text_sha256").alias("listed_text"))
+    return docs.join(names, docs["doc_id"].eqNullSafe(names["listed_id"]) & (text_digest(docs) == names["listed_text"]), how)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts: that with the largest id."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts: that with the largest id, once if its row is repeated."""
+    found = exact_duplicates(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept").checkpoint()
+    repeated = found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count")
+    gone = found.where("not kept").drop("kept").unionByName(repeated)
+    once = select_listed(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return select_listed(docs, gone, "left_anti").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    groups = near_duplicate_components(docs, words=4, distance=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    texts = docs.select("doc_id", "text", text_digest(docs).alias("text_sha256"))
+    groups = near_duplicate_components(texts, words=4, distance=4, keep=("text_sha256",))
+    return select_listed(docs, groups.where("not (doc_id <=> component_id)"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

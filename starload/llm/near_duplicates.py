@@ -20,8 +20,8 @@ BUCKET_ROWS = 20_000  # fingerprints of a bucket that one task compares at once;
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def shingle_fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id`` and ``bits``, the 64-bit SimHash of each whole text.
+def shingle_fingerprints(docs: DataFrame, words: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``bits``, the 64-bit SimHash of each whole text.
 
     Text is lower-cased (A to Z) and split at ASCII white space. Each run of
     ``words`` words, repeats included, is hashed with XXH64 (seed 42); a bit is
@@ -44,9 +44,10 @@ def shingle_fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
             last = np.minimum(at + words, np.repeat(first[1:], runs)) - 1
             hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts[at].tolist(), ends[last].tolist())], np.uint64)
             bits = 2 * bit_sums(hashes, groups) > runs[:, None]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(packed_bits(bits))], ["doc_id", "bits"])
+            yield pa.record_batch([*(batch.column(c) for c in own), pa.array(packed_bits(bits))], [*own, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(fingerprints, "doc_id long, bits long")
+    own = ("doc_id", *keep)
+    return docs.select(*own, "text").mapInArrow(fingerprints, docs.select(*own, F.lit(0).cast("long").alias("bits")).schema)
 
 
 def correlated_parts(sample: np.ndarray, count: int) -> list[list[int]]:
@@ -188,19 +189,21 @@ def fingerprint_links(nodes: DataFrame, distance: int = 4, bucket_rows: int = BU
     return groups.select("members").mapInArrow(_links(distance), "a long, b long")
 
 
-def near_duplicate_components(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
+def near_duplicate_components(docs: DataFrame, words: int = 4, distance: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and the columns to ``keep`` of every document.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest id reachable over links, the document's own
     included. Equal fingerprints are merged before the search, so any number of
-    copies counts once. An empty table gives no rows. Documents without an id
-    take part through others' ids only: their component is NULL if no document
-    with the same fingerprint has one. Other columns are ignored.
+    copies counts once. An empty table gives no rows. Different texts with the
+    same id are different documents. Those without an id take part like any
+    other; a component is NULL if none of its documents has one. Other columns are left out.
     """
-    prints = shingle_fingerprints(docs, words).checkpoint()
-    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("vertex")).checkpoint()
-    links = fingerprint_links(nodes.where("vertex is not null"), distance)
-    roots = connected_components(links)
-    named = nodes.join(roots, "vertex", "left").select("bits", F.coalesce("component", "vertex").alias("component_id"))
-    return prints.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    prints = shingle_fingerprints(docs, words, keep).checkpoint()
+    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).withColumn("vertex", F.col("bits")).checkpoint()
+    roots = connected_components(fingerprint_links(nodes, distance))
+    smallest = roots.join(nodes, "vertex").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    linked = roots.join(smallest, "component").select("vertex", "smallest", F.lit(True).alias("linked"))
+    own = F.when(F.col("linked"), F.col("smallest")).otherwise(F.col("first_id"))
+    named = nodes.join(linked, "vertex", "left").select("bits", own.alias("component_id"))
+    return prints.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", *keep)

@@ -33,3 +33,16 @@ def test_stages(spark, small):
     packed = corpus_pipeline.pack(spark, docs, small)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(apart)
     assert packed.groupBy("doc_id").agg((F.sum("length") == F.max("doc_tokens")).alias("whole")).where("not whole").count() == 0
+
+
+def test_copies_go_without_other_documents_of_their_id(spark):
+    words = " ".join(f"word{k}" for k in range(400))  # made up, like all texts here
+    rows = [(1, "copy"), (2, "copy"), (1, "own text"), (3, "twice"), (3, "twice"), (None, "copy"), (4, None), (5, "")]
+    near = [(6, words), (7, words + " end"), (7, "another text that only shares the id")]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows + near)], "doc_id long, text string, again_id int").checkpoint()
+    single = corpus_pipeline.drop_exact_copies(spark, docs, "").checkpoint()
+    assert single.columns == docs.columns
+    want = [(1, "own text"), (2, "copy"), (3, "twice"), (5, ""), *near]
+    assert sorted((r.doc_id, r.text) for r in single.collect()) == sorted(want)
+    apart = corpus_pipeline.drop_near_copies(spark, single, "").collect()
+    assert sorted((r.doc_id, r.text) for r in apart) == sorted(set(want) - {near[1]})
