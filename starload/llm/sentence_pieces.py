@@ -157,12 +157,11 @@ def piece_tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
-def encode_documents(docs: DataFrame, model: str | None = None, check_every: int = 100) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Token ids of every whole text: ``doc_id``, ``ids``, ``n_tokens``, ``round_trip`` and ``parity``.
 
     ``round_trip`` says whether the ids decode to the text again, ``parity``
-    whether the SentencePiece library gives the same ids; the latter is checked
-    for ids divisible by ``check_every`` and NULL for the others. NULL and empty texts
+    whether the SentencePiece library gives the same ids. NULL and empty texts
     have no ids. ``model`` is the path of a SentencePiece model, by default the
     one in the folder that TOKENIZER_DIR names.
     """
@@ -171,13 +170,11 @@ def encode_documents(docs: DataFrame, model: str | None = None, check_every: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(path)
         for batch in text_slices(batches):
-            texts, keys = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()
+            texts = batch.column("text").to_pylist()
             ids, offsets = tokenizer.encode(texts)
             same = [a == b for a, b in zip(tokenizer.decode(ids, offsets), texts)]
-            checked = [k for k, key in enumerate(keys) if key is not None and key % check_every == 0]
-            parity: list[bool | None] = [None] * len(texts)
-            for k, want in zip(checked, tokenizer.reference.encode([texts[k] for k in checked], num_threads=2)):
-                parity[k] = ids[offsets[k] : offsets[k + 1]].tolist() == want
+            wanted = tokenizer.reference.encode(texts, num_threads=2)
+            parity = [ids[a:b].tolist() == want for a, b, want in zip(offsets, offsets[1:], wanted)]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
             columns = [batch.column("doc_id"), lists, pa.array(np.diff(offsets)), pa.array(same, pa.bool_()), pa.array(parity, pa.bool_())]
             yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "round_trip", "parity"])

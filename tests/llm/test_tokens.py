@@ -72,7 +72,7 @@ def test_cuts_cost_as_little_as_any():
 
 def test_piece_ids_equal_sentencepiece_and_decode(spark):
     reference = sentencepiece.SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
-    encoded = encode_documents(documents(spark), check_every=1)
+    encoded = encode_documents(documents(spark))
     rows = {r.doc_id: r for r in encoded.collect()}
     for i, text in enumerate(TEXTS):
         assert rows[i].ids == reference.encode(text or ""), text
@@ -80,6 +80,7 @@ def test_piece_ids_equal_sentencepiece_and_decode(spark):
     back = {r.doc_id: r.text for r in decode_documents(encoded).collect()}
     assert all(back[i] == (t or "") for i, t in enumerate(TEXTS) if "▁" not in (t or ""))
     assert encode_documents(documents(spark).where("false")).collect() == []
+    assert [r.parity for r in encode_documents(documents(spark).selectExpr("cast(null as long) as doc_id", "text")).collect()] == [True] * len(TEXTS)
 
 
 def test_rebuilt_tokenizer_encodes_by_itself():
