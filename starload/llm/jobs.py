@@ -12,7 +12,7 @@ from starload.llm.near_duplicates import near_duplicate_components
 from starload.llm.packing import pack_documents
 from starload.llm.quality import learn_quality, score_quality
 from starload.llm.sentence_pieces import encode_documents
-from starload.llm.url_reputation import judge_urls, junk_pages
+from starload.llm.url_reputation import judge_urls, page_outcomes
 from starload.sources.storage import scratch_folder
 
 GOOD_QUALITY = 0.7  # score from which a document is taken to be of good quality
@@ -36,9 +36,9 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every page's url is allowed: by rule, else by its host's share of junk pages."""
+    """Whether every page's url is allowed: by rule, else by its host's share of pages that show bad documents."""
     pages = _table(spark, folder, "pages")
-    return judge_urls(pages, junk_pages(pages), URL_RULES)
+    return judge_urls(pages, page_outcomes(pages, _table(spark, folder, "labels")), URL_RULES)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,8 +103,27 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
 def junk_pages(pages: DataFrame, most: float = 0.2) -> DataFrame:
     """Label each page (``url``, ``html``) by its text: ``host``, ``bad``.
 
-    A page is bad if over ``most`` of its words end in runs of symbols, as in ``word$$$``.
+    A page is bad if over ``most`` of its words end in runs of symbols, as in
+    ``word$$$``, are set off by `` | `` or come again at once.
     """
+    return pages.select(url_host(F.col("url")).alias("host"), _is_junk(most).alias("bad"))
+
+
+def _is_junk(most: float) -> Column:
     html = F.coalesce("html", F.lit(""))
-    marked = F.regexp_count(html, F.lit(r"\p{L}[.,]?(?:[*%&#!]{2,}|\${2,})"))
-    return pages.select(url_host(F.col("url")).alias("host"), (marked > most * F.regexp_count(html, F.lit(r"\s+"))).alias("bad"))
+    marked = F.regexp_count(html, F.lit(r"\p{L}[.,]?(?:[*%&#!]{2,}|\${2,})| \| |(?<!\S)(\S++)\s(?=\1(?!\S))"))
+    return marked > most * F.regexp_count(html, F.lit(r"\s+"))
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame, most: float = 0.2) -> DataFrame:
+    """Label each page (``url``, ``html``) by the document it shows: ``host``, ``bad``.
+
+    The number at the end of a url's path is the document's ``doc_id``. A page is
+    bad if ``labels`` gives that document a ``quality`` of 0. Pages whose document
+    has no label are judged by their text, as in ``junk_pages``.
+    """
+    number = F.regexp_extract(url_path(F.col("url")), r"/0*(\d+)(?:\.html|/)?$", 1)
+    shown = F.when(number != "", number).otherwise(F.col("url"))  # urls without a number match nothing and stay spread out
+    rows = pages.select(url_host(F.col("url")).alias("host"), shown.alias("shown"), _is_junk(most).alias("junk"))
+    known = labels.groupBy(F.col("doc_id").cast("string").alias("shown")).agg((F.min("quality") == 0).alias("labelled_bad"))
+    return rows.join(known, "shown", "left").select("host", F.coalesce("labelled_bad", "junk").alias("bad"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starload.llm.url_reputation import host_reputation, judge_urls, junk_pages, registered_domain
+from starload.llm.url_reputation import host_reputation, judge_urls, junk_pages, page_outcomes, registered_domain
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -45,3 +45,17 @@ def test_domains_and_page_labels(spark):
     assert [r[0] for r in hosts.select(registered_domain(F.col("h"))).collect()] == ["b.co.uk", "b.com", "b", ""]
     pages = spark.createDataFrame([("http://a/", "<p>one$$$ two%%% three***"), ("http://a/", "<p>one two $5 !!</p>"), ("http://a/", None)], "url string, html string")
     assert [r.bad for r in junk_pages(pages).collect()] == [True, False, False]
+    lists = spark.createDataFrame([("http://a/", "<p>one | two | three | four</p>"), ("http://a/", "<p> one one one one two two two</p>")], "url string, html string")
+    assert [r.bad for r in junk_pages(lists).collect()] == [True, True]
+
+
+def test_outcomes_come_from_the_documents_that_pages_show(spark):
+    plain, junk = "<p>one two three</p>", "<p>one$$$ two%%% three***</p>"
+    urls = {"http://a/en/1?page=2": (plain, True), "http://a/en/01.html": (plain, True), "http://a/en/2/#top": (junk, False), "http://a/3": (junk, True), "http://a/4": (plain, False), "http://a/x": (junk, True), None: (plain, False)}
+    pages = spark.createDataFrame([(k, u, h) for k, (u, (h, _)) in enumerate(urls.items())], "page_id long, url string, html string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (4, None), (None, 0)], "doc_id long, quality int")
+    got = sorted((r.host, r.bad) for r in page_outcomes(pages, labels).collect())
+    assert got == sorted(("a" if u else "", bad) for u, (_, bad) in urls.items())
+    hosts = spark.createDataFrame([(k, f"http://{'bad' if k % 2 else 'good'}.org/en/{k}", plain) for k in range(80)], "page_id long, url string, html string")
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(80)], "doc_id long, quality int")
+    assert {(r.host, r.verdict) for r in judge_urls(hosts, page_outcomes(hosts, labels), {}).collect()} == {("bad.org", "block"), ("good.org", "allow")}
