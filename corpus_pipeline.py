@@ -21,9 +21,9 @@ LEAST_QUALITY = 0.5  # documents that are less likely to be of good quality go
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without letters or in no clear language go."""
+    """Documents in a language that can be told; those without letters, in no clear language or in one that no document is marked with go."""
     found = identify_languages(docs, learn_languages(docs), tuple(docs.columns))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN) & (F.col("fit") > 0)).select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

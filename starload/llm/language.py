@@ -91,21 +91,23 @@ def language_shares(pieces: np.ndarray, first: np.ndarray, allowed: np.ndarray,
 
 
 def mixtures(model: LanguageModel, texts: pa.Array, penalty: float = 4.0, most: int = 3, rounds: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: the chosen languages' proportions, the certainty of the main one, and whether it has letters.
+    """For each text: the chosen languages' proportions, the certainty of the main one, and how well they fit.
 
     Likelihoods are gathered over pieces of text. Languages are ranked by their
     proportion in a mixture of all; of the sets of the first 1, 2, ... ``most``
     the one with the highest log-likelihood less ``penalty`` for each language
     is chosen. The certainty is the mean posterior of the main language over the pieces.
+    The fit is the log-likelihood per n-gram above that of a background in which all
+    n-grams are equally likely; texts without a letter have -inf.
     """
     grams, offsets = letter_grams(texts)
     count, kinds = len(offsets) - 1, len(model.languages)
-    shares, certain = np.zeros((count, kinds)), np.zeros(count)
+    shares, certain, fits = np.zeros((count, kinds)), np.zeros(count), np.full(count, -np.inf)
     found = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
     size = np.diff(offsets)
     used = np.flatnonzero(found & (size > 0))
     if not len(used) or not kinds:
-        return shares, certain, found
+        return shares, certain, fits
     pieces = np.where(size > 0, -(-size // PIECE), 0)
     owner = np.repeat(np.arange(count), pieces)
     starts = offsets[owner] + PIECE * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
@@ -119,39 +121,43 @@ def mixtures(model: LanguageModel, texts: pa.Array, penalty: float = 4.0, most:
     every, _ = language_shares(likely, first, np.ones((len(used), kinds)), rounds)
     rank = np.argsort(np.argsort(-every, axis=1, kind="stable"), axis=1)
     best = np.full(len(used), -np.inf)
-    chosen = np.zeros((len(used), kinds))
+    chosen, reached = np.zeros((len(used), kinds)), np.zeros(len(used))
     for k in range(1, min(most, kinds) + 1):
         own, fit = language_shares(likely, first, (rank < k).astype(float), rounds if k > 1 else 1)
         better = fit - penalty * k > best
-        best[better], chosen[better] = (fit - penalty * k)[better], own[better]
+        best[better], chosen[better], reached[better] = (fit - penalty * k)[better], own[better], fit[better]
     shares[used] = chosen
     posterior = likely / likely.sum(1, keepdims=True)
     main = chosen.argmax(1)
     size = np.diff(np.append(first, len(owner)))
     certain[used] = np.add.reduceat(posterior[np.arange(len(owner)), np.repeat(main, size)], first) / size
-    return shares, certain, found
+    seen = np.concatenate(([0], np.cumsum(grams >= 0)))[offsets]
+    fits[used] = 2 * (np.add.reduceat(top[:, 0], first) + reached) / np.diff(seen)[used] + GRAM_BITS * np.log(2)
+    return shares, certain, fits
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``lang_pred``, ``score`` and ``languages`` (language to proportion) of every whole text, beside the columns to ``keep``.
+    """``lang_pred``, ``score``, ``languages`` (language to proportion) and ``fit`` of every whole text, beside the columns to ``keep``.
 
     ``lang_pred`` is the language with the largest proportion, ``score`` (0 to 1)
-    the certainty that the text's pieces are in it. NULL texts, texts without a
+    the certainty that the text's pieces are in it and in no other known language.
+    ``fit`` is above 0 if the known languages explain the text better than n-grams
+    at random would; texts in other languages are below. NULL texts, texts without a
     letter and, if the model knows no language, all texts are ``und`` with score 0.
     """
     kind = pa.map_(pa.string(), pa.float64())
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, nulls=True):
-            shares, certain, _ = mixtures(model, pc.fill_null(batch.column("text"), ""))
+            shares, certain, fits = mixtures(model, pc.fill_null(batch.column("text"), ""))
             known = shares.sum(1) > 0
             main = [model.languages[k] if ok else UNKNOWN for ok, k in zip(known, shares.argmax(1) if shares.size else known)]
             sets = [[(model.languages[k], float(row[k])) for k in np.flatnonzero(row > 0)] for row in shares]
-            new = [pa.array(main, pa.string()), pa.array(certain), pa.array(sets, kind)]
-            yield pa.record_batch([*(batch.column(c) for c in keep), *new], [*keep, "lang_pred", "score", "languages"])
+            new = [pa.array(main, pa.string()), pa.array(certain), pa.array(sets, kind), pa.array(fits)]
+            yield pa.record_batch([*(batch.column(c) for c in keep), *new], [*keep, "lang_pred", "score", "languages", "fit"])
 
     rows = docs.select(*dict.fromkeys((*keep, "text")))
-    new = {"lang_pred": F.lit(""), "score": F.lit(0.0), "languages": F.create_map(F.lit(""), F.lit(0.0))}
+    new = {"lang_pred": F.lit(""), "score": F.lit(0.0), "languages": F.create_map(F.lit(""), F.lit(0.0)), "fit": F.lit(0.0)}
     return rows.mapInArrow(identify, rows.select(*keep, *(c.alias(n) for n, c in new.items())).schema)
 
 

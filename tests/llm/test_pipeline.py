@@ -35,6 +35,20 @@ def test_stages(spark, small):
     assert packed.groupBy("doc_id").agg((F.sum("length") == F.max("doc_tokens")).alias("whole")).where("not whole").count() == 0
 
 
+def test_texts_in_other_languages_go(spark, small):
+    others = [  # texts chosen for the test, the last one made up
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "xkcd bqrt zzvk wpqf hgfd mnbv kljh trwq",
+    ]
+    known = ["The and of", "Und der die das", "All human beings are born free and equal in dignity and rights."]
+    extra = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(others + known)], "doc_id long, text string")
+    docs = spark.read.parquet(f"{small}/documents.parquet").unionByName(extra, allowMissingColumns=True)
+    kept = corpus_pipeline.keep_identified(spark, docs, small)
+    assert {r.text for r in kept.where("doc_id < 0").collect()} == set(known)
+
+
 def test_copies_go_without_other_documents_of_their_id(spark):
     words = " ".join(f"word{k}" for k in range(400))  # made up, like all texts here
     rows = [(1, "copy"), (2, "copy"), (1, "own text"), (3, "twice"), (3, "twice"), (None, "copy"), (4, None), (5, "")]
