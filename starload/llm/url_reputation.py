@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SECOND_LEVEL = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in")  # suffixes of two labels
+SUFFIX_LIST = Path(__file__).with_name("public_suffix_list.dat")  # as published at publicsuffix.org
 
 
 def url_host(url: Column) -> Column:
@@ -21,14 +24,33 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_suffix(host: Column) -> Column:
-    """The public suffix of a host: its last label, or two where these form a known suffix."""
-    return F.when(F.substring_index(host, ".", -2).isin(*SECOND_LEVEL), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+def suffix_rules(lines: Iterable[str]) -> list[tuple[str, int, bool]]:
+    """The rules of a public suffix list: the name that a host ends in, the labels of its suffix, and whether it is an exception.
+
+    Names beyond ASCII are listed in their encoded form (``xn--``) too.
+    """
+    rules = []
+    for rule in (line.split()[0] for line in lines if line.strip() and not line.startswith("//")):
+        name = rule.removeprefix("!").removeprefix("*.")
+        size = rule.count(".") + 1 - rule.startswith("!")
+        rules += [(form, size, rule[0] == "!") for form in {name, name.encode("idna").decode()}]
+    return rules
 
 
-def registered_domain(host: Column) -> Column:
-    """The suffix and the label before it."""
-    return F.when(F.substring_index(host, ".", -2).isin(*SECOND_LEVEL), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+def with_domains(hosts: DataFrame, suffixes: Iterable[str] | None = None) -> DataFrame:
+    """Add the public ``suffix`` of each distinct ``host`` and its registered ``domain``, the suffix and the label before it.
+
+    ``suffixes`` are the lines of a public suffix list (some 10,000), by default
+    the whole published one. The suffix of a host that no rule fits is its last label.
+    """
+    names, sizes, exceptions = zip(*suffix_rules(SUFFIX_LIST.read_text("utf-8").splitlines() if suffixes is None else suffixes))
+    rules = hosts.sparkSession.createDataFrame(pa.table({"ending": names, "labels": sizes, "exception": exceptions}))
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -k) for k in range(1, max(n.count(".") for n in names) + 2))))
+    fits = F.col("labels") <= F.size(F.split("host", r"\."))
+    found = hosts.withColumn("ending", F.explode(endings)).join(F.broadcast(rules), "ending", "left")
+    best = F.max(F.when(fits, F.struct("exception", "labels")))  # exceptions come first, then the longest suffix
+    found = found.groupBy(*hosts.columns).agg(F.coalesce(best["labels"], F.lit(1)).cast("int").alias("labels"))
+    return found.selectExpr(*hosts.columns, "substring_index(host, '.', -labels - 1) as domain", "substring_index(host, '.', -labels) as suffix")
 
 
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
@@ -59,16 +81,17 @@ def _strength(groups: DataFrame, prior: Column) -> float:
     return 1 / share - 1
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Iterable[str] | None = None) -> DataFrame:
     """Posterior mean and spread of the share of bad pages of each host: ``host``, ``n``, ``mean``, ``sd``.
 
     ``outcomes`` has a row per labelled page: ``host`` and ``bad`` (boolean).
     Each level is a beta-binomial whose prior is the posterior mean of the level
     above: host, registered domain, suffix, all pages. Hosts with few pages
     therefore lean on their domain. NULL hosts and outcomes are ignored.
+    ``suffixes`` are those of ``with_domains``.
     """
-    hosts = outcomes.where("host is not null and bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad")).checkpoint()
-    hosts = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))})
+    hosts = outcomes.where("host is not null and bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
+    hosts = with_domains(hosts, suffixes).checkpoint()
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
@@ -84,17 +107,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", "n", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("worth") + 1)).alias("sd"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], most_bad: float = 0.25, certainty: float = 1.64) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], most_bad: float = 0.25, certainty: float = 1.64, suffixes: Iterable[str] | None = None) -> DataFrame:
     """Allow or block every page's url: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share``.
 
     A rule decides where one fits. Else the page is blocked if, by the lower
     bound of the posterior (``certainty`` standard deviations below the mean),
     over ``most_bad`` of its host's pages are bad. Hosts without outcomes are
     allowed. NULL urls and those without ``://`` have an empty host and path.
+    ``suffixes`` are those of ``with_domains``.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    known = host_reputation(outcomes).select("host", F.col("mean").alias("bad_share"), (F.col("mean") - certainty * F.col("sd") > most_bad).alias("is_bad"))
+    known = host_reputation(outcomes, suffixes).select("host", F.col("mean").alias("bad_share"), (F.col("mean") - certainty * F.col("sd") > most_bad).alias("is_bad"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).join(known, "host", "left")
     own = F.when(F.coalesce("is_bad", F.lit(False)), "block").otherwise("allow")
     return rows.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "bad_share")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starload.llm.url_reputation import host_reputation, judge_urls, junk_pages, page_outcomes, registered_domain
+from starload.llm.url_reputation import host_reputation, judge_urls, junk_pages, page_outcomes, with_domains
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -41,8 +41,13 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
 
 
 def test_domains_and_page_labels(spark):
-    hosts = spark.createDataFrame([("a.b.co.uk",), ("a.b.com",), ("b",), ("",)], "h string")
-    assert [r[0] for r in hosts.select(registered_domain(F.col("h"))).collect()] == ["b.co.uk", "b.com", "b", ""]
+    domains = {
+        "a.b.co.uk": "b.co.uk", "a.b.com": "b.com", "b": "b", "": "", "a.b.gov.uk": "b.gov.uk", "a.b.com.cn": "b.com.cn", "a.b.co.kr": "b.co.kr", "com.mx": "com.mx",
+        "a.b.c.ck": "b.c.ck", "a.www.ck": "www.ck", "ck": "ck", "a.b.unlisted": "b.unlisted", "a.b.公司.cn": "b.公司.cn", "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn",
+    }
+    hosts = spark.createDataFrame([(h,) for h in domains], "host string")
+    assert {r.host: r.domain for r in with_domains(hosts).collect()} == domains
+    assert {r.host: r.suffix for r in with_domains(hosts, ["// made up", "b.com"]).collect()}["a.b.com"] == "b.com"
     pages = spark.createDataFrame([("http://a/", "<p>one$$$ two%%% three***"), ("http://a/", "<p>one two $5 !!</p>"), ("http://a/", None)], "url string, html string")
     assert [r.bad for r in junk_pages(pages).collect()] == [True, False, False]
     lists = spark.createDataFrame([("http://a/", "<p>one | two | three | four</p>"), ("http://a/", "<p> one one one one two two two</p>")], "url string, html string")
