@@ -45,9 +45,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words between white space, and the n + 1 offsets of the texts in them."""
-    solid = ~SPACES[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words between ``gaps``, white space by default, and the n + 1 offsets of the texts in them."""
+    solid = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], solid[:-1])) if len(data) else solid
@@ -76,6 +76,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(np.add.reduceat(terms, first))
 
 
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, read eight bytes at a time: faster than ``span_hashes`` for words."""
+    eights = np.lib.stride_tricks.sliding_window_view(np.concatenate((data, np.zeros(8, np.uint8))), 8)
+    out, at, left = np.zeros(len(starts), np.uint64), np.arange(len(starts)), ends - starts
+    while len(at):
+        size = np.minimum(left, 8)
+        part = eights[starts].view(np.uint64).reshape(-1) & _FIRST_BYTES[size]
+        out[at] = mixed(out[at] + size.astype(np.uint64) + part * _PRIME)
+        more = left > 8
+        at, starts, left = at[more], starts[more] + 8, left[more] - 8
+    return out
+
+
 def bit_sums(hashes: np.ndarray, first: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """For each group of 64-bit hashes, the summed weight of those with bit 0, 1, ... 63 set.
 
