@@ -10,7 +10,9 @@ from starload.llm.exact_duplicates import exact_duplicates
 from starload.llm.language import identify_languages, in_fold, learn_languages
 from starload.llm.near_duplicates import near_duplicate_components
 from starload.llm.packing import pack_documents
+from starload.llm.phrases import mine_phrases
 from starload.llm.quality import learn_quality, score_quality
+from starload.llm.quality_rules import judge_documents, learn_rules
 from starload.llm.sentence_pieces import encode_documents
 from starload.llm.url_reputation import judge_urls, page_outcomes
 from starload.sources.storage import scratch_folder
@@ -76,3 +78,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = scratch_folder(spark, "warc")
     warc.write_archives(_table(spark, folder, "pages"), archive)
     return warc.read_archives(spark, archive).drop("payload")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of each language: two to five words found at least 100 times."""
+    return mine_phrases(_table(spark, folder, "documents"), least=100, most=2000)
+
+
+def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether fixed limits and learned rules keep it."""
+    docs = _table(spark, folder, "documents")
+    return judge_documents(docs, learn_rules(docs, _table(spark, folder, "labels")))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -38,7 +39,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts of a column without NULLs, and the n + 1 offsets of the texts in them."""
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    kind = np.int64 if pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type) else np.int32
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
@@ -80,15 +81,21 @@ _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, read eight bytes at a time: faster than ``span_hashes`` for words."""
+    """A 64-bit hash of each span of bytes, read eight bytes at a time: faster than ``span_hashes`` for words.
+
+    What a span has beyond its first 512 bytes is hashed at once.
+    """
     eights = np.lib.stride_tricks.sliding_window_view(np.concatenate((data, np.zeros(8, np.uint8))), 8)
     out, at, left = np.zeros(len(starts), np.uint64), np.arange(len(starts)), ends - starts
-    while len(at):
+    for _ in range(64):
         size = np.minimum(left, 8)
         part = eights[starts].view(np.uint64).reshape(-1) & _FIRST_BYTES[size]
         out[at] = mixed(out[at] + size.astype(np.uint64) + part * _PRIME)
         more = left > 8
         at, starts, left = at[more], starts[more] + 8, left[more] - 8
+    if len(at):
+        rest = [xxhash.xxh64_intdigest(data[i : i + n]) for i, n in zip(starts.tolist(), left.tolist())]
+        out[at] = mixed(out[at] + np.array(rest, np.uint64))
     return out
 
 
