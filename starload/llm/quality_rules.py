@@ -69,14 +69,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
     words = word_hashes(data, starts, ends)
     size = max(0, len(words) - WINDOW + 1)
-    runs = salts[owner[:size]]
+    at = np.flatnonzero(owner[:size] == owner[WINDOW - 1 :])
+    runs = salts[owner[at]]
     for k in range(WINDOW):
-        runs = mixed(runs * _STEP + words[k : k + size])
+        runs = mixed(runs * _STEP + words[at + k])
     often, _ = repeats(runs)
-    often &= owner[:size] == owner[WINDOW - 1 :]
     covered = np.zeros(len(words), bool)
     for k in range(WINDOW):
-        covered[k : k + size] |= often
+        covered[at[often] + k] = True
 
     def counted(of: np.ndarray) -> np.ndarray:
         return np.bincount(of, minlength=len(texts))
