@@ -14,6 +14,7 @@ from starload.llm.text_arrays import SPACES, mixed, text_bytes, text_slices, wor
 
 LONGEST = 5  # words of a phrase
 FILTER_BITS = 26  # the filter of proposed phrases has two to this power bits: 8 MB
+KEY_BITS = 40  # of a phrase's hash, by which it is counted for the filter
 SAMPLE_SHARE = 0.1  # of the documents, on which phrases are proposed
 CAUTION = 0.5  # a phrase is proposed from this share of the count that it should have in the sample
 UNMARKED = "und"  # stands for a missing language
@@ -107,7 +108,8 @@ def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarr
     The border are phrases that aren't proposed, but all their parts are. It is
     counted as it occurs: each phrase whose first and whose last words but one are
     proposed. With ``before``, a filter whose border has been counted, only what
-    lies outside that is counted, and extensions of new phrases at once with them.
+    lies outside that is counted. Phrases are told apart by ``KEY_BITS`` of their hash; where two
+    share these, the filter may hold a phrase too many, never one too few.
     The driver gets as many bits as the filter has, however many phrases there are.
     """
     shared = docs.sparkSession.sparkContext.broadcast((proposed, before))
@@ -125,7 +127,6 @@ def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarr
                 inside = has(proposed, hashes[k])
                 if before is not None:
                     new &= ~(done[:-1] & done[1:])
-                    inside |= new
                     done = has(before, hashes[k])
                 held.append(hashes[k][new])
             size += sum(map(len, held[-LONGEST:]))
@@ -135,11 +136,11 @@ def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarr
         yield counted(held)
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]) >> np.uint64(64 - KEY_BITS), return_counts=True)
         return pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["phrase", "a"])
 
     often = docs.select("text", "lang").mapInArrow(count, "phrase long, a long").groupBy("phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-    slot = F.shiftrightunsigned("phrase", 64 - FILTER_BITS) + 1
+    slot = F.shiftright("phrase", KEY_BITS - FILTER_BITS) + 1
     parts = often.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     out = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for row in parts.toLocalIterator():
@@ -149,13 +150,17 @@ def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarr
 
 
 def closed(docs: DataFrame, least: int, proposed: np.ndarray) -> np.ndarray:
-    """``proposed`` and all phrases found ``least`` times.
+    """A filter of all phrases found ``least`` times.
 
-    A frequent phrase that was not proposed widens the border. One more pass counts
-    all of the wider border, because it follows new phrases up to their full length.
+    One pass counts those ``proposed`` and their border. A frequent phrase of the border
+    widens it: as long as there are new ones, a further pass counts what lies around them.
     """
-    wider = proposed | frequent(docs, least, proposed)
-    return wider if np.array_equal(wider, proposed) else wider | frequent(docs, least, wider, proposed)
+    found, before = frequent(docs, least, proposed), proposed
+    wider = proposed | found
+    while not np.array_equal(wider, before):
+        more = frequent(docs, least, wider, before)
+        found, before, wider = found | more, wider, wider | more
+    return found
 
 
 def count_phrases(docs: DataFrame, least: int, wanted: np.ndarray) -> DataFrame:
