@@ -102,13 +102,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
         yield short_texts(*batch.columns, 1 << 21)
 
 
-def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarray | None = None, follow: bool = False) -> np.ndarray:
     """A filter of the phrases that occur ``least`` times, among those ``proposed`` and their border.
 
     The border are phrases that aren't proposed, but all their parts are. It is
     counted as it occurs: each phrase whose first and whose last words but one are
     proposed. With ``before``, a filter whose border has been counted, only what
-    lies outside that is counted. Phrases are told apart by ``KEY_BITS`` of their hash; where two
+    lies outside that is counted. With ``follow``, new phrases of the border count as
+    proposed, so the longer ones around them are counted at once. Phrases are told apart by ``KEY_BITS`` of their hash; where two
     share these, the filter may hold a phrase too many, never one too few.
     The driver gets as many bits as the filter has, however many phrases there are.
     """
@@ -127,6 +128,7 @@ def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarr
                 inside = has(proposed, hashes[k])
                 if before is not None:
                     new &= ~(done[:-1] & done[1:])
+                    inside |= new & follow
                     done = has(before, hashes[k])
                 held.append(hashes[k][new])
             size += sum(map(len, held[-LONGEST:]))
@@ -146,20 +148,24 @@ def frequent(docs: DataFrame, least: int, proposed: np.ndarray, before: np.ndarr
     for row in parts.toLocalIterator():
         bits = np.frombuffer(row.bits, np.uint8)
         out[(row.part - 1) * len(bits) : row.part * len(bits)] = bits
+    shared.destroy()
     return out
 
 
-def closed(docs: DataFrame, least: int, proposed: np.ndarray) -> np.ndarray:
+def closed(docs: DataFrame, least: int, proposed: np.ndarray, follow: bool = False) -> np.ndarray:
     """A filter of all phrases found ``least`` times.
 
     One pass counts those ``proposed`` and their border. A frequent phrase of the border
     widens it: as long as there are new ones, a further pass counts what lies around them.
+    With ``follow`` one such pass counts all that can be frequent, but also more that isn't.
     """
     found, before = frequent(docs, least, proposed), proposed
     wider = proposed | found
     while not np.array_equal(wider, before):
-        more = frequent(docs, least, wider, before)
+        more = frequent(docs, least, wider, before, follow)
         found, before, wider = found | more, wider, wider | more
+        if follow:
+            break
     return found
 
 
@@ -243,7 +249,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, most: int = 2000, share: flo
     docs = docs.select(F.coalesce(docs["text"], F.lit("")).alias("text"), F.coalesce(docs["lang"], F.lit(UNMARKED)).alias("lang"))
     sample = docs.sample(share, seed=5).checkpoint()
     proposed = closed(sample, max(2, int(CAUTION * share * least)), np.zeros(1 << FILTER_BITS - 3, np.uint8))
-    found = count_phrases(docs, least, closed(docs, least, proposed)).checkpoint()
+    found = count_phrases(docs, least, closed(docs, least, proposed, follow=True)).checkpoint()
     totals = found.where("words = 0").select("lang", F.col("a").alias("n"))
     phrases = found.where("words > 0")
     scored = score_cuts(phrases, totals).join(without_parts(phrases.where("words > 1")).select("lang", "phrase"), ["lang", "phrase"], "left_semi")

@@ -67,6 +67,8 @@ def test_border_failures_are_made_good(spark):
     assert full.any() and np.array_equal(closed(docs, 20, full), full)
     half = full & np.uint8(0b01010101)
     assert np.array_equal(closed(docs, 20, half), full)
+    assert np.array_equal(closed(docs, 20, half, follow=True), full)
+    assert np.array_equal(closed(docs, 20, nothing, follow=True), full)
 
 
 def test_no_documents(spark):
