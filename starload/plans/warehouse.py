@@ -7,7 +7,7 @@ Layout under the warehouse root (plain Parquet, nothing is ever updated in place
 ``<table>/ds=<day>/run=<run>/part=current``   every open version after that load
 ``fact_rental/load_date=<day>/run=<run>/status=loaded|rejected``
 ``dim_date/run=<run>``, ``dim_time/run=<run>``
-``_loads/<seq>_<event>_<day>_<run>``     the load log: empty marker files
+``_loads/<number>``     the load log, see ``load_log``
 
 Every attempt at a day writes under a fresh ``run`` id and becomes visible
 only when its ``commit`` marker is written, after all its tables. A stopped
@@ -17,17 +17,20 @@ later days, which gives exactly the history of the rollback operator: the
 state after the day before, whose ``current`` folder still exists. History
 after day ``D`` is the ``closed`` folders of the committed days up to ``D``
 plus ``current`` of ``D``. The three parts of a table's day are one write, so a load reads only open rows and its cost does not
-grow with closed history. Superseded attempts stay on storage for a retention
-job to remove.
+grow with closed history. Superseded attempts stay on storage; ``superseded`` lists them.
+
+Several runs may work on one star. A load commits only if no other run has
+started, committed or rolled back a day since it started; otherwise it is refused, removes
+what it wrote and may be repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,26 +48,35 @@ from starload.operators.history import (
     flag_counts,
 )
 from starload.operators.generators import dim_date, dim_time
+from starload.plans.load_log import LoadEvent, LoadLog, committed_runs, late_runs, unfinished_runs
 from starload.plans.specs import BY_TABLE, DIMENSIONS, FILM_ACTOR, present_links
 from starload.sources.schemas import star_schema
 from starload.sources.snapshots import DayInputs
-from starload.sources.storage import list_names, path_exists, touch
+from starload.sources.storage import OwnFolders, folder_sizes, path_exists
 
 STAR_TABLES = ("dim_actor", "dim_customer", "dim_film", "dim_staff", "dim_store", "dim_film_actor", "fact_rental")
 
 
-@dataclass(frozen=True)
-class LoadEvent:
-    seq: int
-    event: str
-    ds: dt.date | None
-    run: str
-
-
 class LoadError(RuntimeError):
     """A day's input failed a check; nothing of the attempt becomes visible."""
 
 
+class StarBusy(LoadError):
+    """Another run works on the star, or changed it during a load; the refused load leaves nothing behind and may be repeated."""
+
+
+def when_free(step: Callable[[], object], pause: float = 1.0, patience: float = 3600.0) -> object:
+    """Run ``step``, again after each ``pause`` seconds while it raises ``StarBusy``; give up after ``patience`` seconds."""
+    until = time.monotonic() + patience
+    while True:
+        try:
+            return step()
+        except StarBusy:
+            if time.monotonic() > until:
+                raise
+            time.sleep(pause)
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -107,44 +119,26 @@ class Warehouse:
         self.fact = fact
         self.key_style = key_style
         self.parallel = parallel
+        self._log = LoadLog(spark, f"{self.root}/_loads")
+        self._own = OwnFolders(spark)
+        self._running: set[str] = set()
 
     # -- load log -----------------------------------------------------------
 
     def events(self) -> list[LoadEvent]:
-        """The load log in order (one entry per attempt, commit or rollback)."""
-        out = []
-        for name in list_names(self.spark, f"{self.root}/_loads"):
-            seq, event, day, run = name.split("_", 3)
-            out.append(LoadEvent(int(seq), event, None if day == "-" else dt.date.fromisoformat(day), run))
-        return sorted(out, key=lambda e: e.seq)
-
-    def _append(self, event: str, ds: dt.date | None, run: str) -> None:
-        seq = max((e.seq for e in self.events()), default=0) + 1
-        day = ds.isoformat() if ds else "-"
-        touch(self.spark, f"{self.root}/_loads/{seq:012d}_{event}_{day}_{run}")
+        """The load log in order."""
+        return self._log.events()
 
     def committed(self) -> dict[dt.date, str]:
         """The visible attempt of every loaded day."""
-        state: dict[dt.date, str] = {}
-        for e in self.events():
-            if e.event == "commit":
-                state[e.ds] = e.run
-            elif e.event == "rollback":
-                state = {d: r for d, r in state.items() if d < e.ds}
-        return state
+        return committed_runs(self.events())
 
     def loaded_days(self) -> list[dt.date]:
         return sorted(self.committed())
 
     def incomplete_days(self) -> list[dt.date]:
         """Days whose latest attempt started but never committed (e.g. a stopped load) and wasn't rolled back."""
-        last: dict[dt.date, str] = {}
-        for e in self.events():
-            if e.event in ("start", "commit"):
-                last[e.ds] = e.event
-            elif e.event == "rollback":
-                last = {d: event for d, event in last.items() if d < e.ds}
-        return sorted(d for d, ev in last.items() if ev == "start")
+        return sorted(unfinished_runs(self.events()))
 
     def _latest(self, state: dict[dt.date, str], as_of: dt.date | None) -> dt.date | None:
         days = [d for d in state if as_of is None or d <= as_of]
@@ -190,8 +184,10 @@ class Warehouse:
         return self.spark.read.parquet(self._path(spec.table, "changes", ds, run))
 
     def _fact_parts(self, status: str, as_of: dt.date | None) -> list[str]:
-        state = self.committed()
-        paths = [f"{self._fact_path(d, r)}/status={status}" for d, r in sorted(state.items()) if as_of is None or d <= as_of]
+        events = self.events()
+        late = late_runs(events)
+        runs = [(d, run) for d, first in sorted(committed_runs(events).items()) if as_of is None or d <= as_of for run in (first, *late.get(d, []))]
+        paths = [f"{self._fact_path(d, run)}/status={status}" for d, run in runs]
         return [p for p in paths if path_exists(self.spark, p)]
 
     def facts(self, as_of: dt.date | None = None) -> DataFrame:
@@ -262,7 +258,7 @@ class Warehouse:
         """
         changes = diff_snapshot(prepared, prev, spec, ds, self.key_style if spec.key_column else "versioned")
         parts = day_parts(changes, spec, ds)
-        parts.write.mode("errorifexists").partitionBy("part").parquet(self._day_path(spec.table, ds, run))
+        parts.write.mode("errorifexists").partitionBy("part").parquet(self._own.new(self._day_path(spec.table, ds, run)))
         written = self._read([self._path(spec.table, "changes", ds, run)], changes.schema)
         current = self._read([self._path(spec.table, "current", ds, run)], history_schema(spec))
         return written, current
@@ -270,7 +266,7 @@ class Warehouse:
     def rollback(self, ds: dt.date) -> None:
         """Undo the loads of ``ds`` and every later day, stopped ones included (no-op when there are none)."""
         if any(d >= ds for d in (*self.committed(), *self.incomplete_days())):
-            self._append("rollback", ds, uuid.uuid4().hex)
+            self._log.append("rollback", ds, uuid.uuid4().hex)
 
     def load_day(
         self, inputs: DayInputs, ds: dt.date, progress: Callable[[str], None] | None = None
@@ -285,20 +281,37 @@ class Warehouse:
         self._load(inputs, ds, progress)
         return self.day_report(ds)
 
-    def _require_no_gap(self, ds: dt.date) -> None:
-        stopped = [d for d in self.incomplete_days() if d < ds]
-        loaded = [d for d in self.committed() if d < ds]
+    @staticmethod
+    def _require_no_gap(events: Sequence[LoadEvent], ds: dt.date) -> None:
+        stopped = [d for d in unfinished_runs(events) if d < ds]
+        loaded = [d for d in committed_runs(events) if d < ds]
         if stopped:
-            raise LoadError(f"{ds}: the load of {stopped[0]} stopped; recover or roll it back first")
+            raise StarBusy(f"{ds}: the load of {min(stopped)} still runs or stopped; if it stopped, recover or roll it back first")
         if loaded and max(loaded) != ds - dt.timedelta(days=1):
             raise LoadError(f"{ds}: days after {max(loaded)} are not loaded yet")
 
     def _load(self, inputs: DayInputs, ds: dt.date, progress: Callable[[str], None] | None = None) -> None:
-        self._require_no_gap(ds)
+        self._require_no_gap(self.events(), ds)
         self.rollback(ds)
         run = uuid.uuid4().hex
-        self._append("start", ds, run)
-        state = self.committed()
+        self._running.add(run)
+        try:
+            events = self._log.append("start", ds, run, lambda events: self._require_no_gap(events, ds))
+            self._load_tables(inputs, ds, run, committed_runs(events), progress)
+            self._log.append("commit", ds, run, lambda now: self._require_unchanged(now, events[-1]))
+        except StarBusy:
+            self._remove([path for path in self._run_folders() if path.endswith(f"run={run}")])
+            raise
+        finally:
+            self._running.discard(run)
+
+    @staticmethod
+    def _require_unchanged(events: Sequence[LoadEvent], start: LoadEvent) -> None:
+        others = [e for e in events if e.seq > start.seq and e.event in ("start", "commit", "rollback")]
+        if others:
+            raise StarBusy(f"{start.ds}: refused, another run had a {others[0].event} of {others[0].ds} during the load")
+
+    def _load_tables(self, inputs: DayInputs, ds: dt.date, run: str, state: dict[dt.date, str], progress: Callable[[str], None] | None) -> None:
         prev_day = self._latest(state, ds - dt.timedelta(days=1))
 
         def previous(spec: DimensionSpec) -> DataFrame:
@@ -341,7 +354,7 @@ class Warehouse:
             facts = keyed_facts(landed.distinct(), get("inventory"), lookups, landed)
             status = F.when(F.size("missing_keys") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
             facts.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(
-                self._fact_path(ds, run)
+                self._own.new(self._fact_path(ds, run))
             )
             if progress:
                 progress("fact_rental")
@@ -360,7 +373,6 @@ class Warehouse:
             changes[table] = fut.result()[0]
 
         self._check(changes, ds)
-        self._append("commit", ds, run)
 
     def backfill(self, inputs: DayInputs, start: dt.date, end: dt.date) -> list[dt.date]:
         """Load every day of ``[start, end]`` in order, each on top of the one before."""
@@ -392,14 +404,57 @@ class Warehouse:
             self._load(inputs, d)
         return days
 
+    # -- superseded data ----------------------------------------------------
+
+    def _run_folders(self) -> dict[str, int]:
+        """Every attempt's folder of every table, with its bytes."""
+        return folder_sizes(self.spark, f"{self.root}/*/run=*") | folder_sizes(self.spark, f"{self.root}/*/*/run=*")
+
+    def superseded(self) -> DataFrame:
+        """Folders that no state of the star reads any more: ``table_name``, ``path``, ``bytes``, and ``own`` for those written by this object.
+
+        These are loads that were rolled back or replaced. What the star or a rollback to any
+        loaded day reads is in use. So is all that never committed, because its run may be
+        under way, except for stopped loads of this object.
+        """
+        return self.spark.createDataFrame(self._superseded(), "table_name string, path string, bytes long, own boolean")
+
+    def _superseded(self) -> list[tuple[str, str, int, bool]]:
+        folders = self._run_folders()  # read before the log, which then knows how each of them ended
+        events = self.events()
+        latest = {e.event: e.run for e in events if e.event in ("calendar", "clock")}
+        used = {*committed_runs(events).values(), *latest.values(), *(run for runs in late_runs(events).values() for run in runs)}
+        ended = {e.run for e in events if e.event not in ("start", "rollback")} - used
+        out = []
+        for path, size in sorted(folders.items()):
+            *above, last = path.split("/")
+            run, own = last.removeprefix("run="), path in self._own
+            if run in ended or own and run not in used | self._running:
+                out.append((next(name for name in reversed(above) if "=" not in name), path, size, own))
+        return out
+
+    def remove_superseded(self) -> DataFrame:
+        """Delete the superseded folders that this object wrote and return them, as listed before.
+
+        Folders of other runs are never deleted here: ``superseded`` lists them for whoever owns the storage.
+        """
+        gone = [row for row in self._superseded() if row[3]]
+        self._remove([path for _, path, _, _ in gone])
+        return self.spark.createDataFrame(gone, "table_name string, path string, bytes long, own boolean")
+
+    def _remove(self, paths: Sequence[str]) -> None:
+        for path in paths:
+            if path in self._own:
+                self._own.delete(path)
+
     def load_static(self, start: dt.date, end: dt.date) -> None:
         """Write the calendar for ``[start, end]`` and the clock, replacing earlier ones."""
         if start > end:
             raise ValueError(f"reversed range: {start} is after {end}")
         for table, event, df in (("dim_date", "calendar", dim_date(self.spark, start, end)), ("dim_time", "clock", dim_time(self.spark))):
             run = uuid.uuid4().hex
-            df.write.mode("errorifexists").parquet(f"{self.root}/{table}/run={run}")
-            self._append(event, None, run)
+            df.write.mode("errorifexists").parquet(self._own.new(f"{self.root}/{table}/run={run}"))
+            self._log.append(event, None, run)
 
     # -- reports ------------------------------------------------------------
 

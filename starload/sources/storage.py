@@ -52,6 +52,83 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that appears whole; False if there is one already.
+
+    Of several writers of the same path exactly one succeeds, where the store renames
+    without replacing (HDFS does) and on local disks.
+    """
+    import uuid
+
+    from py4j.protocol import Py4JJavaError
+
+    fs, target = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    try:
+        if fs.getUri().getScheme() != "file":
+            return not fs.exists(target) and bool(fs.rename(draft, target))
+        local = [jvm.java.nio.file.Path.of(fs.makeQualified(p).toUri()) for p in (target, draft)]
+        jvm.java.nio.file.Files.createLink(*local)
+        return True
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    finally:
+        if fs.exists(draft):
+            fs.delete(draft, False)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def folder_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Bytes in each folder that matches a glob pattern, by full path."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p) or []
+    return {str(s.getPath()): int(fs.getContentSummary(s.getPath()).getLength()) for s in found if s.isDirectory()}
+
+
+class OwnFolders:
+    """Folders that this object's user creates in the present run: the only ones that it can delete."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def _name(self, path: str) -> str:
+        fs, p = _fs_path(self._spark, path)
+        return str(fs.makeQualified(p))
+
+    def new(self, path: str) -> str:
+        """Note that ``path``, which must not exist yet, is about to be created here."""
+        if path_exists(self._spark, path):
+            raise FileExistsError(path)
+        self._made.add(self._name(path))
+        return path
+
+    def __contains__(self, path: str) -> bool:
+        return self._name(path) in self._made
+
+    def delete(self, path: str) -> None:
+        """Delete a folder made here; others raise ``PermissionError``."""
+        if path not in self:
+            raise PermissionError(f"{path} was not made in this run")
+        fs, p = _fs_path(self._spark, path)
+        fs.delete(p, True)
+        self._made.discard(self._name(path))
+
+
 class VersionedFolder:
     """A folder whose content is replaced by publishing a new version.
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from starload.plans import fact_jobs, history_jobs, report_jobs, source_jobs, warehouse_jobs
 from starload.plans.specs import ACTOR, CUSTOMER
-from starload.plans.warehouse import LoadError, Warehouse
+from starload.plans.warehouse import LoadError, StarBusy, Warehouse, when_free
 from starload.operators.facts import hot_keys
 from starload.sources.schemas import source_schema
+from starload.sources.storage import list_names
 from starload.streaming import rental_feed
 from starload.streaming.snapshot_feed import maintain_history
 from tests.helpers import MemoryInputs, actor_days
@@ -60,6 +62,51 @@ def test_a_rolled_back_stop_is_not_recovered(spark, scratch):
     assert star.incomplete_days() == [] and star.recover(inputs) == [] and star.loaded_days() == [D1]
 
 
+def test_a_rollback_during_a_load_gets_it_refused(spark, scratch):
+    inputs = actors_on_three_days(spark)
+    star, other = (Warehouse(spark, scratch, [ACTOR], bridge=False, fact=False) for _ in range(2))
+    star.backfill(inputs, D1, D2)
+    with pytest.raises(StarBusy, match="rollback of 2022-01-02"):
+        star.load_day(inputs, D3, progress=lambda _: other.rollback(D2))
+    assert star.loaded_days() == [D1] and star.incomplete_days() == []
+    assert list_names(spark, f"{scratch}/dim_actor/ds=2022-01-03") == []
+    star.backfill(inputs, D2, D3)
+    assert sorted((r.first_name, r.valid_from.day) for r in star.history(ACTOR).collect()) == [("A", 1), ("B", 2), ("C", 3), ("N", 3)]
+
+
+def test_competing_loads_of_one_day_leave_one(spark, scratch):
+    inputs = actors_on_three_days(spark)
+    stars = [Warehouse(spark, scratch, [ACTOR], bridge=False, fact=False) for _ in range(3)]
+    stars[0].load_day(inputs, D1)
+    with ThreadPoolExecutor(3) as pool:
+        done = [pool.submit(when_free, lambda star=star: star.load_day(inputs, D2), 0.2) for star in stars]
+        assert all(d.result().count() for d in done)
+    assert stars[0].loaded_days() == [D1, D2] and stars[0].history(ACTOR).count() == 2
+    numbers = [e.seq for e in stars[0].events()]
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_superseded_loads_are_removed_by_who_wrote_them(spark, scratch):
+    inputs = actors_on_three_days(spark)
+    star, other = (Warehouse(spark, scratch, [ACTOR], bridge=False, fact=False) for _ in range(2))
+    star.backfill(inputs, D1, D3)
+    assert star.superseded().count() == 0
+    star.backfill(inputs, D2, D3)
+    with pytest.raises(Stopped):
+        star.load_day(inputs, D3, progress=stop)
+    listed = {r.path for r in star.superseded().collect()}
+    assert len(listed) == 4 and {r.own for r in other.superseded().collect()} == {False}
+    assert other.remove_superseded().count() == 0
+    star.recover(inputs)
+    before = [sorted(map(tuple, star.history(ACTOR, d).collect())) for d in (D1, D2, D3)]
+    removed = star.remove_superseded().collect()
+    assert listed <= {r.path for r in removed} and all(r.bytes > 0 and r.table_name == "dim_actor" for r in removed)
+    assert star.remove_superseded().count() == 0
+    assert [sorted(map(tuple, star.history(ACTOR, d).collect())) for d in (D1, D2, D3)] == before
+    star.rollback(D2)
+    assert sorted(map(tuple, star.history(ACTOR).collect())) == before[0]
+
+
 def test_conflict_in_an_untracked_column_stops_the_load(spark, scratch):
     stamp = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
     rows = [(1, store, "A", "B", None, None, True, D1, stamp, 1, D1) for store in (1, 2)]
