@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,23 @@ def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df
 
 
+def observe_nulls(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Callable[[], None]]:
+    """``df`` with a count of NULLs in the required columns that runs along, and a check for after the job.
+
+    The check raises ``CheckFailed`` if the one job that has run over the returned rows met a NULL.
+    """
+    if not columns:
+        return df, lambda: None
+    seen = Observation()
+
+    def check() -> None:
+        bad = {column: rows for column, rows in seen.get.items() if rows}
+        if bad:
+            raise CheckFailed(f"NULL in required columns: {bad}")
+
+    return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), check
+
+
 def key_profile(table: DataFrame, key: str, day: str = "snapshot_date") -> DataFrame:
     """Per day: ``rows`` (distinct rows), ``null_keys``, ``conflicting_keys`` and ``passed``.
 

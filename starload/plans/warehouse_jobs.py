@@ -127,8 +127,8 @@ def change_set_schema(table: str) -> StructType:
 
 
 def star_table_schemas(source: SourceFolder) -> dict[str, StructType]:
-    """Landing, change-set and star tables with their fixed schemas."""
-    schemas = {f"src_{t}": source.table(t).schema for t in (*FULL_TABLES, *DELTA_TABLES)}
+    """Landing tables with the source's own columns and types; change-set and star tables with their fixed ones."""
+    schemas = {f"src_{t}": source.stored_schema(t) for t in (*FULL_TABLES, *DELTA_TABLES)}
     schemas.update({s.table.replace("dim_", "stg_"): change_set_schema(s.table) for s in VERSIONED_TABLES})
     for t in ("dim_actor", "dim_customer", "dim_film", "dim_staff", "dim_store", "dim_film_actor", "dim_date", "dim_time"):
         schemas[t] = star_schema(t)
@@ -205,6 +205,21 @@ def rollback_and_replay_days(spark: SparkSession, source_dir: str, ds: dt.date =
     return after_rollback.join(after_replay, "table_name", "full_outer")
 
 
+def remove_superseded_loads(spark: SparkSession, source_dir: str, ds: dt.date = dt.date(2022, 1, 3),
+                            start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Load ``[start, end]``, replay it from ``ds`` on, and delete what neither the star nor a rollback needs.
+
+    Returns the rows of each star table after the deletion and the bytes that were deleted for it.
+    """
+    wh = Warehouse(spark, scratch_folder(spark, "star"))
+    src = SourceFolder(spark, source_dir)
+    wh.backfill(src, start, end)
+    wh.rollback(ds)
+    wh.backfill(src, ds, end)
+    removed = wh.remove_superseded().groupBy("table_name").agg(F.sum("bytes").alias("removed_bytes"))
+    return wh.table_counts().join(removed, "table_name", "left").fillna(0, ["removed_bytes"])
+
+
 def run_daily_etl(spark: SparkSession, source_dir: str, ds: dt.date = FIRST_DAY, root: str | None = None) -> DataFrame:
     """The daily entry point for logical date ``ds``: land every extract, then load the star from the landing.
 

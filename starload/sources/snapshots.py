@@ -17,6 +17,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.functions.temporal import day_bounds, in_utc_day, utc_date
 from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, SLICED_TABLES, source_columns, source_schema
@@ -60,6 +61,10 @@ class SourceFolder:
         schema = source_schema(table, with_snapshot_date=True)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def stored_schema(self, table: str) -> StructType:
+        """Columns and types as the files have them, which may be more or other than the loads read."""
+        return self.spark.read.parquet(self.path(table)).schema
+
     def snapshot(self, table: str, ds: dt.date) -> DataFrame:
         return self.table(table).where(F.col("snapshot_date") == F.lit(ds))
 

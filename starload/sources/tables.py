@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.operators.quality import require_not_null
-from starload.sources.storage import VersionedFolder, path_exists
+from starload.operators.quality import CheckFailed, observe_nulls
+from starload.sources.storage import OwnFolders, VersionedFolder, path_exists
 
 
 def replace_table(df: DataFrame, target: str, required: Sequence[str] = ()) -> str:
     """Empty and reload ``target`` with ``df``: the new rows become the whole table at once.
 
     A NULL in a ``required`` column fails the write with ``CheckFailed`` and leaves the table as it was.
+    NULLs are counted while the rows are written, so the input is computed once.
     """
-    if required:
-        require_not_null(df, required)
     folder = VersionedFolder(df.sparkSession, target)
-    version = folder.new_version()
-    df.write.mode("errorifexists").parquet(version)
+    own = OwnFolders(df.sparkSession)
+    version = own.new(folder.new_version())
+    rows, nulls = observe_nulls(df, required)
+    rows.write.mode("errorifexists").parquet(version)
+    try:
+        nulls()
+    except CheckFailed:
+        own.delete(version)
+        raise
     folder.publish(version)
     return version
 

@@ -25,7 +25,8 @@ from starload.sources.schemas import source_columns, source_schema
 from starload.sources.storage import is_folder, list_names, path_exists, scratch_folder, touch
 
 RENTAL_COLUMNS = tuple(source_columns("rental"))
-BUCKETS = 16  # parts of the latest-state table that are merged by themselves
+BUCKET_IDS = 1_000_000  # successive rental ids that share a part of the latest-state table
+MOST_BUCKETS = 4096  # beyond that, parts take in further ranges of ids
 
 
 def rental_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,29 +105,31 @@ def current_buckets(spark: SparkSession, table: str) -> dict[int, str]:
 
 
 def track_latest_rental_state(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, bucket_ids: int = BUCKET_IDS
 ) -> StreamingQuery:
     """Keep a table of each rental's latest version, upserted by ``rental_id``.
 
-    Rentals are dealt over ``buckets``. A micro-batch reads the buckets that its
-    rentals fall in, merges them and writes them anew; a marker then makes them
-    current. No state is held in memory. A batch that is replayed after a stop
-    writes a folder of its own, and one that was complete is left as it is.
+    Each ``bucket_ids`` successive ids are a bucket, so the number of buckets grows with
+    the table, and a batch of new rentals and recent returns touches few of them. A
+    micro-batch reads the buckets that its rentals fall in, merges them and writes them
+    anew; a marker then makes them current. No state is held in memory. A batch that is
+    replayed is merged again, which changes nothing, so the stream may also start over
+    with a new checkpoint. One stream at a time may write the table.
     """
+    bucket = F.pmod(F.floor(F.col("rental_id") / bucket_ids), F.lit(MOST_BUCKETS)).cast("int")
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        number, run = f"{batch_id:012d}", uuid.uuid4().hex
-        if any(name.startswith(number) for name in list_names(spark, f"{table}/_merged")):
-            return
-        new = newest_versions(rows).withColumn("bucket", F.pmod(F.xxhash64("rental_id"), F.lit(buckets)).cast("int"))
+        number = 1 + max((int(name.partition("_")[0]) for name in list_names(spark, f"{table}/_merged")), default=0)
+        run = uuid.uuid4().hex
+        new = newest_versions(rows).withColumn("bucket", bucket)
         touched = {r.bucket for r in new.select("bucket").distinct().collect()}
         held = [path for bucket, path in current_buckets(spark, table).items() if bucket in touched]
         schema = source_schema("rental")
         both = union_all([new.select(*RENTAL_COLUMNS), *([spark.read.schema(schema).parquet(*held)] if held else [])])
-        merged = newest_versions(both).withColumn("bucket", F.pmod(F.xxhash64("rental_id"), F.lit(buckets)).cast("int"))
+        merged = newest_versions(both).withColumn("bucket", bucket)
         merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{table}/run={run}")
-        touch(spark, f"{table}/_merged/{number}_{run}")
+        touch(spark, f"{table}/_merged/{number:012d}_{run}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()

@@ -14,8 +14,8 @@ from starload.operators.quality import CheckFailed
 from starload.plans.fact_jobs import fact_rental_history_rebuild
 from starload.plans.specs import CUSTOMER, VERSIONED_TABLES
 from starload.plans.warehouse import Warehouse
-from starload.plans.warehouse_jobs import load_created_star
-from starload.sources.schemas import required_columns, star_schema
+from starload.plans.warehouse_jobs import create_star_tables, load_created_star
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, required_columns, star_schema
 from starload.sources.snapshots import SourceFolder
 from starload.sources.storage import scratch_folder
 from starload.sources.tables import create_tables, load_created_table, read_created_table, read_table, replace_table
@@ -37,6 +37,34 @@ def test_null_in_a_required_column_stops_the_write(spark, scratch):
     assert read_table(spark, scratch).collect() == [(1, "a")]
 
 
+def test_checked_writes_compute_their_input_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(50).mapInArrow(count, "id long")
+    replace_table(rows, scratch, ["id"])
+    assert computed.value == 50
+    replace_table(rows.limit(0), scratch, ["id"])
+    replace_table(spark.createDataFrame([], "id long"), scratch, ["id"])
+    assert read_table(spark, scratch).count() == 0
+
+
+def test_landing_tables_take_the_types_of_their_source(spark, scratch, small):
+    folder = f"{scratch}/source"
+    for table in (*FULL_TABLES, *DELTA_TABLES):
+        SourceFolder(spark, small).table(table).limit(0).write.parquet(f"{folder}/src_{table}.parquet")
+    narrow = spark.createDataFrame([], "actor_id int, first_name string, last_name string, last_update timestamp, stage_name string, snapshot_date date")
+    narrow.write.mode("overwrite").parquet(f"{folder}/src_actor.parquet")
+    created = {r.table_name: (r.columns, r.created) for r in create_star_tables(spark, folder, f"{scratch}/star").collect()}
+    assert created["src_actor"] == (6, True) and created["dim_actor"] == (7, True)
+    assert read_table(spark, f"{scratch}/star/src_actor").schema == narrow.schema
+    assert not any(r.created for r in create_star_tables(spark, folder, f"{scratch}/star").collect())
+
+
 def test_rows_without_a_required_value_are_quarantined(spark, scratch):
     schema = StructType.fromDDL("id long, name string, note string")
     create_tables(spark, scratch, {"t": schema})

@@ -170,11 +170,20 @@ def test_latest_state_is_merged_over_batches(spark, scratch):
     table = f"{scratch}/src_rental.parquet"
     for rows in ([(1, 1, 2, 2), (2, 1, None, 1)], [(1, 1, None, 1), (2, 1, 3, 3), (3, 3, None, 3)]):
         feed(spark, rows).write.mode("append").parquet(table)
-        rental_feed.track_latest_rental_state(rental_feed.rental_stream(spark, table), f"{scratch}/state", f"{scratch}/log", buckets=2)
+        rental_feed.track_latest_rental_state(rental_feed.rental_stream(spark, table), f"{scratch}/state", f"{scratch}/log", bucket_ids=2)
     got = {r.rental_id: r.last_update.day for r in rental_feed.latest_rental_state(spark, f"{scratch}/state").collect()}
     assert got == {1: 2, 2: 3, 3: 3}
 
 
+def test_latest_state_goes_on_with_a_new_checkpoint(spark, scratch):
+    table = f"{scratch}/src_rental.parquet"
+    for k, rows in enumerate([[(1, 1, None, 1)], [(2, 2, None, 2), (1, 1, 2, 2)], []]):
+        feed(spark, rows).write.mode("append").parquet(table)
+        rental_feed.track_latest_rental_state(rental_feed.rental_stream(spark, table), f"{scratch}/state", f"{scratch}/log{k}")
+        got = {r.rental_id: r.last_update.day for r in rental_feed.latest_rental_state(spark, f"{scratch}/state").collect()}
+        assert got == ({1: 2, 2: 2} if k else {1: 1})
+
+
 def test_database_extracts_hold_every_distinct_row(spark, small):
     rows = warehouse_jobs.land_database_extracts(spark, small, D1, D2).collect()
     assert len(rows) == 2 * 15
