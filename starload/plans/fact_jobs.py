@@ -122,6 +122,15 @@ def fact_rental_history_rebuild(spark: SparkSession, source_dir: str, start: dt.
     )
 
 
+def with_version_starts(facts: DataFrame, star: Warehouse) -> DataFrame:
+    """Fact rows with ``store_from``, ``customer_from``, ``film_from`` and ``staff_from``: the first day of each version named, NULL for missing keys."""
+    for spec in (STORE, FILM, STAFF, CUSTOMER):
+        name = spec.table.removeprefix("dim_")
+        versions = star.history(spec).select(spec.key_column, F.col("valid_from").alias(f"{name}_from"))
+        facts = fx.salted_lookup(facts, versions, [spec.key_column]) if spec is CUSTOMER else facts.join(versions, spec.key_column, "left")
+    return facts
+
+
 def append_fact_partition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load 2022-01-02, then 2022-01-03 twice: the stored fact holds each day's rows once."""
     wh = Warehouse(spark, scratch_folder(spark, "fact_partition"))

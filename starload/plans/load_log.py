@@ -72,6 +72,17 @@ def late_runs(events: Sequence[LoadEvent]) -> dict[dt.date, list[str]]:
     return added
 
 
+def rentals_seen(events: Sequence[LoadEvent]) -> dt.date | None:
+    """The last day whose arrivals were searched for late rentals; a rollback takes it back to before that day."""
+    mark = None
+    for e in events:
+        if e.event == "seen":
+            mark = e.ds
+        elif e.event == "rollback" and mark is not None:
+            mark = min(mark, e.ds - dt.timedelta(days=1))
+    return mark
+
+
 def unfinished_runs(events: Sequence[LoadEvent]) -> dict[dt.date, str]:
     """Attempts that started and neither committed nor were rolled back: they stopped or still run."""
     last: dict[dt.date, LoadEvent] = {}

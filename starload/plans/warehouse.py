@@ -6,6 +6,7 @@ Layout under the warehouse root (plain Parquet, nothing is ever updated in place
 ``<table>/ds=<day>/run=<run>/part=closed``    versions that load closed (``valid_to = day - 1``)
 ``<table>/ds=<day>/run=<run>/part=current``   every open version after that load
 ``fact_rental/load_date=<day>/run=<run>/status=loaded|rejected``
+``fact_rental/run=<run>/day=<day>/status=loaded|rejected``   rows added after their day was loaded
 ``dim_date/run=<run>``, ``dim_time/run=<run>``
 ``_loads/<number>``     the load log, see ``load_log``
 
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starload.functions.temporal import OPEN
+from starload.functions.temporal import OPEN, utc_date
 from starload.operators.facts import FACT_COLUMNS, keyed_facts
 from starload.operators.history import (
     CONFLICT,
@@ -48,10 +49,10 @@ from starload.operators.history import (
     flag_counts,
 )
 from starload.operators.generators import dim_date, dim_time
-from starload.plans.load_log import LoadEvent, LoadLog, committed_runs, late_runs, unfinished_runs
+from starload.plans.load_log import LoadEvent, LoadLog, committed_runs, late_runs, rentals_seen, unfinished_runs
 from starload.plans.specs import BY_TABLE, DIMENSIONS, FILM_ACTOR, present_links
 from starload.sources.schemas import star_schema
-from starload.sources.snapshots import DayInputs
+from starload.sources.snapshots import ArrivedRentals, DayInputs
 from starload.sources.storage import OwnFolders, folder_sizes, path_exists
 
 STAR_TABLES = ("dim_actor", "dim_customer", "dim_film", "dim_staff", "dim_store", "dim_film_actor", "fact_rental")
@@ -155,6 +156,9 @@ class Warehouse:
     def _fact_path(self, ds: dt.date, run: str) -> str:
         return f"{self.root}/fact_rental/load_date={ds.isoformat()}/run={run}"
 
+    def _late_path(self, ds: dt.date, run: str) -> str:
+        return f"{self.root}/fact_rental/run={run}/day={ds.isoformat()}"
+
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         paths = [p for p in paths if path_exists(self.spark, p)]
         if not paths:
@@ -186,8 +190,8 @@ class Warehouse:
     def _fact_parts(self, status: str, as_of: dt.date | None) -> list[str]:
         events = self.events()
         late = late_runs(events)
-        runs = [(d, run) for d, first in sorted(committed_runs(events).items()) if as_of is None or d <= as_of for run in (first, *late.get(d, []))]
-        paths = [f"{self._fact_path(d, run)}/status={status}" for d, run in runs]
+        days = [(d, run) for d, run in sorted(committed_runs(events).items()) if as_of is None or d <= as_of]
+        paths = [f"{path}/status={status}" for d, run in days for path in (self._fact_path(d, run), *(self._late_path(d, r) for r in late.get(d, [])))]
         return [p for p in paths if path_exists(self.spark, p)]
 
     def facts(self, as_of: dt.date | None = None) -> DataFrame:
@@ -374,6 +378,46 @@ class Warehouse:
 
         self._check(changes, ds)
 
+    def load_late_rentals(self, inputs: ArrivedRentals) -> DataFrame:
+        """Add rental rows that arrived after their day was loaded to the fact, under their own day.
+
+        Reads what arrived since the last such run, up to ``inputs.as_of``. Rows get the keys of
+        the versions open after their day's load, as if they had been on time; those that miss
+        a key are rejected. Rows of days that aren't loaded wait for that day's load. Running again
+        adds nothing. Returns the added rows with ``missing_keys``.
+        """
+        events = self.events()
+        state, run = committed_runs(events), uuid.uuid4().hex
+        rows = inputs.rentals(after=rentals_seen(events)).withColumn("load_date", utc_date("last_update"))
+        rows = rows.where(F.col("load_date").isin(list(state))).distinct()
+        known = self._fact_rows("loaded").unionByName(self._fact_rows("rejected"))
+        rows = rows.join(known, ["rental_id", "last_update", "load_date"], "left_anti").checkpoint()
+        days = sorted(r.load_date for r in rows.select("load_date").distinct().collect())
+        schema = StructType([*star_schema("fact_rental").fields, *StructType.fromDDL("missing_keys array<string>").fields])
+        if days:
+
+            def keys(table: str, id_col: str, key_col: str) -> DataFrame:
+                parts = [self._read([self._path(table, "current", d, state[d])], history_schema(BY_TABLE[table])).select(id_col, key_col, F.lit(d).alias("load_date")) for d in days]
+                return union_all(parts)
+
+            lookups = {f"{name}_key": keys(f"dim_{name}", f"{name}_id", f"{name}_key") for name in ("customer", "staff", "film", "store")}
+            facts = keyed_facts(rows, union_all([inputs.snapshot("inventory", d) for d in days]), lookups)
+            status = F.when(F.size("missing_keys") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
+            target = self._own.new(f"{self.root}/fact_rental/run={run}")
+            facts.withColumns({"day": F.col("load_date"), "status": status}).write.partitionBy("day", "status").parquet(target)
+
+        def unchanged(now: Sequence[LoadEvent]) -> None:
+            if any(e.seq > (events[-1].seq if events else 0) and e.run != run and e.event != "start" for e in now):
+                raise StarBusy(f"{inputs.as_of}: refused, another run changed the star while late rentals were loaded")
+
+        for day in days:
+            self._log.append("late", day, run, unchanged)
+        self._log.append("seen", inputs.as_of, run, unchanged)
+        return self._read([f"{self._late_path(d, run)}/status={status}" for d in days for status in ("loaded", "rejected")], schema)
+
+    def _fact_rows(self, status: str) -> DataFrame:
+        return self._read(self._fact_parts(status, None), star_schema("fact_rental")).select("rental_id", "last_update", "load_date")
+
     def backfill(self, inputs: DayInputs, start: dt.date, end: dt.date) -> list[dt.date]:
         """Load every day of ``[start, end]`` in order, each on top of the one before."""
         days = days_between(start, end)

@@ -17,7 +17,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from starload.functions.temporal import day_bounds, in_utc_day, utc_date
 from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, SLICED_TABLES, source_columns, source_schema
@@ -95,6 +95,32 @@ class SourceFolder:
         )
 
 
+class ArrivedRentals:
+    """``DayInputs`` as they were known at the end of ``as_of``, while rentals may arrive after their day.
+
+    ``arrivals`` is a folder of rental rows, partitioned by the day ``arrived`` on which they
+    came in. Other tables come from ``source``.
+    """
+
+    def __init__(self, source: DayInputs, arrivals: str, as_of: dt.date):
+        self.spark = source.spark
+        self.source = source
+        self.folder = arrivals
+        self.as_of = as_of
+
+    def snapshot(self, table: str, ds: dt.date) -> DataFrame:
+        return self.source.snapshot(table, ds)
+
+    def rentals(self, after: dt.date | None = None) -> DataFrame:
+        """Rental rows that arrived by ``as_of``, and after a day if one is given; only the folders of these days are read."""
+        schema = StructType([*source_schema("rental").fields, StructField("arrived", DateType())])
+        rows = self.spark.read.schema(schema).parquet(self.folder).where(F.col("arrived") <= F.lit(self.as_of))
+        return (rows if after is None else rows.where(F.col("arrived") > F.lit(after))).drop("arrived")
+
+    def rental_slice(self, ds: dt.date) -> DataFrame:
+        return extract_delta(self.rentals(), DELTA_TABLES["rental"], ds)
+
+
 class JdbcSource:
     """``DayInputs`` read straight from the operational database over JDBC.
 
