@@ -64,8 +64,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 4096 tokens, a row for each piece of a document."""
-    return pack_documents(docs, length=4096)
+    """Training sequences of at most 4096 tokens, a row with the token ids of each piece of a document."""
+    return pack_documents(docs, length=4096, keep_ids=True)
 
 
 STAGES = [

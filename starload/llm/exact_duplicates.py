@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 12  # leading bits of a fingerprint that name the block of the filter it lies in
+BLOCK_ROWS = 1 << 15  # fingerprints, about, in a block of the filter
+SIEVE_BITS = 26  # repeated fingerprints are marked in two to this power bits, 8 MB, to let other texts go early
 
 
 def counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -20,7 +21,12 @@ def counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return values[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def partition_filters(prints: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def block_bits_for(rows: int) -> int:
+    """Leading bits of a fingerprint that name its block, so that a block has about ``BLOCK_ROWS`` of them."""
+    return max(1, min(31, (rows // BLOCK_ROWS).bit_length()))
+
+
+def partition_filters(prints: DataFrame, block_bits: int) -> DataFrame:
     """One counting quotient filter per partition of the column ``fp``, a row for each occupied block.
 
     The leading bits (quotient) are stored once, as ``block``; ``remainders``
@@ -49,7 +55,7 @@ def partition_filters(prints: DataFrame, block_bits: int = BLOCK_BITS) -> DataFr
     return prints.select("fp").mapInArrow(build, "block int, remainders binary, counts binary")
 
 
-def repeated_fingerprints(filters: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def repeated_fingerprints(filters: DataFrame, block_bits: int) -> DataFrame:
     """Merge filters block by block; the fingerprints ``fp`` that occur more than once."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,20 +72,34 @@ def repeated_fingerprints(filters: DataFrame, block_bits: int = BLOCK_BITS) -> D
     return blocks.mapInArrow(merge, "fp long")
 
 
+def sift(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows whose ``fp`` may be repeated: all that are, and few others while there are fewer repeated ones than bits.
+
+    The marks are a table of bitmaps of a fixed size in all, so it is broadcast.
+    """
+    slot = F.shiftrightunsigned("fp", 64 - SIEVE_BITS) + 1
+    marks = repeated.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(byte, cast(place % 8 as int)) & 1") == 1
+    found = rows.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "part")
+    return found.withColumns({"byte": byte, "place": place}).where(marked).select(rows.columns)
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Every document with the one that stays of those with the same text.
 
     Texts are equal if all their bytes are; NULL counts as empty. Returns
     ``doc_id``, ``keep_id`` (largest id among equal texts), ``group_size``,
     ``kept`` and ``text_sha256``. Only texts whose fingerprint occurs more than
-    once are compared; copies are merged where they are read, before any
-    shuffle by text. Rows equal in both id and text can't be told apart and are
+    once are shuffled and compared. Rows equal in both id and text can't be told apart and are
     all kept, as are equal texts none of which has an id. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text")).withColumn("fp", F.xxhash64("text"))
-    repeated = repeated_fingerprints(partition_filters(rows))
-    groups = rows.join(repeated, "fp", "left_semi").groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    block_bits = block_bits_for(docs.count())
+    repeated = repeated_fingerprints(partition_filters(rows, block_bits), block_bits).checkpoint()
+    groups = sift(rows, repeated).join(repeated, "fp", "left_semi").groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     return (
         rows.select("doc_id", F.sha2("text", 256).alias("text_sha256"))

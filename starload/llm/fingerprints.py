@@ -83,12 +83,12 @@ def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3, b
     return met.select("query", "bits", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
 
 
-def count_close_documents(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
-    """For each query (``doc_id``, ``bits``) how many other documents lie within ``radius`` bits: ``doc_id``, ``close_documents``.
+def close_documents(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
+    """For each query (``doc_id``, ``bits``) the fingerprints within ``radius`` bits and how many other documents have them: ``doc_id``, ``close_bits``, ``close_documents``.
 
     ``prints`` holds all documents, the queries among them. Equal fingerprints are
     counted before the search, so copies are never paired with each other.
     """
     sizes = prints.groupBy("bits").agg(F.count("*").alias("n"))
-    near = close_fingerprints(queries, prints, radius).join(sizes, "bits").groupBy("query").agg((F.sum("n") - 1).alias("close_documents"))
-    return queries.select("doc_id", F.col("bits").alias("query")).join(near, "query").select("doc_id", "close_documents")
+    near = close_fingerprints(queries, prints, radius).join(sizes, "bits").groupBy("query").agg(F.sort_array(F.collect_set("bits")).alias("close_bits"), (F.sum("n") - 1).alias("close_documents"))
+    return queries.select("doc_id", F.col("bits").alias("query")).join(near, "query").select("doc_id", "close_bits", "close_documents")

@@ -38,7 +38,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every page's url is allowed: by rule, else by its host's share of pages that show bad documents."""
+    """Whether every page's url is allowed: by rule, else by its host's share of labelled pages that show bad documents."""
     pages = _table(spark, folder, "pages")
     return judge_urls(pages, page_outcomes(pages, _table(spark, folder, "labels")), URL_RULES)
 

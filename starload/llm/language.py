@@ -90,13 +90,13 @@ def language_shares(pieces: np.ndarray, first: np.ndarray, allowed: np.ndarray,
     return shares, np.add.reduceat(np.log((pieces * shares[owner]).sum(1) + 1e-300), first)
 
 
-def mixtures(model: LanguageModel, texts: pa.Array, penalty: float = 4.0, most: int = 3, rounds: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def mixtures(model: LanguageModel, texts: pa.Array, penalty: float = 4.0, rounds: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text: the chosen languages' proportions, the certainty of the main one, and how well they fit.
 
     Likelihoods are gathered over pieces of text. Languages are ranked by their
-    proportion in a mixture of all; of the sets of the first 1, 2, ... ``most``
+    proportion in a mixture of all; of the sets of the first 1, 2, ... of them
     the one with the highest log-likelihood less ``penalty`` for each language
-    is chosen. The certainty is the mean posterior of the main language over the pieces.
+    is chosen. Sets grow for as long as that is better for some text. The certainty is the mean posterior of the main language over the pieces.
     The fit is the log-likelihood per n-gram above that of a background in which all
     n-grams are equally likely; texts without a letter have -inf.
     """
@@ -122,9 +122,11 @@ def mixtures(model: LanguageModel, texts: pa.Array, penalty: float = 4.0, most:
     rank = np.argsort(np.argsort(-every, axis=1, kind="stable"), axis=1)
     best = np.full(len(used), -np.inf)
     chosen, reached = np.zeros((len(used), kinds)), np.zeros(len(used))
-    for k in range(1, min(most, kinds) + 1):
+    for k in range(1, kinds + 1):
         own, fit = language_shares(likely, first, (rank < k).astype(float), rounds if k > 1 else 1)
         better = fit - penalty * k > best
+        if not better.any():
+            break
         best[better], chosen[better], reached[better] = (fit - penalty * k)[better], own[better], fit[better]
     shares[used] = chosen
     posterior = likely / likely.sum(1, keepdims=True)

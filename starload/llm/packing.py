@@ -157,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
             pa.array(lo - opened),
         ]
         if keep_ids:
-            columns.append(pa.array([p.astype(np.int64) for p in pieces], pa.list_(pa.int64())))
+            columns.append(pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(hi - lo))).astype(np.int32), np.concatenate(pieces).astype(np.int32)))
         return pa.record_batch(columns, [*names, *["ids"] * keep_ids]), first_id + len(windows), int(windows[-1])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
         if held:
             yield rows(held, next_id, True)[0]
 
-    schema = ", ".join(f"{n} long" for n in names) + ", ids array<long>" * keep_ids
+    schema = ", ".join(f"{n} long" for n in names) + ", ids array<int>" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(pack, schema)
 
 

@@ -42,15 +42,21 @@ def with_domains(hosts: DataFrame, suffixes: Iterable[str] | None = None) -> Dat
 
     ``suffixes`` are the lines of a public suffix list (some 10,000), by default
     the whole published one. The suffix of a host that no rule fits is its last label.
+    A user name, a port and a final dot are no part of the name. An IP address is its own
+    domain; all addresses share the empty suffix.
     """
     names, sizes, exceptions = zip(*suffix_rules(SUFFIX_LIST.read_text("utf-8").splitlines() if suffixes is None else suffixes))
     rules = hosts.sparkSession.createDataFrame(pa.table({"ending": names, "labels": sizes, "exception": exceptions}))
-    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -k) for k in range(1, max(n.count(".") for n in names) + 2))))
-    fits = F.col("labels") <= F.size(F.split("host", r"\."))
+    name = F.regexp_replace("host", r"^.*@|:\d*$", "")
+    address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    hosts = hosts.withColumns({"name": F.regexp_replace(name, r"\.$", ""), "address": address})
+    endings = F.array_distinct(F.array(*(F.substring_index("name", ".", -k) for k in range(1, max(n.count(".") for n in names) + 2))))
+    fits = (F.col("labels") <= F.size(F.split("name", r"\."))) & ~F.col("address")
     found = hosts.withColumn("ending", F.explode(endings)).join(F.broadcast(rules), "ending", "left")
     best = F.max(F.when(fits, F.struct("exception", "labels")))  # exceptions come first, then the longest suffix
     found = found.groupBy(*hosts.columns).agg(F.coalesce(best["labels"], F.lit(1)).cast("int").alias("labels"))
-    return found.selectExpr(*hosts.columns, "substring_index(host, '.', -labels - 1) as domain", "substring_index(host, '.', -labels) as suffix")
+    domain, suffix = (F.when(F.col("address"), own).otherwise(F.expr(f"substring_index(name, '.', -labels{less})")) for own, less in ((F.col("name"), " - 1"), (F.lit(""), "")))
+    return found.select("*", domain.alias("domain"), suffix.alias("suffix")).drop("name", "address", "labels")
 
 
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
@@ -124,30 +130,14 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
     return rows.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "bad_share")
 
 
-def junk_pages(pages: DataFrame, most: float = 0.2) -> DataFrame:
-    """Label each page (``url``, ``html``) by its text: ``host``, ``bad``.
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled outcomes of pages (``url``): ``host``, ``bad``.
 
-    A page is bad if over ``most`` of its words end in runs of symbols, as in
-    ``word$$$``, are set off by `` | `` or come again at once.
-    """
-    return pages.select(url_host(F.col("url")).alias("host"), _is_junk(most).alias("bad"))
-
-
-def _is_junk(most: float) -> Column:
-    html = F.coalesce("html", F.lit(""))
-    marked = F.regexp_count(html, F.lit(r"\p{L}[.,]?(?:[*%&#!]{2,}|\${2,})| \| |(?<!\S)(\S++)\s(?=\1(?!\S))"))
-    return marked > most * F.regexp_count(html, F.lit(r"\s+"))
-
-
-def page_outcomes(pages: DataFrame, labels: DataFrame, most: float = 0.2) -> DataFrame:
-    """Label each page (``url``, ``html``) by the document it shows: ``host``, ``bad``.
-
-    The number at the end of a url's path is the document's ``doc_id``. A page is
-    bad if ``labels`` gives that document a ``quality`` of 0. Pages whose document
-    has no label are judged by their text, as in ``junk_pages``.
+    The number at the end of a url's path is the ``doc_id`` of the document that the page
+    shows. A page is bad if ``labels`` gives that document a ``quality`` of 0. Pages whose
+    document has no label say nothing; their hosts lean on their domain.
     """
     number = F.regexp_extract(url_path(F.col("url")), r"/0*(\d+)(?:\.html|/)?$", 1)
-    shown = F.when(number != "", number).otherwise(F.col("url"))  # urls without a number match nothing and stay spread out
-    rows = pages.select(url_host(F.col("url")).alias("host"), shown.alias("shown"), _is_junk(most).alias("junk"))
-    known = labels.groupBy(F.col("doc_id").cast("string").alias("shown")).agg((F.min("quality") == 0).alias("labelled_bad"))
-    return rows.join(known, "shown", "left").select("host", F.coalesce("labelled_bad", "junk").alias("bad"))
+    rows = pages.select(url_host(F.col("url")).alias("host"), number.alias("shown")).where("shown != ''")
+    known = labels.where("quality is not null").groupBy(F.col("doc_id").cast("string").alias("shown")).agg((F.min("quality") == 0).alias("bad"))
+    return rows.join(known, "shown").select("host", "bad")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
+from starload.llm.packing import END_ID, WordTokenizer
 
 
-def test_stages(spark, small):
+def test_stages(spark, small, scratch):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     extra = [(-1, None), (-2, "12 34 !!"), (-3, "")]  # made up: texts without a letter
     docs = docs.unionByName(spark.createDataFrame(extra, "doc_id long, text string"), allowMissingColumns=True).checkpoint()
@@ -30,9 +31,15 @@ def test_stages(spark, small):
     assert sum(right) > 0.95 * len(right)
     assert len(single) == len(set(good.values())) and set(good.values()) == set(single.values())
     assert len(apart) < len(single)
-    packed = corpus_pipeline.pack(spark, docs, small)
+    corpus_pipeline.pack(spark, docs, small).write.parquet(f"{scratch}/packed")
+    packed = spark.read.parquet(f"{scratch}/packed")
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(apart)
     assert packed.groupBy("doc_id").agg((F.sum("length") == F.max("doc_tokens")).alias("whole")).where("not whole").count() == 0
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = {}
+    for r in packed.where("doc_id % 7 = 0").orderBy("start").collect():
+        pieces.setdefault(r.doc_id, []).extend(r.ids)
+    assert pieces and all(ids == [*words.encode(apart[doc_id])[0].tolist(), END_ID] for doc_id, ids in pieces.items())
 
 
 def test_texts_in_other_languages_go(spark, small):
