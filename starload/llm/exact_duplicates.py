@@ -99,7 +99,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text.alias("text")).withColumn("fp", F.xxhash64("text"))
     block_bits = block_bits_for(docs.count())
     repeated = repeated_fingerprints(partition_filters(rows, block_bits), block_bits).checkpoint()
-    groups = sift(rows, repeated).join(repeated, "fp", "left_semi").groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = sift(rows, repeated).join(repeated, "fp")  # a semi join would be moved ahead of the sieve
+    groups = groups.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     return (
         rows.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
