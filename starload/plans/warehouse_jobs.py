@@ -20,8 +20,9 @@ from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
 from starload.plans.specs import VERSIONED_TABLES
 from starload.plans.warehouse import STAR_TABLES, Warehouse, days_between, union_all
 from starload.sources.landing import LandingFolder, read_landing, read_landing_text, write_landing
-from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, required_columns, source_schema, star_schema
-from starload.sources.snapshots import DayInputs, JdbcSource, SourceFolder, extract_full
+from starload.sources.ranges import key_ranges, range_predicates
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, required_columns, source_columns, source_schema, star_schema
+from starload.sources.snapshots import DayInputs, JdbcSource, SourceFolder, extract_delta, extract_full
 from starload.sources.storage import scratch_folder
 from starload.sources.tables import create_tables, load_created_table, read_created_table, read_table, replace_table
 
@@ -86,6 +87,38 @@ def land_database_extracts(spark: SparkSession, source_dir: str, start: dt.date
     return land_database(SourceFolder(spark, source_dir), scratch_folder(spark, "landing"), days_between(start, end))
 
 
+def land_in_ranges(source: SourceFolder | JdbcSource, landing_root: str, days: Sequence[dt.date], parts: int = 16) -> DataFrame:
+    """Land all fifteen tables for each day, each extract read in up to ``parts`` ranges of its first column.
+
+    Ranges hold similar numbers of distinct rows, however the ids are spread (see
+    ``key_ranges``). Each is read by itself, and all of a table land as one extract.
+    """
+
+    def extract(rows: DataFrame, table: str, ds: dt.date) -> DataFrame:
+        if table in SLICED_TABLES:
+            return extract_delta(rows, SLICED_TABLES[table], ds)
+        return extract_full(rows, ds) if "snapshot_date" in rows.columns else rows
+
+    def land(table: str) -> list[tuple[dt.date, str, int, int, int]]:
+        key = source_columns(table)[0]
+        every = source.read_parts(table, ["1 = 1"])
+        keys = [extract(every, table, ds).distinct().select(F.lit(str(ds)).alias("part"), F.col(key).alias("key")) for ds in days]
+        found = key_ranges(union_all(keys), parts)
+        for ds in days:
+            rows = source.read_parts(table, range_predicates(key, found.get(str(ds), [])))
+            write_landing(extract(rows, table, ds).distinct(), landing_root, table, ds)
+        return [(ds, table, *r) for ds in days for r in found.get(str(ds), [])]
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        landed = [row for rows in pool.map(land, (*FULL_TABLES, *NAME_TABLES, *SLICED_TABLES)) for row in rows]
+    return source.spark.createDataFrame(landed, "ds date, table_name string, first_id long, last_id long, rows long")
+
+
+def extract_database_in_ranges(spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Land every table for each day of the range, read in parallel key ranges of similar size."""
+    return land_in_ranges(SourceFolder(spark, source_dir), scratch_folder(spark, "landing"), days_between(start, end))
+
+
 def write_landing_csv(spark: SparkSession, source_dir: str, ds: dt.date = dt.date(2022, 1, 2)) -> DataFrame:
     """Land the ``ds`` address snapshot twice (the second replaces the first) and read it back as text."""
     root = scratch_folder(spark, "landing")

@@ -13,6 +13,8 @@ with literals, so they reach the Parquet scan as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +63,10 @@ class SourceFolder:
         schema = source_schema(table, with_snapshot_date=True)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def read_parts(self, table: str, conditions: Sequence[str]) -> DataFrame:
+        """A table read by one scan for each condition."""
+        return reduce(DataFrame.unionAll, [self.table(table).where(c) for c in conditions])
+
     def stored_schema(self, table: str) -> StructType:
         """Columns and types as the files have them, which may be more or other than the loads read."""
         return self.spark.read.parquet(self.path(table)).schema
@@ -127,7 +133,9 @@ class JdbcSource:
     A full extract is the table as it stands when read, stamped with the logical
     date; the rental slice is a range on ``last_update`` that Spark pushes down to
     the database. When ``id_bounds`` gives ``(lower, upper)`` for a table, the read
-    is split into ``partitions`` parallel range queries on its first column.
+    is split into ``partitions`` parallel range queries on its first column. ``read_parts``
+    takes conditions instead, such as those of ``range_predicates``: unlike equal
+    steps between two bounds they suit unevenly spread ids.
     """
 
     def __init__(
@@ -146,6 +154,11 @@ class JdbcSource:
         self.partitions = partitions
         self.id_bounds = dict(id_bounds or {})
 
+    def read_parts(self, table: str, conditions: Sequence[str]) -> DataFrame:
+        """A table read by one query for each condition, each over a connection of its own."""
+        rows = self.spark.read.jdbc(self.url, f"{self.prefix}{table}", predicates=list(conditions), properties=self.properties)
+        return rows.select(*source_columns(table))
+
     def read(self, table: str) -> DataFrame:
         cols = source_columns(table)
         reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", f"{self.prefix}{table}")
