@@ -21,7 +21,7 @@ from starload.plans.specs import VERSIONED_TABLES
 from starload.plans.warehouse import STAR_TABLES, Warehouse, days_between, union_all
 from starload.sources.landing import LandingFolder, read_landing, read_landing_text, write_landing
 from starload.sources.ranges import key_ranges, range_predicates
-from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, required_columns, source_columns, source_schema, star_schema
+from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, required_columns, source_columns, star_schema
 from starload.sources.snapshots import DayInputs, JdbcSource, SourceFolder, extract_delta, extract_full
 from starload.sources.storage import scratch_folder
 from starload.sources.tables import create_tables, load_created_table, read_created_table, read_table, replace_table
