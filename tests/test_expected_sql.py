@@ -7,6 +7,7 @@ import pytest
 from starload.plans import calendar_jobs as C
 from starload.plans import fact_jobs as FJ
 from starload.plans import history_jobs as H
+from starload.plans import insight_jobs as I
 from starload.plans import report_jobs as RP
 from starload.plans import source_jobs as S
 from starload.streaming import rental_feed as R
@@ -68,6 +69,9 @@ CASES = {
     "daily_loan_balance": (RP.daily_loan_balance, RP.LOAN_BALANCE_SQL),
     "payment_rental_reconciliation": (RP.payment_rental_reconciliation, RP.RECONCILIATION_SQL),
     "revenue_by_store_and_genre": (RP.revenue_by_store_and_genre, RP.REVENUE_SQL),
+    "film_stock_utilisation": (I.film_stock_utilisation, I.STOCK_UTILISATION_SQL),
+    "films_rented_together": (I.films_rented_together, I.RENTED_TOGETHER_SQL),
+    "customer_contact_groups": (I.customer_contact_groups, I.CONTACT_GROUPS_SQL),
     "resolve_link_parent_keys": (H.resolve_link_parent_keys, H.LINK_PARENT_KEYS_SQL),
 }
 
