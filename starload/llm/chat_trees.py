@@ -15,8 +15,7 @@ from tokenizers import Tokenizer
 
 from starload.llm.token_cache import PieceCache
 
-TREE_TOKENS = 16_384  # a tree takes no further conversation once it holds so many tokens
-TREE_CONVERSATIONS = 1_024  # or so many conversations
+SORTED_TURNS = 8  # turns whose hashes say in which task a conversation is formatted
 
 _ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g"}
 _MEANINGS = {e: c for c, e in _ESCAPES.items()}
@@ -100,12 +99,13 @@ class Tree:
         return [np.concatenate(x) for x in (self.ids, self.positions, self.loss)] + [self.nodes, self.leaves]
 
 
-def chat_trees(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def chat_trees(conversations: DataFrame, tokenizer: str | None = None, tree_tokens: int = 16_384, tree_conversations: int = 1_024) -> DataFrame:
     """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) for training, shared beginnings once.
 
-    Conversations are sorted by content over all tasks, so that those with the
-    same first turns stand together; each task merges them into prefix trees of
-    bounded size. Each row is a tree: ``ids`` and, for each token, ``positions``
+    Conversations are sorted over all tasks by the hashes of their first turns, so that those that
+    begin alike stand together; each task merges them into prefix trees. A tree takes no further
+    conversation once it holds ``tree_tokens`` tokens or ``tree_conversations`` conversations, so a
+    very common beginning is stored once in each tree that has it, not once in all. Each row is a tree: ``ids`` and, for each token, ``positions``
     (its place in its own conversation) and ``loss`` (whether it belongs to an
     assistant's text); ``nodes``, one for each turn, with the intervals of tokens
     that it ``sees`` (its ancestors and itself, each token only what is before it);
@@ -122,13 +122,14 @@ def chat_trees(conversations: DataFrame, tokenizer: str | None = None) -> DataFr
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     whole = whole.select("conv_id", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
     ranges = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = whole.repartitionByRange(ranges, "turns", "conv_id").sortWithinPartitions("turns", "conv_id")
+    whole = whole.withColumn("begins", F.transform(F.slice("turns", 1, SORTED_TURNS), lambda t: F.xxhash64(t["role"], t["text"])))
+    ordered = whole.repartitionByRange(ranges, "begins", "conv_id").sortWithinPartitions("begins", "turns", "conv_id").select("conv_id", "turns")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, tree = _tokens(path).encode, Tree()
         for batch in batches:
             for conv_id, turns in zip(batch.column("conv_id").to_pylist(), batch.column("turns").to_pylist()):
-                if tree.size >= TREE_TOKENS or len(tree.leaves) >= TREE_CONVERSATIONS:
+                if tree.size >= tree_tokens or len(tree.leaves) >= tree_conversations:
                     yield _tree_batch(tree)
                     tree = Tree()
                 tree.add(conv_id, [(t["role"], t["text"]) for t in turns], encode)

@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.components import connected_components
 from starload.llm.text_arrays import bit_sums, packed_bits, text_bytes, text_slices, word_spans
+from starload.operators.components import connected_components
 
 PLAN_SAMPLE = 4_000  # fingerprints on which the split into parts is planned; every fingerprint is searched
 BUCKET_ROWS = 20_000  # fingerprints of a bucket that one task compares at once; larger buckets are compared in blocks
@@ -89,7 +89,7 @@ def part_thresholds(sample: np.ndarray, parts: list[list[int]], distance: int, r
             probes = sum(math.comb(len(part), k) for k in range(t + 1))
             costs.append(100.0 * probes * rows + scale * apart[: 2 * t + 1].sum() / 2)
         best = min_plus(best, costs, distance + 1)
-    return best[distance + 1]
+    return best.get(distance + 1, (math.inf, []))  # too few parts for this distance
 
 
 def min_plus(best: dict[int, tuple[float, list[int]]], costs: list[float], most: int) -> dict[int, tuple[float, list[int]]]:
@@ -105,7 +105,7 @@ def min_plus(best: dict[int, tuple[float, list[int]]], costs: list[float], most:
 def search_keys(bits: Column, sample: np.ndarray, distance: int, rows: int) -> Column:
     """The (part, value) buckets in which a fingerprint meets all others within ``distance`` bits."""
     plans = []
-    for count in range(2, distance + 2):
+    for count in range(min(2, distance + 1), distance + 2):
         parts = correlated_parts(sample, count)
         plans.append((*part_thresholds(sample, parts, distance, rows), parts))
     _, chosen, parts = min(plans, key=lambda p: p[0])

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer, decoders, models, normalizers
 
 from starload.llm.text_arrays import text_slices
-from starload.llm.token_cache import PieceCache
 
 MARK = "▁"  # stands for a blank inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)  # piece types of the model format
 UNIGRAM, BPE = 1, 2  # model types of the model format
+PART = 1 << 16  # characters after which a long text may be cut
+
+_BETWEEN_WORDS = re.compile("(?<=[!-~]) (?=[!-~])")
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -107,7 +109,12 @@ def _regex(pattern: str):
 
 
 class PieceTokenizer:
-    """Encodes whole texts by their words where no piece of the model crosses a word's start."""
+    """Encodes whole texts in multithreaded batches, and decodes them.
+
+    Where no piece of the model runs into the next word, long texts are cut between words, so that their parts
+    are encoded side by side and in bounded memory. A later part loses the blank before it:
+    the mark that the model puts before a text stands for it.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -115,8 +122,7 @@ class PieceTokenizer:
         self.tokenizer = self.model.tokenizer()
         self.reference = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [p for p, _, kind in self.model.pieces if kind in (NORMAL, USER_DEFINED)]
-        self.by_word = not self.model.charsmap and not self.model.squeeze_blanks and not any(re.search(f"[^{MARK}]{MARK}|.\n|\n.", p, re.S) for p in pieces)
-        self._cache = PieceCache(self._encode)
+        self.by_part = self.model.dummy_prefix and not any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)
         self._bytes = [self._spelled(p, kind) for p, _, kind in self.model.pieces]
         self._ends = np.cumsum([0, *map(len, self._bytes)])
         self._all = np.frombuffer(b"".join(self._bytes), np.uint8)
@@ -127,19 +133,23 @@ class PieceTokenizer:
             return bytes([int(piece[3:5], 16)])
         return b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        model = self.tokenizer.model
-        return [[t.id for t in model.tokenize(w)] for w in words]
+    def parts(self, text: str) -> list[str]:
+        """The text in parts of little over ``PART`` characters that are encoded as the whole would be."""
+        if not self.by_part or len(text) <= PART:
+            return [text]
+        out, start = [], 0
+        while cut := _BETWEEN_WORDS.search(text, start + PART):
+            out.append(text[start : cut.start()])
+            start = cut.end()
+        return [*out, text[start:]]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 offsets of the texts in them."""
-        if not self.by_word:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], np.uint32), np.cumsum([0, *map(len, found)])
-        prefix = MARK * self.model.dummy_prefix
-        words = [re.findall(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+", prefix + t.replace(" ", MARK)) if t else [] for t in texts]
-        ids, ends = self._cache.encode([w for ws in words for w in ws])
-        return ids, np.concatenate(([0], ends))[np.cumsum([0, *map(len, words)])]
+        parts = [self.parts(t) for t in texts]
+        found = self.tokenizer.encode_batch_fast([p for ps in parts for p in ps], add_special_tokens=False)
+        ids = [np.array(e.ids, np.uint32) for e in found]
+        ends = np.cumsum([0, *map(len, ids)])
+        return np.concatenate(ids or [np.zeros(0, np.uint32)]), ends[np.cumsum([0, *map(len, parts)])]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts that slices of ``ids`` stand for."""

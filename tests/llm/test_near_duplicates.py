@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from starload.llm.components import connected_components
 from starload.llm.near_duplicates import fingerprint_links, near_duplicate_components, near_groups
+from starload.operators.components import connected_components
 
 
 def brute_fingerprint(text: str | None, words: int = 4) -> int:
@@ -54,17 +54,17 @@ def test_components_equal_brute_force(spark):
     assert len(set(roots.values())) < len(ids) - 10
 
 
-@pytest.mark.parametrize("bucket_rows", [20_000, 25])
-def test_links_connect_all_close_fingerprints(spark, bucket_rows):
+@pytest.mark.parametrize("bucket_rows, distance", [(20_000, 4), (25, 4), (20_000, 0), (20_000, 7)])
+def test_links_connect_all_close_fingerprints(spark, bucket_rows, distance):
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(150)}
     for base in list(prints)[:12]:
         for _ in range(rng.choice([3, 60])):
-            prints.add(base ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+            prints.add(base ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, distance + 1))))
     ids, prints = list(range(len(prints))), sorted(prints)
     nodes = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in zip(ids, prints)], "vertex long, bits long")
-    got = {r.vertex: r.component for r in connected_components(fingerprint_links(nodes, 4, bucket_rows)).collect()}
-    roots = brute_components(ids, prints, 4)
+    got = {r.vertex: r.component for r in connected_components(fingerprint_links(nodes, distance, bucket_rows)).collect()}
+    roots = brute_components(ids, prints, distance)
     assert {i: got.get(i, i) for i in ids} == roots
 
 
@@ -76,10 +76,5 @@ def test_empty_table_and_missing_ids(spark):
     assert got == [(0, 0), (0, 4), (4, 4), (4, 4)]
 
 
-def test_long_chain_is_one_component(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(300, 300), (None, 4)], "a long, b long")
-    assert {(r.vertex, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(201)}
-
-
 def test_dense_group_in_memory():
     assert near_groups(np.array([0, 1, 3, 0xFFFF, 7], np.uint64), 1).tolist() == [0, 0, 0, 3, 0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -90,6 +91,56 @@ def test_rebuilt_tokenizer_encodes_by_itself():
     assert ids == tokenizer.reference.encode(text) and tokenizer.tokenizer.decode(ids) == text
 
 
+def message(*fields: tuple[int, int | float | str | bytes]) -> bytes:
+    """A protobuf message of small fields."""
+
+    def varint(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    out = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            out += varint(number << 3) + varint(value)
+        elif isinstance(value, float):
+            out += varint(number << 3 | 5) + struct.pack("<f", value)
+        else:
+            data = value.encode() if isinstance(value, str) else value
+            out += varint(number << 3 | 2) + varint(len(data)) + data
+    return out
+
+
+def unigram_model(path: str) -> str:
+    """A small unigram model written by hand, with byte pieces for all that it doesn't know."""
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256))]
+    known = ["▁", "▁the", "▁th", "e", "n", "▁then", "t", "h", "he", "▁s", "ea", "a", "s", "▁sea", "st", "é", "▁▁"]
+    pieces += [(p, -2.0 - 0.37 * k, 1) for k, p in enumerate(known)]
+    body = [(1, message((1, p), (2, score), (3, kind))) for p, score, kind in pieces]
+    body += [(2, message((3, 1), (35, 1))), (3, message((1, "identity"), (3, 1), (4, 0), (5, 1)))]
+    with open(path, "wb") as file:
+        file.write(message(*body))
+    return path
+
+
+def test_unigram_model_is_rebuilt(tmp_path):
+    tokenizer = piece_tokenizer(unigram_model(str(tmp_path / "unigram.model")))
+    rng = random.Random(5)
+    texts = ["", "the sea", "then 🙂 the", " seas  then", *("".join(rng.choices("then sea é\nx", k=rng.randint(1, 60))) for _ in range(300))]
+    ids, offsets = tokenizer.encode(texts)
+    found = [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)]
+    assert found == tokenizer.reference.encode(texts)
+    assert tokenizer.decode(ids, offsets) == texts
+
+
+def test_long_texts_are_cut_without_a_trace():
+    tokenizer = piece_tokenizer(f"{FOLDER}/piece_bpe_32k.model")
+    rng = random.Random(6)
+    words = ["word", "longer", "é", "\n", "", "", "x.", "🙂", "(a", "<s>"]
+    texts = ["short", " ".join(rng.choices(words, k=60_000)), "y" * 70_000 + "  z", ""]
+    assert len(tokenizer.parts(texts[1])) > 2 and "".join(texts[1].split()) == "".join("".join(tokenizer.parts(texts[1])).split())
+    ids, offsets = tokenizer.encode(texts)
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == tokenizer.reference.encode(texts)
+
+
 def test_cache_that_overflows_changes_nothing():
     cache = PieceCache(lambda pieces: [[ord(c) for c in p] for p in pieces], most=3)
     for pieces in (["ab", "c"], ["d", "e", "f", "g", "d"], ["ab"], []):
@@ -123,6 +174,8 @@ def test_conversations_come_back_and_share_their_beginnings(spark):
             before = sum(b - a for a, b in node.sees) - (node.end - node.start)
             assert tree.positions[node.start : node.end] == list(range(before, before + node.end - node.start))
     assert chat_trees(table.where("false")).collect() == []
+    single = chat_trees(table, tree_conversations=1)
+    assert single.count() == len(TALKS) and {r.conv_id for r in read_conversations(single).collect()} == set(TALKS)
 
 
 @pytest.mark.parametrize("text", ["", "\\", "\\l", "<\\>", "a\\\\<g"])
