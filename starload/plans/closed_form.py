@@ -28,6 +28,7 @@ from starload.operators.history import (
 from starload.plans.specs import ACTOR, CUSTOMER, FILM, FILM_ACTOR, STAFF, STORE, present_links
 from starload.plans.warehouse import history_schema
 from starload.sources.snapshots import SourceFolder
+from starload.sources.storage import stored
 
 # Fact key -> (dimension spec, id column).
 FACT_DIMENSIONS = {
@@ -39,12 +40,16 @@ FACT_DIMENSIONS = {
 
 
 class SnapshotStar:
-    """Star tables as they stand after loading ``start`` .. ``end`` from ``SourceFolder`` snapshots."""
+    """Star tables as they stand after loading ``start`` .. ``end`` from ``SourceFolder`` snapshots.
 
-    def __init__(self, spark: SparkSession, source_dir: str, start: dt.date):
+    With ``key_style="content"`` their surrogate keys are content keys.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, start: dt.date, key_style: str = "versioned"):
         self.spark = spark
         self.source = SourceFolder(spark, source_dir)
         self.start = start
+        self.key_style = key_style
         self._memo: dict[tuple, DataFrame] = {}
 
     def _once(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
@@ -66,12 +71,12 @@ class SnapshotStar:
         return self._once(("prepared", spec.table, end), lambda: spec.prepare(self.snapshots(end)))
 
     def version_days(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
-        return self._once(("days", spec.table, end), lambda: version_days(self.prepared(spec, end), spec))
+        return self._once(("days", spec.table, end), lambda: version_days(self.prepared(spec, end), spec, self.key_style))
 
     def store_version_days(self, end: dt.date, specs: Sequence[DimensionSpec]) -> None:
         """Write the per-day view of each table once, for jobs that read it several times."""
         for spec in specs:
-            self._memo[("days", spec.table, end)] = self.version_days(spec, end).checkpoint()
+            self._memo[("days", spec.table, end)] = stored(self.version_days(spec, end), "version_days")
 
     def day_keys(self, spec: DimensionSpec, end: dt.date) -> DataFrame:
         """``(id, snapshot_date, key)``: the open version's key after loading each day."""
