@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.hashing import version_key
 from starload.plans.closed_form import FACT_DIMENSIONS
+from starload.sources.storage import stored
 from starload.sources.tables import read_table, replace_table
 
 
@@ -37,14 +38,16 @@ def migrate_star(facts: DataFrame, histories: dict[str, DataFrame], root: str) -
     """
     spark = facts.sparkSession
     rows, new_keys = facts, []
-    for key, (spec, id_column) in FACT_DIMENSIONS.items():
+    # Few stores and staff: their lookups go to the facts, which then are narrower when shuffled for the others.
+    for key in sorted(FACT_DIMENSIONS, key=("store_key", "staff_key", "film_key", "customer_key").index):
+        spec, id_column = FACT_DIMENSIONS[key]
         replace_table(histories[key].withColumn(key, version_key([id_column], "valid_from")), f"{root}/{spec.table}", [key])
         start = key.replace("_key", "_from")
-        versions = named_versions(facts, histories[key], key, id_column).withColumnRenamed("valid_from", start)
+        versions = stored(named_versions(facts, histories[key], key, id_column).withColumnRenamed("valid_from", start), "named_versions")
         rows = rows.drop(id_column).join(versions, [key, "load_date"], "left")
         new_keys.append(F.when(F.col(id_column).isNotNull(), version_key([id_column], start)).alias(key))
     others = [c for c in rows.columns if c not in FACT_DIMENSIONS]
-    rows = rows.select(*others, *new_keys).checkpoint()
+    rows = stored(rows.select(*others, *new_keys), "moved_facts")
     complete = F.lit(True)
     for key in FACT_DIMENSIONS:
         complete = complete & F.col(key).isNotNull()
