@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from starload.operators import affinity
 from starload.operators.history import version_days
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.specs import ACTOR, CUSTOMER
@@ -20,3 +21,17 @@ def test_content_keys_name_the_customers_of_facts(spark, small):
     star = SnapshotStar(spark, small, dt.date(2022, 1, 1), key_style="content")
     facts, customers = star.facts(day), star.history(CUSTOMER, day)
     assert facts.count() > 0 and facts.join(customers, "customer_key", "left_anti").count() == 0
+
+
+def test_weak_pairs_are_not_stored(spark, monkeypatch):
+    sizes, store = {}, affinity.stored
+
+    def counted(rows, name):
+        out = store(rows, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(affinity, "stored", counted)
+    uses = [(0, i) for i in range(40)] + [(user, i) for user in range(1, 41) for i in (user - 1, user % 40)]
+    assert affinity.linked_items(spark.createDataFrame(uses, "u long, i long"), "u", "i", most=2).count() == 80
+    assert sizes["pairs"] == 80
