@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starload.functions.hashing import row_hash
 from starload.operators.history import FLAG
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.history_jobs import FIRST_DAY, LAST_DAY
@@ -23,7 +24,7 @@ from starload.sources.landing import LandingFolder, read_landing, read_landing_t
 from starload.sources.ranges import key_ranges, range_predicates
 from starload.sources.schemas import DELTA_TABLES, FULL_TABLES, NAME_TABLES, SLICED_TABLES, required_columns, source_columns, star_schema
 from starload.sources.snapshots import DayInputs, JdbcSource, SourceFolder, extract_delta, extract_full
-from starload.sources.storage import scratch_folder
+from starload.sources.storage import scratch_folder, stored
 from starload.sources.tables import create_tables, load_created_table, read_created_table, read_table, replace_table
 
 DAY = dt.timedelta(days=1)
@@ -87,6 +88,11 @@ def land_database_extracts(spark: SparkSession, source_dir: str, start: dt.date
     return land_database(SourceFolder(spark, source_dir), scratch_folder(spark, "landing"), days_between(start, end))
 
 
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of each distinct row; rows are told apart by a hash of their values, so that only these are shuffled."""
+    return rows.select(F.col(key).alias("key"), F.unhex(row_hash(rows.columns)).alias("values")).distinct()
+
+
 def land_in_ranges(source: SourceFolder | JdbcSource, landing_root: str, days: Sequence[dt.date], parts: int = 16) -> DataFrame:
     """Land all fifteen tables for each day, each extract read in up to ``parts`` ranges of its first column.
 
@@ -102,8 +108,8 @@ def land_in_ranges(source: SourceFolder | JdbcSource, landing_root: str, days: S
     def land(table: str) -> list[tuple[dt.date, str, int, int, int]]:
         key = source_columns(table)[0]
         every = source.read_parts(table, ["1 = 1"])
-        keys = [extract(every, table, ds).distinct().select(F.lit(str(ds)).alias("part"), F.col(key).alias("key")) for ds in days]
-        found = key_ranges(union_all(keys), parts)
+        keys = [distinct_keys(extract(every, table, ds), key).select(F.lit(str(ds)).alias("part"), "key") for ds in days]
+        found = key_ranges(stored(union_all(keys), "keys"), parts)
         for ds in days:
             rows = source.read_parts(table, range_predicates(key, found.get(str(ds), [])))
             write_landing(extract(rows, table, ds).distinct(), landing_root, table, ds)

@@ -25,6 +25,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 WRITE_OPTIONS = {
     "header": "true",
+    "compression": "gzip",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

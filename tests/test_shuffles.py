@@ -8,6 +8,8 @@ from starload.operators import affinity
 from starload.operators.history import version_days
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.specs import ACTOR, CUSTOMER
+from starload.plans.warehouse_jobs import distinct_keys
+from starload.sources.landing import write_landing
 
 
 def test_versions_of_all_days_take_one_shuffle(spark):
@@ -35,3 +37,13 @@ def test_weak_pairs_are_not_stored(spark, monkeypatch):
     uses = [(0, i) for i in range(40)] + [(user, i) for user in range(1, 41) for i in (user - 1, user % 40)]
     assert affinity.linked_items(spark.createDataFrame(uses, "u long, i long"), "u", "i", most=2).count() == 80
     assert sizes["pairs"] == 80
+
+
+def test_distinct_rows_are_told_apart_by_all_values(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (1, None, "a"), (2, "", None), (2, None, None)], "id long, x string, y string")
+    assert sorted(r.key for r in distinct_keys(rows, "id").collect()) == [1, 1, 2, 2]
+
+
+def test_landed_files_are_compressed(spark, scratch):
+    version = write_landing(spark.range(5), scratch, "numbers", dt.date(2022, 1, 2))
+    assert all(name.endswith(".csv.gz") for name in spark.read.csv(version).inputFiles())
