@@ -1,4 +1,4 @@
-"""Landing files: a day's extract of a table as CSV with a header.
+"""Landing files: a day's extract of a table as CSV with a header, compressed with gzip.
 
 Files live under ``<root>/<YYYYMMDD>/<table>``; landing a day again replaces
 that folder's content (a new version is published, see ``VersionedFolder``).
