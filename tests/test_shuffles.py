@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starload.operators import affinity
 from starload.operators.history import version_days
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.specs import ACTOR, CUSTOMER
+from starload.plans.warehouse import Warehouse
 from starload.plans.warehouse_jobs import distinct_keys
 from starload.sources.landing import write_landing
+from starload.sources.storage import folder_sizes
 
 
 def test_versions_of_all_days_take_one_shuffle(spark):
@@ -47,3 +51,20 @@ def test_distinct_rows_are_told_apart_by_all_values(spark):
 def test_landed_files_are_compressed(spark, scratch):
     version = write_landing(spark.range(5), scratch, "numbers", dt.date(2022, 1, 2))
     assert all(name.endswith(".csv.gz") for name in spark.read.csv(version).inputFiles())
+
+
+def test_a_load_stores_unchanged_rows_once(spark, scratch):
+    """The second day repeats the first: it stores no names again, and the history still has them."""
+    days = [dt.date(2022, 1, 1), dt.date(2022, 1, 2)]
+    names = spark.range(2000).selectExpr("id actor_id", "concat(sha2(string(id), 512), sha2(string(-id), 512), sha2(string(id / 2), 512)) first_name", "'B' last_name", "timestamp'2022-01-01' last_update")
+
+    class Source:
+        def snapshot(self, table, ds):
+            return names.withColumn("snapshot_date", F.lit(ds))
+
+    star = Warehouse(spark, scratch, dimensions=[ACTOR], bridge=False, fact=False)
+    star.backfill(Source(), *days)
+    first, second = (sum(folder_sizes(spark, f"{scratch}/dim_actor/ds={day}/run=*").values()) for day in days)
+    assert second < first / 4
+    history = star.history(ACTOR)
+    assert history.join(names, ["actor_id", "first_name", "last_name", "last_update"]).count() == history.count() == 2000
