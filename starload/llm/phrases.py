@@ -168,6 +168,28 @@ def closed(docs: DataFrame, least: int, proposed: np.ndarray, follow: bool = Fal
     return found
 
 
+def summed_counts(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same counts ``a``, added up for rows that are equal otherwise; it holds about ``most`` rows at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size > most:
+            held = _summed(held)
+            size = sum(map(len, held))
+            if size > most // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from _summed(held)
+
+
+def _summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    names = held[0].schema.names
+    sums = pa.Table.from_batches(held).group_by([c for c in names if c != "a"]).aggregate([("a", "sum")])
+    return sums.rename_columns([c.removesuffix("_sum") for c in sums.column_names]).select(names).combine_chunks().to_batches()
+
+
 def count_phrases(docs: DataFrame, least: int, wanted: np.ndarray) -> DataFrame:
     """Exact occurrences ``a`` of each phrase that the filter holds and that is found ``least`` times; all words count as the empty phrase."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -185,7 +207,8 @@ def count_phrases(docs: DataFrame, least: int, wanted: np.ndarray) -> DataFrame:
             for lang, phrase, words, a in (rows, totals):
                 yield pa.record_batch([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(words), pa.array(a)], ["lang", "phrase", "words", "a"])
 
-    parts = docs.select("text", "lang").mapInArrow(count, "lang string, phrase string, words long, a long")
+    summed = lambda batches: summed_counts(count(batches))
+    parts = docs.select("text", "lang").mapInArrow(summed, "lang string, phrase string, words long, a long")
     return parts.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("words") == 0))
 
 

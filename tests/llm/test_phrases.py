@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from starload.llm.phrases import FILTER_BITS, closed, mine_phrases, short_texts
+from starload.llm.phrases import FILTER_BITS, closed, mine_phrases, short_texts, summed_counts
 
 ODD = [None, "", " ", ",;.", "one", "Été ÉTÉ x", "a\tb\x0bc  d", "tie tie tie tie tie tie tie"]
 
@@ -81,3 +81,11 @@ def test_long_texts_are_cut_between_phrases():
     assert "".join(parts.to_pylist()) == text + "b" and len(langs) == len(parts) > 5
     assert all(p[-1:] in ",. " or p.endswith(("z", "b", "")) for p in parts.to_pylist())
     assert all(len(p) <= 100 or "x" * 300 in p for p in parts.to_pylist())
+
+
+def test_counts_are_added_up_in_parts():
+    batch = pa.record_batch([pa.array(["x", "y", "x"]), pa.array([1, 2, 3])], ["phrase", "a"])
+    for most in (1, 4, 100):
+        parts = [row for part in summed_counts(iter([batch] * 5), most) for row in part.to_pylist()]
+        assert {p: sum(r["a"] for r in parts if r["phrase"] == p) for p in "xy"} == {"x": 20, "y": 10}
+    assert len(parts) == 2 and not list(summed_counts(iter([])))
