@@ -128,7 +128,7 @@ class SnapshotStar:
             )
             for key, (spec, id_col) in FACT_DIMENSIONS.items()
         }
-        return keyed_facts(self.rentals(end), self.snapshots(end)("inventory"), keys, self.source.raw_rental_slices(self.start, end))
+        return keyed_facts(self.source.raw_rental_slices(self.start, end), self.snapshots(end)("inventory"), keys)
 
     def facts(self, end: dt.date) -> DataFrame:
         """Loaded fact rows (all four keys found) of every load day up to ``end``."""

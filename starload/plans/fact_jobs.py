@@ -9,6 +9,7 @@ and aggregations combine map-side before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,26 +110,28 @@ def fact_rental_history_rebuild(spark: SparkSession, source_dir: str, start: dt.
     loaded = Warehouse(spark, f"{root}/star")
     loaded.backfill(SourceFolder(spark, source_dir), start, end)
     star = SnapshotStar(spark, source_dir, start)
-    out = fx.compare_facts(rebuild_facts(star, end, f"{root}/rebuilt"), loaded.facts())
-    for spec, ids in ((STORE, ["store_id"]), (FILM, ["film_id"]), (STAFF, [])):
-        name = spec.table.removeprefix("dim_")
-        versions = loaded.history(spec).select(spec.key_column, *ids, F.col("valid_from").alias(f"{name}_from"))
-        out = out.join(versions, spec.key_column, "left")
-    customers = loaded.history(CUSTOMER).select("customer_key", F.col("valid_from").alias("customer_from"))
-    out = fx.salted_lookup(out, customers, ["customer_key"])
+    rebuilt = rebuild_facts(star, end, f"{root}/rebuilt")
+    compared = fx.compare_facts(rebuilt, loaded.facts())
+    out = with_version_starts(compared, loaded, ids=("store_id", "film_id"), source=rebuilt)
     return out.select(
         "rental_id", "last_update", "load_date", "store_id", "film_id", "store_from", "customer_from", "film_from",
         "staff_from", "rental_count", "return_count", "status",
     )
 
 
-def with_version_starts(facts: DataFrame, star: Warehouse) -> DataFrame:
-    """Fact rows with ``store_from``, ``customer_from``, ``film_from`` and ``staff_from``: the first day of each version named, NULL for missing keys."""
-    for spec in (STORE, FILM, STAFF, CUSTOMER):
-        name = spec.table.removeprefix("dim_")
-        versions = star.history(spec).select(spec.key_column, F.col("valid_from").alias(f"{name}_from"))
-        facts = fx.salted_lookup(facts, versions, [spec.key_column]) if spec is CUSTOMER else facts.join(versions, spec.key_column, "left")
-    return facts
+def with_version_starts(facts: DataFrame, star: Warehouse, ids: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
+    """Fact rows with ``store_from``, ``customer_from``, ``film_from`` and ``staff_from``: the first day of each version named, NULL for missing keys.
+
+    Also adds those ``ids`` that the versions have. Customers with many rows are counted in ``source``, by default ``facts``.
+    """
+    hot = fx.hot_keys(fx.packed_keys(facts if source is None else source), [CUSTOMER.key_column])
+    out = fx.packed_keys(facts)
+    for spec in (STORE, STAFF, FILM, CUSTOMER):
+        key, name = spec.key_column, spec.table.removeprefix("dim_")
+        versions = star.history(spec).select(key, *[c for c in spec.natural_key if c in ids], F.col("valid_from").alias(f"{name}_from"))
+        versions = fx.packed_keys(versions)
+        out = fx.salted_lookup(out, versions, [key], hot=hot) if spec is CUSTOMER else out.join(versions, key, "left")
+    return fx.unpacked_keys(out)
 
 
 def append_fact_partition(spark: SparkSession, source_dir: str) -> DataFrame:

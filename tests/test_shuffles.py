@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from starload.operators import affinity
+from starload.operators.facts import compare_facts, keyed_facts
 from starload.operators.history import version_days
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.specs import ACTOR, CUSTOMER
 from starload.plans.warehouse import Warehouse
 from starload.plans.warehouse_jobs import distinct_keys
 from starload.sources.landing import write_landing
+from starload.sources.schemas import star_schema
 from starload.sources.storage import folder_sizes
 
 
@@ -68,3 +71,44 @@ def test_a_load_stores_unchanged_rows_once(spark, scratch):
     assert second < first / 4
     history = star.history(ACTOR)
     assert history.join(names, ["actor_id", "first_name", "last_name", "last_update"]).count() == history.count() == 2000
+
+
+def shuffled_columns(rows, capsys) -> list[str]:
+    """The columns of each shuffle in the plan, when no join is small enough to do without."""
+    conf = rows.sparkSession.conf
+    before = conf.get("spark.sql.autoBroadcastJoinThreshold")
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows.select("*").explain("formatted")
+    finally:
+        conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
+
+
+def test_rentals_are_shuffled_by_customer_staff_and_copy_only(spark, capsys):
+    day = "date'2022-01-01' load_date"
+    rentals = spark.range(6).selectExpr(
+        "id div 2 rental_id", "timestamp'2022-01-01' rental_date", "id div 2 inventory_id", "id div 9 + 1 customer_id",
+        "cast(null as timestamp) return_date", "id div 9 + 1 staff_id", "timestamp'2022-01-01' last_update", day,
+    )
+    inventory = spark.range(2).selectExpr("id inventory_id", "id film_id", "1L store_id", "date'2022-01-01' snapshot_date")
+    keys = {f"{name}_key": spark.range(1, 2).selectExpr(f"id {name}_id", f"md5('{name}') {name}_key", day) for name in ("customer", "staff", "film", "store")}
+    facts = keyed_facts(rentals, inventory, keys)
+    assert sum("rental_id" in columns for columns in shuffled_columns(facts, capsys)) == 3
+    assert {r.rental_id: r.missing_keys for r in facts.collect()} == {0: ["film_key"], 1: [], 2: ["film_key", "store_key"]}
+    assert facts.count() == 3
+    assert {r.film_key for r in facts.collect()} == {None, keys["film_key"].first().film_key}
+
+
+def test_facts_are_compared_by_hash_before_whole_rows_meet(spark, scratch):
+    """Equal facts give a comparison that shuffles nothing more; a repeated row still counts once."""
+    values = {"rental_id": "id", "last_update": "timestamp'2022-01-01'", "load_date": "date'2022-01-01'", "rental_count": "1", "return_count": "0"}
+    types = {f.name: f.dataType.simpleString() for f in star_schema("fact_rental").fields}
+    spark.range(100).selectExpr(*[f"cast({values.get(c, 'md5(string(id))')} as {t}) {c}" for c, t in types.items()]).write.parquet(scratch)
+    facts = spark.read.parquet(scratch)
+    compared = compare_facts(facts, facts)
+    assert compared.where("status = 'same'").count() == compared.count() == 100
+    alike = compared.where("status = 'same'")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in alike
+    repeated = compare_facts(facts.unionAll(facts.where("rental_id = 3")), facts)
+    assert repeated.count() == 100 and repeated.where("status = 'same'").count() == 100
