@@ -46,3 +46,23 @@ def test_late_rows_reach_their_own_day_once(spark, small, scratch):
     assert star.facts().count() < clean.facts().count() and on_time < clean.facts().count()
     star.load_late_rentals(known(D3))
     assert star.facts().exceptAll(clean.facts()).isEmpty() and star.facts().count() == clean.facts().count()
+
+
+def test_only_facts_of_the_arrivals_days_are_read(spark, scratch):
+    """Three loaded days; the one arrival, made up for the test, belongs to the last and is known already."""
+    star = Warehouse(spark, scratch, dimensions=[], bridge=False, fact=False)
+    days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
+    for day in days:
+        star._log.append("commit", day, "a")
+        spark.sql(f"select 1L rental_id, timestamp'{day}' last_update, date'{day}' load_date").write.parquet(f"{star._fact_path(day, 'a')}/status=loaded")
+
+    class Arrivals:
+        as_of = days[-1]
+
+        def rentals(self, after=None):
+            return spark.sql(f"select 1L rental_id, timestamp'{days[-1]}' last_update")
+
+    read, files = star._read, []
+    star._read = lambda paths, schema: files.extend(paths) or read(paths, schema)
+    assert star.load_late_rentals(Arrivals()).isEmpty()
+    assert files == [f"{star._fact_path(days[-1], 'a')}/status=loaded"]
