@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from starload.operators import affinity
-from starload.operators.facts import compare_facts, keyed_facts
+from starload.operators.facts import compare_facts, keyed_facts, lookup_keys
 from starload.operators.history import version_days
 from starload.plans.closed_form import SnapshotStar
 from starload.plans.specs import ACTOR, CUSTOMER
@@ -100,6 +100,25 @@ def test_rentals_are_shuffled_by_customer_staff_and_copy_only(spark, capsys):
     assert {r.film_key for r in facts.collect()} == {None, keys["film_key"].first().film_key}
 
 
+def scans(rows) -> int:
+    """How many scans of files ran for ``rows``; a shuffle or broadcast that is used again reads nothing."""
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("FileScan")
+
+
+def test_rentals_are_read_once_to_count_hot_customers(spark, scratch):
+    """One more scan looks up the keys. Rentals without a customer stay, and so do repeated ones."""
+    day = "date'2022-01-01' load_date"
+    spark.range(60).selectExpr("id div 2 rental_id", "if(id < 4, null, id % 3) customer_id").write.parquet(scratch)
+    rentals = spark.read.parquet(scratch).selectExpr("*", day)
+    customers = spark.range(2).selectExpr("id customer_id", "md5(string(id)) customer_key", day)
+    keyed = lookup_keys(rentals, {"customer_key": customers})
+    assert scans(keyed) == 2
+    found = [(r.rental_id, r.customer_key is None) for r in keyed.collect()]
+    assert sorted(found) == sorted((k // 2, k < 4 or k % 3 == 2) for k in range(60))
+
+
 def test_facts_are_compared_by_hash_before_whole_rows_meet(spark, scratch):
     """Equal facts give a comparison that shuffles nothing more; a repeated row still counts once."""
     values = {"rental_id": "id", "last_update": "timestamp'2022-01-01'", "load_date": "date'2022-01-01'", "rental_count": "1", "return_count": "0"}
