@@ -117,6 +117,21 @@ def test_conflict_in_an_untracked_column_stops_the_load(spark, scratch):
     assert star.loaded_days() == []
 
 
+def test_keys_are_checked_without_reading_what_was_written(spark, scratch):
+    class Unread(Warehouse):
+        def _changes(self, spec, runs):
+            return None if D2 in runs else super()._changes(spec, runs)
+
+    days = actor_days(spark, {D1: [(1, "A", "X")], D2: [(1, "A", "X"), (2, "B", "Y"), (2, "B", "Y")], D3: [(None, "C", "Z"), (1, "A", "X")]})
+    inputs = MemoryInputs(spark, {"actor": days})
+    star = Unread(spark, scratch, [ACTOR], bridge=False, fact=False)
+    star.backfill(inputs, D1, D2)
+    assert star.loaded_days() == [D1, D2]
+    with pytest.raises(LoadError, match="dim_actor: 1 NULL, 0 conflicting"):
+        Warehouse(spark, scratch, [ACTOR], bridge=False, fact=False).load_day(inputs, D3)
+    assert star.loaded_days() == [D1, D2]
+
+
 def test_hot_keys_are_found_day_by_day(spark):
     rows = [(1 if k % 10 == 0 else day * 1000 + k, day) for day in range(12) for k in range(500)]
     found = hot_keys(spark.createDataFrame(rows, "id long, day int"), ["id", "day"], share=0.05, day="day").collect()
