@@ -128,7 +128,9 @@ class SnapshotStar:
             )
             for key, (spec, id_col) in FACT_DIMENSIONS.items()
         }
-        return keyed_facts(self.source.raw_rental_slices(self.start, end), self.snapshots(end)("inventory"), keys)
+        # The keys' days are bounded alike, so joins on them filter nothing more and the rentals of customers are counted once.
+        rentals = self.source.raw_rental_slices(self.start, end).where(F.col("load_date").between(F.lit(self.start), F.lit(end)))
+        return keyed_facts(rentals, self.snapshots(end)("inventory"), keys)
 
     def facts(self, end: dt.date) -> DataFrame:
         """Loaded fact rows (all four keys found) of every load day up to ``end``."""

@@ -100,11 +100,11 @@ def test_rentals_are_shuffled_by_customer_staff_and_copy_only(spark, capsys):
     assert {r.film_key for r in facts.collect()} == {None, keys["film_key"].first().film_key}
 
 
-def scans(rows) -> int:
-    """How many scans of files ran for ``rows``; a shuffle or broadcast that is used again reads nothing."""
+def scans(rows, table: str = "") -> int:
+    """How many scans of files, or of one table's, ran for ``rows``; a shuffle or broadcast that is used again reads nothing."""
     rows.collect()
     final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    return final.count("FileScan")
+    return sum("FileScan" in line and table in line for line in final.splitlines())
 
 
 def test_rentals_are_read_once_to_count_hot_customers(spark, scratch):
@@ -119,6 +119,11 @@ def test_rentals_are_read_once_to_count_hot_customers(spark, scratch):
     assert sorted(found) == sorted((k // 2, k < 4 or k % 3 == 2) for k in range(60))
 
 
+def test_rentals_of_several_days_are_read_once_to_count_hot_customers(spark, small):
+    facts = SnapshotStar(spark, small, dt.date(2022, 1, 1)).keyed_facts(dt.date(2022, 1, 3))
+    assert scans(facts, "src_rental") == 2
+
+
 def test_facts_are_compared_by_hash_before_whole_rows_meet(spark, scratch):
     """Equal facts give a comparison that shuffles nothing more; a repeated row still counts once."""
     values = {"rental_id": "id", "last_update": "timestamp'2022-01-01'", "load_date": "date'2022-01-01'", "rental_count": "1", "return_count": "0"}
