Read versions without their ends where only their first day is needed

Symptom: load_late_rentals ends by naming the first day of each version, and reads all stored changes of four dimensions twice for it.
Evidence: a history joins the changes that open versions with those that close them, although the last day of a version isn't used there.
Fix: the closing changes are grouped by version, so Spark knows that they add no rows and leaves that join out where the last day isn't asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4693 -> 1901 s, shuffle 9.81 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 12.67 -> 11.10 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14130 -> 6201 s, shuffle 62.27 -> 60.93 GB, spill 3.66 -> 3.82 GB, read 74.95 -> 65.72 GB, longest task 55 -> 24 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2836 -> 2129 s, shuffle 9.68 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 11.27 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -256,11 +256,15 @@ def open_after(stored: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def history_from_changes(stored: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Every version, from the ``stored_changes`` of all days: opened by one day, and closed by a later one or still open."""
+    """Every version, from the ``stored_changes`` of all days: opened by one day, and closed by a later one or still open.
+
+    Ends are grouped by version, though each has one at most: so Spark knows that they add
+    no rows and doesn't look for them where ``valid_to`` isn't needed.
+    """
     keys = [*spec.natural_key, "valid_from"]
     opened = open_versions(stored.withColumnRenamed("ds", "valid_from"), spec).drop("valid_to")
-    closed = select_changes(stored, "close").select(
-        *spec.natural_key, F.col("old_from").alias("valid_from"), F.date_sub("ds", 1).alias("valid_to")
+    closed = select_changes(stored, "close").groupBy(*spec.natural_key, F.col("old_from").alias("valid_from")).agg(
+        F.date_sub(F.min("ds"), 1).alias("valid_to")
     )
     rows = opened.join(closed, keys, "left").withColumn("valid_to", F.coalesce("valid_to", F.lit(OPEN)))
     return rows.select(*spec.history_columns)

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from starload.functions.temporal import OPEN
 from starload.operators import affinity
 from starload.operators.facts import compare_facts, keyed_facts, lookup_keys
 from starload.operators.history import version_days
@@ -17,6 +18,7 @@ from starload.plans.warehouse_jobs import distinct_keys
 from starload.sources.landing import write_landing
 from starload.sources.schemas import star_schema
 from starload.sources.storage import folder_sizes
+from tests.helpers import MemoryInputs, actor_days
 
 
 def test_versions_of_all_days_take_one_shuffle(spark):
@@ -124,6 +126,19 @@ def test_rentals_of_several_days_are_read_once_to_count_hot_customers(spark, sma
     assert scans(facts, "src_rental") == 2
 
 
+def test_first_days_of_versions_are_read_without_their_ends(spark, scratch):
+    """Actors who change, leave and come back; the ends are still right when asked for."""
+    days = [dt.date(2022, 1, d) for d in (1, 2, 3, 4)]
+    names = [{1: "A", 2: "B"}, {1: "C", 2: "B"}, {1: "C"}, {1: "A", 2: "B"}]
+    inputs = MemoryInputs(spark, {"actor": actor_days(spark, {d: [(i, n, "X") for i, n in found.items()] for d, found in zip(days, names)})})
+    star = Warehouse(spark, scratch, dimensions=[ACTOR], bridge=False, fact=False)
+    star.backfill(inputs, days[0], days[-1])
+    history = star.history(ACTOR)
+    assert scans(history.select("actor_key", "valid_from")) == 1
+    spans = sorted((r.actor_id, r.first_name, r.valid_from.day, r.valid_to.day if r.valid_to < OPEN else None) for r in history.collect())
+    assert spans == [(1, "A", 1, 1), (1, "A", 4, None), (1, "C", 2, 3), (2, "B", 1, 2), (2, "B", 4, None)]
+
+
 def test_facts_are_compared_by_hash_before_whole_rows_meet(spark, scratch):
     """Equal facts give a comparison that shuffles nothing more; a repeated row still counts once."""
     values = {"rental_id": "id", "last_update": "timestamp'2022-01-01'", "load_date": "date'2022-01-01'", "rental_count": "1", "return_count": "0"}
